@@ -62,6 +62,23 @@ def obs_ts(line: Column) -> Column:
     )
 
 
+def obs_instant(line: Column) -> Column:
+    """The observation time as an instant, reading the wall-clock fields as
+    UTC; for event-time watermarks and windows, which need zone-aware
+    timestamps.  NULL exactly where :func:`obs_ts` is."""
+    text = _field(line, 15, 27)
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
+
+    return F.when(
+        text.rlike(TWELVE_DIGITS),
+        F.try_make_timestamp(
+            part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), F.lit(0), timezone=F.lit("UTC")
+        ),
+    )
+
+
 def sign(line: Column) -> Column:
     return _field(line, 87, 88)
 

@@ -28,20 +28,21 @@ from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS
 MD5_PREFIX_SPACE = 2**32
 
 
-def _lit(value) -> Column:
-    if isinstance(value, (tuple, list)):
-        return F.struct(*[F.lit(v) for v in value])
-    if hasattr(value, "asDict"):
-        return F.struct(*[F.lit(v) for v in value])
-    return F.lit(value)
+def _lit(value, data_type=None) -> Column:
+    if isinstance(value, (tuple, list)) or hasattr(value, "asDict"):
+        lit = F.struct(*[F.lit(v) for v in value])
+    else:
+        lit = F.lit(value)
+    return lit.cast(data_type) if data_type is not None else lit
 
 
-def range_bucket(key: Column, splits: Sequence) -> Column:
+def range_bucket(key: Column, splits: Sequence, data_type=None) -> Column:
     """Number of split points that are <= key: ranges are [s_i, s_(i+1)),
-    so a key equal to a split point goes to the upper range."""
+    so a key equal to a split point goes to the upper range.  ``data_type``
+    is the key's type, which the literal split points are cast to."""
     if not splits:
         return F.lit(0)
-    arr = F.array(*[_lit(s) for s in splits])
+    arr = F.array(*[_lit(s, data_type) for s in splits])
     return F.size(F.filter(arr, lambda s: s <= key))
 
 
@@ -261,7 +262,8 @@ def sort_total_order(
     splits = list(splits)
     if len(splits) >= n:
         raise ValueError(f"{len(splits)} split points need more than {n} outputs")
-    return place(df, range_bucket(range_key, splits), n, order, positions="global")
+    key_type = df.select(range_key.alias("_k")).schema["_k"].dataType
+    return place(df, range_bucket(range_key, splits, key_type), n, order, positions="global")
 
 
 def sort_within_hash_partitions(

@@ -28,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.isFile(hpath))
+
+
 def is_hidden(name: str) -> bool:
     """Names that Hadoop and Spark readers skip: ``_SUCCESS``, ``.crc`` files."""
     return name.startswith("_") or name.startswith(".")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.sources.paths import check_destination, check_mode, data_files, exists
+from tallyloom.sources.paths import check_destination, check_mode, data_files, exists, is_file
+from tallyloom.sources.text import write_lines
 
 # Compression codecs by short name; zlib is Hadoop's default codec.
 CODECS = {
@@ -76,9 +77,9 @@ def sequencefile_header(spark: SparkSession, file: str) -> dict:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(file)
-    reader = jvm.org.apache.hadoop.io.SequenceFile.Reader(
-        conf, [jvm.org.apache.hadoop.io.SequenceFile.Reader.file(hpath)]
-    )
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.io.SequenceFile.Reader.Option, 1)
+    options[0] = jvm.org.apache.hadoop.io.SequenceFile.Reader.file(hpath)
+    reader = jvm.org.apache.hadoop.io.SequenceFile.Reader(conf, options)
     try:
         codec = reader.getCompressionCodec()
         return {
@@ -100,7 +101,7 @@ def scan_sequencefile(spark: SparkSession, path: str, with_file: bool = False) -
     holds file i in its stored record order; ``with_file=True`` adds that
     number as ``file``.
     """
-    files = data_files(spark, path) if not path.rstrip("/").split("/")[-1].startswith("part-") else [path]
+    files = [path] if is_file(spark, path) else data_files(spark, path)
     schema_fields = [T.StructField("key", T.IntegerType()), T.StructField("value", T.StringType())]
     if files:
         header = sequencefile_header(spark, files[0])
@@ -134,7 +135,5 @@ def export_sequencefile_text(spark: SparkSession, src: str, dst: str, mode: str
     lines = records.select(
         "file", F.concat(F.col("key").cast("string"), F.lit("\t"), F.col("value").cast("string")).alias("line")
     )
-    from tallyloom.sources.text import write_lines
-
     write_lines(lines, dst, "line", mode=mode, sources=(src,))
     return lines
