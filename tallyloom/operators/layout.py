@@ -122,7 +122,7 @@ def sample_split_points(
     prefix = F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint")
     sampled = (
         df.select(key.alias("k"), h.alias("h"), tie.alias("t"))
-        .where(prefix < F.lit(int(fraction * MD5_PREFIX_SPACE)))
+        .where(prefix.cast("double") < F.lit(float(fraction * MD5_PREFIX_SPACE)))
         .orderBy("h", "t")
         .limit(max_samples)
     )

@@ -37,8 +37,9 @@ from tallyloom.sources.staff import decode_staff
 from tallyloom.sources.text import scan_text_lines, split_kv_line, write_lines
 from tallyloom.sources.weather import quarantine_weather, valid_readings
 
-# Sort order of the secondary sort: salary descending, then age ascending.
-PERSON_ORDER = [F.desc("salary"), F.asc("age")]
+def person_order() -> list:
+    """Salary descending, then age ascending."""
+    return [F.desc("salary"), F.asc("age")]
 
 
 def _check_new(spark: SparkSession, dst: str, sources: tuple[str, ...]) -> None:
@@ -131,7 +132,7 @@ def secondary_sort(
         if dedup
         else good.select("name", "age", "salary")
     )
-    laid = sort_within_hash_partitions(persons, ["salary", "age"], PERSON_ORDER, n=n)
+    laid = sort_within_hash_partitions(persons, ["salary", "age"], person_order(), n=n)
     write_lines(laid, dst, person_record(F.col("name"), F.col("age"), F.col("salary")), mode=mode)
     return laid
 

@@ -22,7 +22,9 @@ from tallyloom.sources.staff import quarantine_staff, scan_tsv_records
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import write_lines
 
-PERSON_ORDER = [F.desc("salary"), F.asc("age")]
+def person_order() -> list:
+    """Salary descending, then age ascending."""
+    return [F.desc("salary"), F.asc("age")]
 
 # Parsing in DuckDB: split on TAB, name = field 1, age and salary strictly
 # an optional sign and ASCII digits that fit a 32-bit integer.
@@ -109,7 +111,7 @@ def person_global_order(spark: SparkSession, base: str, n: int | None = None) ->
         (-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i")
     )
     laid = sort_total_order(
-        rows, order=[*PERSON_ORDER, F.asc("line_id")], range_key=key, n=n, sample_id=F.col("line_id")
+        rows, order=[*person_order(), F.asc("line_id")], range_key=key, n=n, sample_id=F.col("line_id")
     )
     return laid.select("line_id", "name", "age", "salary", "pos")
 
@@ -118,7 +120,7 @@ def person_hash_sorted_files(spark: SparkSession, base: str, n: int = 2) -> Data
     """Every good row in one of n text outputs chosen by a hash of
     (salary, age), each output ordered by salary descending, age ascending;
     rows carry their output and position in it."""
-    laid = sort_within_hash_partitions(persons(spark, base), ["salary", "age"], PERSON_ORDER, n=n)
+    laid = sort_within_hash_partitions(persons(spark, base), ["salary", "age"], person_order(), n=n)
     write_lines(
         laid,
         fresh_dir(spark, "person_hash_sorted_files"),
@@ -164,7 +166,7 @@ def person_secondary_sort(spark: SparkSession, base: str, n: int = 2) -> DataFra
     key = F.struct((-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"))
     ranked = sort_total_order(
         unique,
-        order=PERSON_ORDER,
+        order=person_order(),
         range_key=key,
         n=int(spark.conf.get("spark.sql.shuffle.partitions")),
         sample_id=F.concat_ws("/", "salary", "age"),
@@ -181,7 +183,7 @@ def person_secondary_sort(spark: SparkSession, base: str, n: int = 2) -> DataFra
 def person_top_earners(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k highest-paid persons in secondary-sort order (then name and id);
     a repeated line counts once."""
-    order = [*PERSON_ORDER, F.asc("name"), F.asc("line_id")]
+    order = [*person_order(), F.asc("name"), F.asc("line_id")]
     best = top_k(persons(spark, base), order, k, copies_of="line_id")
     return best.select("rank", "line_id", "name", "age", "salary")
 

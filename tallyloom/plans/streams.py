@@ -12,6 +12,25 @@ from tallyloom.streaming import jobs as S
 from tallyloom.streaming.sources import stream_table
 
 
+# Final results in DuckDB: the streams end where the batch reports do.
+WORD_HOT_STREAM_SQL = """
+SELECT word, count(*) AS n_values
+FROM (SELECT unnest(string_split(rtrim(line, ' '), ' ')) AS word
+      FROM corpus_lines WHERE line = '' OR rtrim(line, ' ') <> '')
+GROUP BY word HAVING count(*) > 10000
+"""
+
+KEY_SUM_STREAM_SQL = """
+SELECT key, CAST(sum(value) AS BIGINT) AS total, count(*) AS n_values FROM key_values GROUP BY key
+"""
+
+WEATHER_DEDUP_STREAM_SQL = """
+SELECT line_id, any_value(source_file) AS source_file, any_value(arrived_at) AS arrived_at,
+       any_value(line) AS line
+FROM ncdc_lines GROUP BY line_id
+"""
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:

@@ -243,6 +243,17 @@ def weather_text_files(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ split points
 
 
+WEATHER_SPLIT_POINTS_SQL = f"""
+WITH s AS (SELECT temperature, md5(CAST(line_id AS VARCHAR)) AS h, line FROM ({VALID_SQL})),
+k AS (SELECT temperature FROM s WHERE CAST(('0x' || substr(h, 1, 8)) AS UBIGINT) < 0.1 * 4294967296
+      ORDER BY h, line LIMIT 10000),
+r AS (SELECT temperature, row_number() OVER (ORDER BY temperature) - 1 AS r, count(*) OVER () AS m FROM k)
+SELECT CAST(row_number() OVER (ORDER BY split) AS INT) AS idx, split
+FROM (SELECT DISTINCT temperature AS split FROM r
+      WHERE r = least(m - 1, (2 * 1 * m + 3) // 6) OR r = least(m - 1, (2 * 2 * m + 3) // 6))
+"""
+
+
 def weather_split_points(
     spark: SparkSession, base: str, n: int = 3, fraction: float = 0.1, max_samples: int = 10000
 ) -> DataFrame:
