@@ -7,6 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import materialize
+
 MONTHS = list(range(1, 13))
 
 
@@ -32,6 +34,9 @@ def profile_clusters(
     ]
     features = wide.where(F.col("n") >= F.lit(min_n)).select(series, "n", "mean_t", *profile)
     assembled = VectorAssembler(inputCols=[f"m{m:02d}" for m in MONTHS], outputCol="features").transform(features)
+    # k-means passes over the profiles many times; store them once so that
+    # no pass re-reads the readings.
+    assembled = materialize(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
     return model.transform(assembled).select(
         series, F.col("cluster").cast("int").alias("cluster"), "n", "mean_t", *[f"m{m:02d}" for m in MONTHS]

@@ -199,43 +199,45 @@ def place(
 
     Adds ``file`` and, unless ``positions`` is None, ``pos``:
 
+    * ``positions=None``     - ``file`` is the bucket; nothing else is
+      computed, so writing the result reads the input once;
+    * ``positions='local'``  - 1-based position within the row's output;
     * ``positions='global'`` - 1-based position in the concatenation of the
-      outputs in order (buckets must be ascending ranges of ``order``);
-    * ``positions='local'``  - 1-based position within the row's output.
+      outputs in order (buckets must be ascending ranges of ``order``), and
+      ``file`` numbers the non-empty outputs from 0, matching the written
+      files read in name order.
 
-    ``file`` numbers the non-empty outputs from 0 in bucket order, matching
-    the written files read in name order.  Global positions need the size of
-    every output first: one aggregation whose n counts reach the driver.
+    Global positions need the size of every output: a second aggregation
+    over the input whose n rows are broadcast back, so no row count reaches
+    the driver and the plan stays lazy.
     """
     laid = (
         df.withColumn("_bucket", bucket.cast("int"))
         .repartitionById(n, "_bucket")
         .sortWithinPartitions(*order)
     )
+    if positions is None:
+        return laid.withColumnRenamed("_bucket", "file")
     local = F.monotonically_increasing_id() - F.shiftleft(F.col("_bucket").cast("bigint"), 33)
-    if positions == "global":
-        counts = dict(
-            (r["_bucket"], r["c"])
-            for r in df.select(bucket.cast("int").alias("_bucket"))
-            .groupBy("_bucket")
-            .agg(F.count(F.lit(1)).alias("c"))
-            .collect()
+    laid = laid.withColumn("_local", local)
+    if positions == "local":
+        return laid.select(
+            *[c for c in df.columns], F.col("_bucket").alias("file"), (F.col("_local") + 1).alias("pos")
         )
-        offsets, files, running, next_file = [], [], 0, 0
-        for b in range(n):
-            offsets.append(running)
-            files.append(next_file)
-            if counts.get(b, 0):
-                running += counts[b]
-                next_file += 1
-        offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.col("_bucket") + 1)
-        file = F.element_at(F.array(*[F.lit(f) for f in files]), F.col("_bucket") + 1)
-        laid = laid.withColumn("file", file).withColumn("pos", offset + local + 1)
-    elif positions == "local":
-        laid = laid.withColumn("file", F.col("_bucket")).withColumn("pos", local + 1)
-    else:
-        laid = laid.withColumn("file", F.col("_bucket"))
-    return laid.drop("_bucket")
+    if positions != "global":
+        raise ValueError(f"positions must be None, 'local' or 'global', not {positions!r}")
+    # At most n rows: one per non-empty output, so one ordered window is cheap.
+    sizes = df.select(bucket.cast("int").alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_bucket",
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
+        (F.row_number().over(Window.orderBy("_bucket")) - 1).cast("int").alias("file"),
+    )
+    joined = laid.join(F.broadcast(offsets), "_bucket")
+    return joined.select(
+        *[c for c in df.columns], "file", (F.col("_offset") + F.col("_local") + 1).alias("pos")
+    )
 
 
 def sort_total_order(
@@ -247,13 +249,15 @@ def sort_total_order(
     sample_id: Column | str | None = None,
     fraction: float = 0.1,
     max_samples: int = 10000,
+    positions: str | None = "global",
 ) -> DataFrame:
     """Sort into at most n outputs that, read in order, form one sorted run.
 
     ``range_key`` (ascending, consistent with ``order``) decides the ranges:
     equal range keys share an output.  Without ``splits`` they are sampled
     repeatably with ``sample_id`` (see :func:`sample_split_points`).  Adds
-    ``file`` and the global ``pos``.
+    ``file`` and, with ``positions='global'``, the global ``pos``; see
+    :func:`place`.
     """
     if splits is None:
         if sample_id is None:
@@ -263,7 +267,7 @@ def sort_total_order(
     if len(splits) >= n:
         raise ValueError(f"{len(splits)} split points need more than {n} outputs")
     key_type = df.select(range_key.alias("_k")).schema["_k"].dataType
-    return place(df, range_bucket(range_key, splits, key_type), n, order, positions="global")
+    return place(df, range_bucket(range_key, splits, key_type), n, order, positions=positions)
 
 
 def sort_within_hash_partitions(

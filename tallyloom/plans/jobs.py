@@ -28,6 +28,7 @@ from tallyloom.operators.layout import (
     bucket_count,
     dictionary_bucket,
     place,
+    sample_split_points,
     sort_total_order,
     sort_within_hash_partitions,
 )
@@ -179,16 +180,11 @@ def job_weather_clean(spark: SparkSession, src: str, dst: str, quarantine: str |
     weather_clean(scan_text_lines(spark, src), dst, quarantine=quarantine, sources=(src,))
 
 
-def total_order_pairs(pairs: DataFrame, n: int = 3, splits: list | None = None) -> DataFrame:
+def total_order_pairs(pairs: DataFrame, n: int, splits: list, positions: str | None = "global") -> DataFrame:
     """Range-place (key, value) pairs over n outputs ordered by key, then
-    value; adds ``file`` and the global ``pos``."""
+    value; adds ``file`` and, by default, the global ``pos``."""
     return sort_total_order(
-        pairs,
-        order=[F.asc("key"), F.asc("value")],
-        range_key=F.col("key"),
-        n=n,
-        splits=splits,
-        sample_id=F.col("value"),
+        pairs, order=[F.asc("key"), F.asc("value")], range_key=F.col("key"), n=n, splits=splits, positions=positions
     )
 
 
@@ -201,12 +197,18 @@ def weather_sort(
     sources: tuple[str, ...] = (),
 ) -> DataFrame:
     """Write (key, value) pairs as n block-compressed SequenceFiles that,
-    read in name order, form one run ordered by key.  Returns the laid-out
-    rows with ``file`` and ``pos``."""
+    read in name order, form one run ordered by key.
+
+    Split points are sampled repeatably (md5 of the value) unless given.
+    Writing reads the input once more after sampling; the returned frame,
+    with ``file`` and the global ``pos`` of every row, is lazy and places
+    rows exactly as the written files do.
+    """
     _check_new(pairs.sparkSession, dst, sources)
-    laid = total_order_pairs(pairs, n=n, splits=splits)
-    sink_sequencefile(laid, dst, codec=codec)
-    return laid
+    if splits is None:
+        splits = sample_split_points(pairs, "key", "value", n=n)
+    sink_sequencefile(total_order_pairs(pairs, n, splits, positions=None), dst, codec=codec)
+    return total_order_pairs(pairs, n, splits)
 
 
 def job_weather_sort(spark: SparkSession, src: str, dst: str, n: int = 3, splits: list | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import wrap_int32
 from tallyloom.operators.aggregate import dedup_copies, detect_hot_keys, sum_by_key
-from tallyloom.operators.layout import sort_total_order
+from tallyloom.operators.layout import sample_split_points, sort_total_order
 from tallyloom.operators.topk import top_k
 from tallyloom.session import fresh_dir
 from tallyloom.sources.tables import read_table
@@ -93,12 +93,10 @@ def key_values_total_order(spark: SparkSession, base: str, n: int = 3) -> DataFr
     """All rows sorted by key into n outputs that together form one ordered
     run (equal keys share an output), written as ``key<TAB>value`` text; the
     rows carry their output number and global position."""
-    laid = sort_total_order(
-        key_values(spark, base),
-        order=[F.asc("key"), F.asc_nulls_first("value"), F.asc("pair_id")],
-        range_key=F.col("key"),
-        n=n,
-        sample_id=F.col("pair_id"),
-    )
-    sink_kv_text(laid, fresh_dir(spark, "key_values_total_order"), key="key", value="value")
+    rows = key_values(spark, base)
+    order = [F.asc("key"), F.asc_nulls_first("value"), F.asc("pair_id")]
+    splits = sample_split_points(rows, "key", "pair_id", n=n)
+    written = sort_total_order(rows, order, F.col("key"), n=n, splits=splits, positions=None)
+    sink_kv_text(written, fresh_dir(spark, "key_values_total_order"), key="key", value="value")
+    laid = sort_total_order(rows, order, F.col("key"), n=n, splits=splits)
     return laid.select("pair_id", "key", "value", "file", "pos")

@@ -10,11 +10,12 @@ says they count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions import weather as W
 from tallyloom.operators.aggregate import dedup_copies
+from tallyloom.operators.joins import materialize
 from tallyloom.operators.layout import (
     exact_split_points,
     place,
@@ -24,7 +25,7 @@ from tallyloom.operators.layout import (
     splits_frame,
     unseeded_split_points,
 )
-from tallyloom.operators.sketches import approx_distinct, approx_quantiles
+from tallyloom.operators.sketches import approx_quantiles, distinct_estimate
 from tallyloom.operators.timeseries import consecutive_gaps, seasonal_fit, zscore_outliers
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
@@ -318,9 +319,10 @@ def weather_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 100
 WEATHER_STATION_COUNT_EXACT_SQL = f"SELECT year, count(DISTINCT station_id) AS n_stations_est FROM ({VALID_SQL}) GROUP BY year"
 
 
-def weather_station_count_approx(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Per year a HyperLogLog++ estimate of distinct reporting stations."""
-    return valid(spark, base).groupBy("year").agg(approx_distinct(F.col("station_id"), rsd).alias("n_stations_est"))
+def weather_station_count_approx(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Per year an HLL sketch estimate of distinct reporting stations
+    (relative standard error about 0.8% at the default)."""
+    return valid(spark, base).groupBy("year").agg(distinct_estimate(F.col("station_id"), lg_k).alias("n_stations_est"))
 
 
 # ------------------------------------------------------------- statistics
@@ -345,23 +347,26 @@ def weather_by_year_layout(spark: SparkSession, base: str, n: int | None = None)
 
     Rows are range-placed on (year, key, value) over n tasks, so a large
     year is spread over several files instead of one task; each task writes
-    only the year folders its range touches.  Rows carry their position
-    within the year.
+    only the year folders its range touches, already in folder order, so the
+    writer adds no sort.  Rows carry their position within the year: the
+    global position minus the rows of earlier years, from a table of one
+    row per year.
     """
     n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = valid(spark, base).select(
         "year", F.col("temperature").alias("key"), F.col("line").alias("value"), "line_id"
     )
     key = F.struct(F.col("year").alias("y"), F.col("key").alias("k"), F.col("value").alias("v"))
-    laid = sort_total_order(
-        pairs, order=[F.asc("year"), F.asc("key"), F.asc("value")], range_key=key, n=n, sample_id=F.col("line_id")
-    )
-    firsts = {r["year"]: r["first"] for r in laid.groupBy("year").agg(F.min("pos").alias("first")).collect()}
-    offsets = F.create_map(*[x for y, p in firsts.items() if y is not None for x in (F.lit(y), F.lit(p - 1))])
-    null_offset = F.lit(firsts.get(None, 1) - 1)
-    in_year = F.col("pos") - F.coalesce(F.element_at(offsets, F.col("year")), null_offset)
-    laid.select("year", "key", "value").write.partitionBy("year").parquet(fresh_dir(spark, "weather_by_year"))
-    return laid.select("year", "key", "value", in_year.alias("pos"))
+    order = [F.asc("year"), F.asc("key"), F.asc("value")]
+    splits = sample_split_points(pairs, key, "line_id", n=n)
+    written = sort_total_order(pairs, order, key, n=n, splits=splits, positions=None)
+    written.select("year", "key", "value").write.partitionBy("year").parquet(fresh_dir(spark, "weather_by_year"))
+    laid = sort_total_order(pairs, order, key, n=n, splits=splits)
+    sizes = pairs.groupBy(F.col("year").alias("_y")).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.orderBy(F.asc_nulls_first("_y")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_y", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
+    joined = laid.join(F.broadcast(offsets), laid["year"].eqNullSafe(offsets["_y"]))
+    return joined.select("year", "key", "value", (F.col("pos") - F.col("_offset")).alias("pos"))
 
 
 WEATHER_MAX_BY_YEAR_SQL = f"""
@@ -502,7 +507,9 @@ WHERE std_t > 0 AND abs(temperature - mean_t) > 3 * std_t
 def weather_anomalies(spark: SparkSession, base: str, threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` standard deviations from their
     station's mean for that calendar month (over all years)."""
-    rows = valid_once(spark, base).withColumn("month", F.month("obs_ts"))
+    # Read twice (statistics, then the flagged rows), so the de-duplicated
+    # narrow rows are stored once in the shared folder.
+    rows = materialize(valid_once(spark, base).select("line_id", "station_id", F.month("obs_ts").alias("month"), "temperature"))
     out = zscore_outliers(rows, ["station_id", "month"], "temperature", threshold)
     return out.select("line_id", "station_id", "month", "temperature", "mean_t", "std_t", "z")
 

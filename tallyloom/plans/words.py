@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import is_blank, token_count
 from tallyloom.operators.aggregate import detect_hot_keys, tokenize, word_count
 from tallyloom.operators.joins import materialize
-from tallyloom.operators.layout import bucket_count, dictionary_bucket, place, sort_total_order
-from tallyloom.operators.sketches import approx_distinct, heavy_hitters
+from tallyloom.operators.layout import bucket_count, dictionary_bucket, place, sample_split_points, sort_total_order
+from tallyloom.operators.sketches import distinct_estimate, heavy_hitters
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
 from tallyloom.session import fresh_dir
@@ -119,15 +119,15 @@ GROUP BY ALL
 
 def word_bigram_count(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of each pair of adjacent tokens within a line."""
-    lines = corpus(spark, base).where(token_count(F.col("line")) >= 2)
-    parts = F.split(F.rtrim(F.col("line")), " ")
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.size(parts) - 1),
-        lambda i: F.struct(F.get(parts, i - 1).alias("first"), F.get(parts, i).alias("second")),
-    )
+    parts = corpus(spark, base).select(F.split(F.rtrim(F.col("line")), " ").alias("t"))
+    # The tokens are split once per line; zipping the array with itself
+    # shifted by one gives the adjacent pairs in linear time.
+    t = F.col("t")
+    pairs = F.arrays_zip(F.slice(t, 1, F.size(t) - 1), F.slice(t, 2, F.size(t) - 1))
     return (
-        lines.select(F.explode(pairs).alias("p"))
-        .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
+        parts.where(F.size(t) >= 2)
+        .select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p")["0"].alias("first"), F.col("p")["1"].alias("second"))
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
 
@@ -269,15 +269,11 @@ def word_count_ordered(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     straddles two outputs.  The outputs are written as text; the rows carry
     the output number and the global position."""
     counts = materialize(word_count_query(spark, base))
-    laid = sort_total_order(
-        counts,
-        order=[F.desc("cnt"), F.asc("word")],
-        range_key=-F.col("cnt"),
-        n=n,
-        sample_id=F.col("word"),
-    )
-    dst = fresh_dir(spark, "word_count_ordered")
-    sink_kv_text(laid, dst, key="word", value="cnt")
+    order = [F.desc("cnt"), F.asc("word")]
+    splits = sample_split_points(counts, -F.col("cnt"), F.col("word"), n=n)
+    written = sort_total_order(counts, order, -F.col("cnt"), n=n, splits=splits, positions=None)
+    sink_kv_text(written, fresh_dir(spark, "word_count_ordered"), key="word", value="cnt")
+    laid = sort_total_order(counts, order, -F.col("cnt"), n=n, splits=splits)
     return laid.select("word", "cnt", "file", "pos")
 
 
@@ -286,13 +282,13 @@ SELECT count(*) AS n_tokens, count(DISTINCT word) AS n_words_est FROM ({TOKENS_S
 """
 
 
-def word_distinct_approx(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
-    """Exact token count and a HyperLogLog++ estimate of the vocabulary size
-    (relative standard deviation ``rsd``; 0.5% keeps the error within 2%
-    with a wide margin)."""
+def word_distinct_approx(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
+    """Exact token count and an HLL sketch estimate of the vocabulary size
+    (relative standard error about 1.04/sqrt(2**lg_k), 0.4% at the default,
+    so the 2% bound holds by a wide margin)."""
     tokens = tokenize(corpus(spark, base))
     return tokens.agg(
-        F.count(F.lit(1)).alias("n_tokens"), approx_distinct(F.col("word"), rsd).alias("n_words_est")
+        F.count(F.lit(1)).alias("n_tokens"), distinct_estimate(F.col("word"), lg_k).alias("n_words_est")
     )
 
 

@@ -122,7 +122,8 @@ def scan_sequencefile(spark: SparkSession, path: str, with_file: bool = False) -
     )
     if with_file:
         rdd = rdd.mapPartitionsWithIndex(lambda i, rows: ((i, k, v) for k, v in rows))
-    return spark.createDataFrame(rdd, schema)
+    # The header fixed the types, so per-row verification would only cost time.
+    return spark.createDataFrame(rdd, schema, verifySchema=False)
 
 
 def export_sequencefile_text(spark: SparkSession, src: str, dst: str, mode: str = "error") -> DataFrame:

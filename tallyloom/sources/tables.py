@@ -17,6 +17,23 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<base>/<name>.parquet`` with its declared schema.
+
+    With ``spread``, a table stored in fewer row groups than the cluster has
+    cores (a small table, where one task per row group would leave cores
+    idle) is dealt round-robin over ``defaultParallelism`` partitions.  A
+    large table already scans in at least that many splits and is left
+    alone, so this never adds a shuffle where it would cost.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Repartition round-robin to ``defaultParallelism`` when the frame has
+    fewer partitions than that; otherwise return it unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

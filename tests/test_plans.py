@@ -9,7 +9,7 @@ from tallyloom.operators.aggregate import tokenize, word_count
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import weather, words
 from tallyloom.sources.staff import scan_tsv_records
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_table, spread_small
 from tallyloom.sources.weather import scan_weather_records
 
 
@@ -20,16 +20,23 @@ def plan(df):
 def test_decode_and_tokenize_are_narrow(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     for df in (
-        scan_weather_records(read_table(spark, base, "ncdc_lines")),
-        tokenize(read_table(spark, base, "corpus_lines")),
-        scan_tsv_records(read_table(spark, base, "staff_lines")),
-        weather.valid(spark, base).select("temperature", "line"),
+        scan_weather_records(read_table(spark, base, "ncdc_lines", spread=False)),
+        tokenize(read_table(spark, base, "corpus_lines", spread=False)),
+        scan_tsv_records(read_table(spark, base, "staff_lines", spread=False)),
     ):
         text = plan(df)
         assert "Exchange" not in text
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_small_tables_are_spread_and_large_ones_are_not(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    spread = read_table(spark, base, "ncdc_lines")
+    assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    many = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism + 3)
+    assert spread_small(many) is many
+
+
 def test_word_count_combines_before_the_shuffle(spark, data_dir):
     text = plan(word_count(read_table(spark, os.path.join(data_dir, "sf0.001"), "corpus_lines")))
     assert text.count("HashAggregate") >= 2 and "partial_count" in text
