@@ -25,9 +25,7 @@ from tallyloom.functions.records import person_record
 from tallyloom.operators.aggregate import dedup_by_sort_key, word_count
 from tallyloom.operators.joins import materialize
 from tallyloom.operators.layout import (
-    bucket_count,
     dictionary_bucket,
-    place,
     sample_split_points,
     sort_total_order,
     sort_within_hash_partitions,
@@ -59,13 +57,19 @@ def routed_word_count(
     default: int | None = None,
     line: str = "line",
     sources: tuple[str, ...] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Count words and write one ``word<TAB>cnt`` file per bucket.
+    """Count words and write one output folder per bucket, ``bucket=<b>/``,
+    of ``word<TAB>cnt`` lines sorted by word across its files in name order.
 
     The counts are materialized once (they are the vocabulary, far smaller
     than the corpus).  Without a ``default`` bucket a word missing from the
     dictionary stops the job before anything is written, with the word in
-    the error.  Returns the routed counts.
+    the error.  The rows are range-placed on (bucket, word) over ``tasks``
+    tasks (default: the shuffle partitions), so the default bucket, which
+    usually holds most of the vocabulary, is sorted and written by several
+    tasks, each filling a contiguous run of its folder.  Returns the routed
+    counts.
     """
     spark = lines.sparkSession
     _check_new(spark, dst, sources)
@@ -77,19 +81,26 @@ def routed_word_count(
         if missing is not None:
             raise ValueError(f"no bucket for word {missing['word']!r}; the dictionary must cover every word")
     routed = dictionary_bucket(counts, "word", mapping, default=default)
-    n = bucket_count(mapping, default=default)
-    laid = place(routed, F.col("bucket"), n, [F.col("word")], positions=None)
-    write_lines(laid, dst, F.concat(F.col("word"), F.lit("\t"), F.col("cnt").cast("string")))
+    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.struct(F.col("bucket").alias("b"), F.col("word").alias("w"))
+    laid = sort_total_order(
+        routed, [F.asc("bucket"), F.asc("word")], key, n=tasks, sample_id=F.col("word"), positions=None
+    )
+    write_lines(
+        laid.select("bucket", F.concat(F.col("word"), F.lit("\t"), F.col("cnt").cast("string")).alias("line")),
+        dst,
+        "line",
+        partition_by="bucket",
+    )
     return routed
 
 
 def read_routed_output(spark: SparkSession, dst: str) -> DataFrame:
     """Read a routed word count back: ``word, cnt, bucket`` where bucket is
-    the number of the part file the line was found in."""
+    the output folder the line was found in."""
     lines = spark.read.format("text").option("lineSep", "\n").load(dst)
     word, cnt = split_kv_line(F.col("value"))
-    part = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("int")
-    return lines.select(word.alias("word"), cnt.cast("bigint").alias("cnt"), part.alias("bucket"))
+    return lines.select(word.alias("word"), cnt.cast("bigint").alias("cnt"), F.col("bucket").cast("int"))
 
 
 def job_word_count(

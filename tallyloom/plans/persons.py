@@ -51,7 +51,9 @@ def persons(spark: SparkSession, base: str) -> DataFrame:
 
 
 def staff_parse(spark: SparkSession, base: str) -> DataFrame:
-    """Good person lines as typed rows (bad lines are in the quarantine)."""
+    """Good person lines as typed rows; bad lines are written to a
+    quarantine table (id, file, text, reason) in a fresh folder."""
+    staff_quarantine(spark, base).write.parquet(fresh_dir(spark, "staff_parse_quarantine"))
     return persons(spark, base).select("line_id", "name", "age", "salary")
 
 

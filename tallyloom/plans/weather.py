@@ -108,7 +108,12 @@ WHERE length(line) >= 93
 
 
 def weather_decode(spark: SparkSession, base: str) -> DataFrame:
-    """Every decodable line as a typed row with its flags."""
+    """Every decodable line as a typed row with its flags; the lines that
+    cannot be decoded are written to a quarantine table (id, file, text,
+    reason) in a fresh folder."""
+    quarantine_weather(ncdc(spark, base)).select("line_id", "source_file", "line", "reason").write.parquet(
+        fresh_dir(spark, "weather_decode_quarantine")
+    )
     return decoded(spark, base).select(
         "line_id",
         "station_id",

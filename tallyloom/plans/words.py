@@ -218,6 +218,8 @@ def word_bucket_route(spark: SparkSession, base: str, default: int = DEFAULT_BUC
     counts = materialize(word_count_query(spark, base))
     routed = dictionary_bucket(counts, "word", mapping, default=default)
     n = bucket_count(mapping, default=default)
+    written = place(routed, F.col("bucket"), n, [F.col("word")], positions=None)
+    sink_kv_text(written, fresh_dir(spark, "word_bucket_route"), key="word", value="cnt")
     laid = place(routed, F.col("bucket"), n, [F.col("word")], positions="local")
     return laid.select("word", "cnt", "bucket", "pos")
 

@@ -23,18 +23,25 @@ def read_parts(spark, folder):
     }
 
 
+def read_buckets(spark, folder):
+    """Lines of every bucket folder, files taken in name order."""
+    out = {}
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("bucket="):
+            sub = os.path.join(folder, name)
+            out[int(name.split("=")[1])] = [
+                r["line"] for p in data_files(spark, sub) for r in scan_text_lines(spark, p, line_sep="\n").collect()
+            ]
+    return out
+
+
 def test_word_count_routes_by_dictionary(spark, tmp_dir):
     src = os.path.join(tmp_dir, "in")
     write(os.path.join(src, "a.txt"), "Dear Bear River\nCar Car River\nDear Car Bear\n")
     mapping = spark.createDataFrame([("Dear", 0), ("Bear", 1), ("River", 2), ("Car", 3)], "word string, bucket int")
     dst = os.path.join(tmp_dir, "out")
     jobs.job_word_count(spark, src, dst, mapping)
-    assert read_parts(spark, dst) == {
-        "00000": ["Dear\t2"],
-        "00001": ["Bear\t2"],
-        "00002": ["River\t2"],
-        "00003": ["Car\t3"],
-    }
+    assert read_buckets(spark, dst) == {0: ["Dear\t2"], 1: ["Bear\t2"], 2: ["River\t2"], 3: ["Car\t3"]}
     with pytest.raises(FileExistsError):
         jobs.job_word_count(spark, src, dst, mapping)
 
@@ -56,13 +63,28 @@ def test_word_count_with_default_bucket_sorts_each_output(spark, tmp_dir):
     mapping = spark.createDataFrame([("Dear", 0)], "word string, bucket int")
     dst = os.path.join(tmp_dir, "out")
     jobs.job_word_count(spark, src, dst, mapping, default=2)
-    parts = read_parts(spark, dst)
-    assert parts["00000"] == ["Dear\t1"]
-    words = [line.rsplit("\t", 1)[0] for line in parts["00002"]]
+    parts = read_buckets(spark, dst)
+    assert parts[0] == ["Dear\t1"]
+    words = [line.rsplit("\t", 1)[0] for line in parts[2]]
     assert words == sorted(words, key=lambda w: w.encode("utf-8"))
     assert "" in words and "é" in words
 
 
+def test_word_count_spreads_a_large_bucket_over_ordered_files(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "in")
+    vocab = [f"w{i:05d}" for i in range(3000)]
+    write(os.path.join(src, "a.txt"), "\n".join(" ".join(vocab[j::7]) for j in range(7)) + "\n")
+    mapping = spark.createDataFrame([("w00001", 0)], "word string, bucket int")
+    dst = os.path.join(tmp_dir, "out")
+    jobs.routed_word_count(
+        jobs.scan_text_lines(spark, src), mapping, dst, default=1, sources=(src,), tasks=6
+    )
+    files = data_files(spark, os.path.join(dst, "bucket=1"))
+    assert len(files) > 1
+    words = [line.rsplit("\t", 1)[0] for line in read_buckets(spark, dst)[1]]
+    assert words == sorted(vocab[:1] + vocab[2:]) and len(words) == 2999
+
+
 def test_secondary_sort_writes_two_ordered_outputs_and_replaces(spark, tmp_dir):
     src = os.path.join(tmp_dir, "in")
     write(os.path.join(src, "p.tsv"), "ann\t30\t5000\nbo\t25\t5000\ncy\t40\t9000\ndi\t25\t5000\ned\t22\t-100\nbad line\n")
