@@ -69,13 +69,16 @@ def detect_hot_keys(
 def dedup_copies(df: DataFrame, id_col: str, count_col: str | None = "n_copies") -> DataFrame:
     """One row per ``id_col`` when rows with equal ids are identical copies.
 
-    The other columns are taken from any copy; ``count_col`` (unless None)
-    is the number of copies.  Copies in one input partition are merged before
-    the shuffle, and the shuffle key is the id, which is not skewed.
+    Because copies are identical, grouping on every column yields one row
+    per id; ``count_col`` (unless None) is the number of copies.  Grouping
+    keys of any type keep the aggregation hash-based, copies in one input
+    partition are merged before the shuffle, and the shuffle key contains
+    the id, so it is never skewed.
     """
-    others = [F.any_value(c).alias(c) for c in df.columns if c != id_col]
-    aggs = others + ([F.count(F.lit(1)).alias(count_col)] if count_col else [])
-    return df.groupBy(id_col).agg(*aggs)
+    keys = [id_col] + [c for c in df.columns if c != id_col]
+    if count_col:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col))
+    return df.select(*keys).distinct()
 
 
 def dedup_by_sort_key(
