@@ -104,3 +104,31 @@ def test_dictionary_bucket_default_and_strict(spark):
     assert got == {"Dear": 0, "Car": 3, "Deer": 4, "": 4}
     with pytest.raises(Exception, match="no bucket for word 'Deer'|no bucket for word ''"):
         dictionary_bucket(words, "word", mapping).collect()
+
+
+def test_hot_tie_group_is_cut_across_outputs(spark):
+    # a third of all rows share one (salary, age); the id breaks the tie
+    rows = [(i, 5000, 30) for i in range(1000)] + [(1000 + i, 500 * (i % 40), 18 + i % 50) for i in range(2000)]
+    df = spark.createDataFrame(rows, "line_id bigint, salary int, age int").repartition(4)
+    key = F.struct((-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i"))
+    order = [F.desc("salary"), F.asc("age"), F.asc("line_id")]
+    laid = sort_total_order(df, order, key, n=8, sample_id="line_id", fraction=1.0).collect()
+    hot_files = {r["file"] for r in laid if (r["salary"], r["age"]) == (5000, 30)}
+    assert len(hot_files) >= 2
+    check_total_order(laid, lambda r: (-r["salary"], r["age"], r["line_id"]))
+    sizes = [sum(1 for r in laid if r["file"] == f) for f in {r["file"] for r in laid}]
+    assert max(sizes) < 1000
+
+
+def test_unseeded_split_points_are_near_the_ranks(spark):
+    from tallyloom.operators.layout import unseeded_split_points
+
+    keys = [(i * 7) % 1000 for i in range(30000)]
+    df = spark.createDataFrame([(k,) for k in keys], "k int")
+    splits = unseeded_split_points(df, "k", n=3, fraction=0.1, max_samples=10000)
+    assert splits == sorted(set(splits)) and 1 <= len(splits) <= 2
+    m = len(keys)
+    for i, s in enumerate(splits, start=1):
+        below = sum(1 for k in keys if k < s) / m
+        at_or_below = sum(1 for k in keys if k <= s) / m
+        assert below <= i / 3 + 0.03 and at_or_below >= i / 3 - 0.03
