@@ -37,7 +37,11 @@ def profile_clusters(
     # k-means passes over the profiles many times; store them once so that
     # no pass re-reads the readings.
     assembled = materialize(assembled)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
-    return model.transform(assembled).select(
-        series, F.col("cluster").cast("int").alias("cluster"), "n", "mean_t", *[f"m{m:02d}" for m in MONTHS]
-    )
+    columns = [series, "n", "mean_t", *[f"m{m:02d}" for m in MONTHS]]
+    n_series = assembled.count()
+    if n_series < 2:
+        # Nothing to separate: every series (if any) is its own cluster 0.
+        return assembled.select(series, F.lit(0).alias("cluster"), *columns[1:])
+    # k-means needs at least as many points as clusters.
+    model = KMeans(k=min(k, n_series), seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
+    return model.transform(assembled).select(series, F.col("cluster").cast("int").alias("cluster"), *columns[1:])
