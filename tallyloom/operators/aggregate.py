@@ -31,6 +31,11 @@ def tokenize(df: DataFrame, col: str = "line", keep: Sequence[str] = (), pos: bo
     return rows.select(*keep, F.explode(parts).alias("word"))
 
 
+def tokenize_words(df: DataFrame, col: str = "line", keep: Sequence[str] = (), pos: bool = False) -> DataFrame:
+    """One row per space-separated word of ``col``; see :func:`tokenize`."""
+    return tokenize(df, col, keep=keep, pos=pos)
+
+
 def word_count(df: DataFrame, col: str = "line", by: Sequence[str] = ()) -> DataFrame:
     """``[*by, word, cnt]``: occurrences of every token, optionally per group."""
     return tokenize(df, col, keep=by).groupBy(*by, "word").agg(F.count(F.lit(1)).alias("cnt"))

@@ -81,6 +81,23 @@ def dictionary_bucket(
     return joined.withColumn("bucket", bucket.cast("int")).drop("_mkey", "_mbucket")
 
 
+def partition_by_dictionary(
+    df: DataFrame,
+    key: str,
+    mapping: DataFrame,
+    default: int | None = None,
+    mapping_key: str = "word",
+    mapping_bucket: str = "bucket",
+) -> DataFrame:
+    """Route every row to the output its key's dictionary bucket names:
+    adds ``bucket``, places bucket b in partition b (so written files are
+    numbered by bucket) and sorts each partition by ``key``.  Without a
+    ``default`` a key missing from the dictionary fails the job, naming it."""
+    routed = dictionary_bucket(df, key, mapping, mapping_key, mapping_bucket, default=default)
+    n = bucket_count(mapping, mapping_bucket, default=default)
+    return place(routed, F.col("bucket"), n, [F.col(key)], positions=None).drop("file")
+
+
 def bucket_count(mapping: DataFrame, bucket: str = "bucket", default: int | None = None) -> int:
     """Number of outputs a dictionary needs: highest bucket + 1."""
     row = mapping.agg(F.max(bucket).alias("hi"), F.min(bucket).alias("lo")).first()
@@ -270,6 +287,23 @@ def sort_total_order(
     return place(df, range_bucket(range_key, splits, key_type), n, order, positions=positions)
 
 
+def partition_by_range(df: DataFrame, key: Column | str, splits: Sequence, order: Sequence[Column] | None = None) -> DataFrame:
+    """Add ``bucket`` = the ascending key range of each row (a key equal to a
+    split point goes to the upper range), place range b in partition b and
+    sort each partition by ``order`` (default: the key)."""
+    key = F.col(key) if isinstance(key, str) else key
+    key_type = df.select(key.alias("_k")).schema["_k"].dataType
+    bucket = range_bucket(key, list(splits), key_type)
+    laid = place(df, bucket, len(splits) + 1, list(order) if order else [key], positions=None)
+    return laid.withColumnRenamed("file", "bucket")
+
+
+def sort_composite_key(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Total order on several columns in mixed directions, e.g.
+    ``[F.desc("salary"), F.asc("age")]`` (Spark samples the range bounds)."""
+    return df.orderBy(*order)
+
+
 def sort_within_hash_partitions(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 2
 ) -> DataFrame:

@@ -34,7 +34,7 @@ from tallyloom.sources.paths import check_destination, check_mode, exists
 from tallyloom.sources.sequencefile import scan_sequencefile, sink_sequencefile
 from tallyloom.sources.staff import decode_staff
 from tallyloom.sources.text import scan_text_lines, split_kv_line, write_lines
-from tallyloom.sources.weather import quarantine_weather, valid_readings
+from tallyloom.sources.weather import filter_valid_readings, quarantine_weather
 
 def person_order() -> list:
     """Salary descending, then age ascending."""
@@ -163,9 +163,7 @@ def job_secondary_sort(
 
 def weather_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
     """``key`` = temperature, ``value`` = untouched line, for valid readings."""
-    return valid_readings(lines, line).select(
-        F.col("temperature").alias("key"), F.col(line).alias("value")
-    )
+    return filter_valid_readings(lines, line)
 
 
 def weather_clean(

@@ -83,6 +83,28 @@ def quarantine_weather(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.select("*", W.bad_reason(text).alias("reason")).where(F.col("reason").isNotNull())
 
 
+def flag_readings(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``is_malformed``, ``is_missing`` and ``is_valid`` to decodable
+    lines; none of the flags is ever NULL.  Apply after bad lines are
+    removed (see :func:`scan_weather_records`)."""
+    text = F.col(line)
+    return lines.withColumns(
+        {
+            "is_malformed": F.coalesce(W.is_malformed(text), F.lit(True)),
+            "is_missing": F.coalesce(W.is_missing(text), F.lit(False)),
+            "is_valid": F.coalesce(W.is_valid(text), F.lit(False)),
+        }
+    )
+
+
+def filter_valid_readings(lines: DataFrame, line: str = "line", on_error: str = "drop") -> DataFrame:
+    """``key`` = temperature, ``value`` = the untouched line, for the valid
+    readings; a narrow filter and projection, no shuffle."""
+    return valid_readings(lines, line, on_error).select(
+        F.col("temperature").alias("key"), F.col(line).alias("value")
+    )
+
+
 def valid_readings(lines: DataFrame, line: str = "line", on_error: str = "drop") -> DataFrame:
     """Input columns plus ``temperature`` for the valid readings only.
 
