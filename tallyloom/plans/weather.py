@@ -246,6 +246,36 @@ def weather_text_files(spark: SparkSession, folder: str) -> DataFrame:
     return scan_text_lines(spark, folder)
 
 
+def weather_late_arrivals(spark: SparkSession, base: str, max_lag_days: float = 7.0) -> DataFrame:
+    """How late each delivered file's lines arrived.
+
+    A year's delivery is anchored at the approximate median arrival time of
+    its main file (``<year>``; re-sent lines come in ``<year>-resent``).  A
+    line is late when it arrived more than ``max_lag_days`` after that
+    anchor.  One row per source file: rows, late rows, their share, and the
+    largest delay in days - what an event-time watermark must tolerate to
+    keep them.  The anchors are one row per year, broadcast back.
+    """
+    lines = ncdc(spark, base).select(
+        "source_file",
+        F.split_part(F.col("source_file"), F.lit("-"), F.lit(1)).alias("year_file"),
+        F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("at"),
+    )
+    anchors = (
+        lines.where(~F.col("source_file").contains("-"))
+        .groupBy("year_file")
+        .agg(F.percentile_approx("at", 0.5, 10000).alias("anchor"))
+    )
+    delay_days = (F.col("at") - F.col("anchor")) / F.lit(86400 * 10**6)
+    joined = lines.join(F.broadcast(anchors), "year_file", "left")
+    return joined.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(delay_days > F.lit(max_lag_days), 1)).alias("n_late"),
+        (F.count(F.when(delay_days > F.lit(max_lag_days), 1)) / F.count(F.lit(1))).alias("late_share"),
+        F.max(delay_days).alias("max_delay_days"),
+    )
+
+
 # ------------------------------------------------------------ split points
 
 

@@ -64,3 +64,21 @@ def test_zscore_outliers(spark):
     mean = sum(values) / len(values)
     std = math.sqrt(sum((v - mean) ** 2 for v in values) / len(values))
     assert math.isclose(out[0]["z"], (500 - mean) / std, rel_tol=1e-9)
+
+
+def test_late_arrivals_against_direct_count(spark, tmp_dir):
+    from tallyloom.plans.weather import weather_late_arrivals
+
+    t0 = dt.datetime(2026, 3, 1)
+    rows = [(i, "1901", t0 + dt.timedelta(hours=i), "x") for i in range(101)]
+    rows += [(200, "1901", t0 + dt.timedelta(days=30), "x"), (201, "1901-resent", t0 + dt.timedelta(days=3), "x")]
+    rows += [(202, "1901-resent", t0 + dt.timedelta(days=60), "x")]
+    folder = f"{tmp_dir}/tables"
+    spark.createDataFrame(rows, "line_id bigint, source_file string, arrived_at timestamp_ntz, line string").write.parquet(
+        f"{folder}/ncdc_lines.parquet"
+    )
+    got = {r["source_file"]: r for r in weather_late_arrivals(spark, folder).collect()}
+    anchor = t0 + dt.timedelta(hours=50)
+    assert got["1901"]["n_rows"] == 102 and got["1901"]["n_late"] == 1
+    assert got["1901-resent"]["n_late"] == 1
+    assert abs(got["1901-resent"]["max_delay_days"] - ((t0 + dt.timedelta(days=60)) - anchor).total_seconds() / 86400) < 0.1
