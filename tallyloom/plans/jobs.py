@@ -30,6 +30,7 @@ from tallyloom.operators.layout import (
     sort_total_order,
     sort_within_hash_partitions,
 )
+from tallyloom.session import default_tasks
 from tallyloom.sources.paths import check_destination, check_mode, exists
 from tallyloom.sources.sequencefile import scan_sequencefile, sink_sequencefile
 from tallyloom.sources.staff import decode_staff
@@ -81,7 +82,7 @@ def routed_word_count(
         if missing is not None:
             raise ValueError(f"no bucket for word {missing['word']!r}; the dictionary must cover every word")
     routed = dictionary_bucket(counts, "word", mapping, default=default)
-    tasks = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or default_tasks(spark)
     key = F.struct(F.col("bucket").alias("b"), F.col("word").alias("w"))
     laid = sort_total_order(
         routed, [F.asc("bucket"), F.asc("word")], key, n=tasks, sample_id=F.col("word"), positions=None

@@ -17,7 +17,7 @@ from tallyloom.operators.layout import sort_total_order, sort_within_hash_partit
 from tallyloom.operators.sketches import approx_quantiles
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
-from tallyloom.session import fresh_dir
+from tallyloom.session import default_tasks, fresh_dir
 from tallyloom.sources.staff import quarantine_staff, scan_tsv_records
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import write_lines
@@ -108,7 +108,7 @@ def person_global_order(spark: SparkSession, base: str, n: int | None = None) ->
     over several tasks.
     """
     rows = persons(spark, base)
-    n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n or default_tasks(spark)
     key = F.struct(
         (-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i")
     )
@@ -170,7 +170,7 @@ def person_secondary_sort(spark: SparkSession, base: str, n: int = 2) -> DataFra
         unique,
         order=person_order(),
         range_key=key,
-        n=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        n=default_tasks(spark),
         sample_id=F.concat_ws("/", "salary", "age"),
     )
     return ranked.select(

@@ -29,7 +29,7 @@ from tallyloom.operators.sketches import approx_quantiles, distinct_estimate
 from tallyloom.operators.timeseries import consecutive_gaps, seasonal_fit, zscore_outliers
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
-from tallyloom.session import fresh_dir
+from tallyloom.session import default_tasks, fresh_dir
 from tallyloom.sources.sequencefile import export_sequencefile_text, scan_sequencefile, sink_sequencefile
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import scan_text_lines
@@ -387,7 +387,7 @@ def weather_by_year_layout(spark: SparkSession, base: str, n: int | None = None)
     global position minus the rows of earlier years, from a table of one
     row per year.
     """
-    n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = n or default_tasks(spark)
     pairs = valid(spark, base).select(
         "year", F.col("temperature").alias("key"), F.col("line").alias("value"), "line_id"
     )

@@ -60,6 +60,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def default_tasks(spark: SparkSession) -> int:
+    """Tasks for a layout whose output count is free: one per core of the
+    cluster, so every core sorts and writes one ordered run."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared folder."""
     return f"{shared_dir(spark)}/tallyloom/{label}-{uuid.uuid4().hex}"
