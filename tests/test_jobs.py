@@ -86,6 +86,7 @@ def test_word_count_spreads_a_large_bucket_over_ordered_files(spark, tmp_dir):
 
 
 def test_secondary_sort_writes_two_ordered_outputs_and_replaces(spark, tmp_dir):
+    # made-up person lines, one of them deliberately broken
     src = os.path.join(tmp_dir, "in")
     write(os.path.join(src, "p.tsv"), "ann\t30\t5000\nbo\t25\t5000\ncy\t40\t9000\ndi\t25\t5000\ned\t22\t-100\nbad line\n")
     dst = os.path.join(tmp_dir, "out")

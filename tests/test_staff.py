@@ -8,6 +8,7 @@ from tallyloom.operators.aggregate import dedup_by_sort_key
 from tallyloom.operators.layout import sort_within_hash_partitions
 from tallyloom.sources.staff import decode_staff, quarantine_staff, scan_tsv_records
 
+# Made-up person lines, some deliberately malformed;
 # line, expected (name, age, salary) or the quarantine reason
 PARSE_CASES = [
     ("a\t+30\t007", ("a", 30, 7)),
@@ -61,6 +62,7 @@ def test_fail_mode_names_the_line(spark):
 
 
 def test_order_dedup_and_render(spark):
+    # names, ages and salaries are made up for the test
     lines = ["ann\t30\t5000", "bo\t25\t5000", "cy\t40\t9000", "di\t25\t5000", "ed\t22\t-100"]
     persons = scan_tsv_records(staff_df(spark, lines))
     ordered = [r["name"] for r in persons.orderBy(F.desc("salary"), F.asc("age"), F.asc("name")).collect()]

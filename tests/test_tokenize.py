@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import tokens
 from tallyloom.operators.aggregate import tokenize, word_count
 
+# Made-up lines, several deliberately odd;
 # line, expected tokens (as the JDK's String.split(" ") gives them)
 CASES = [
     ("a b", ["a", "b"]),
