@@ -71,6 +71,22 @@ def key_values_dedup(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+KEY_SUM_DEDUP_SQL = """
+SELECT key, CAST(sum(value) AS BIGINT) AS total, count(*) AS n_pairs
+FROM (SELECT DISTINCT pair_id, key, value FROM key_values) GROUP BY key
+"""
+
+
+def key_sum_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Per key the 64-bit sum and the number of distinct pairs after
+    re-delivered copies are removed.  Copies are collapsed on the pair id
+    (never skewed), then summed with map-side combining."""
+    pairs = dedup_copies(key_values(spark, base), "pair_id", None)
+    return pairs.groupBy("key").agg(
+        F.sum(F.col("value").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n_pairs")
+    )
+
+
 KEY_SKEW_REPORT_SQL = """
 SELECT key, CAST(sum(value) AS BIGINT) AS total, count(*) AS n_values, count(*) > 10000 AS is_hot
 FROM key_values GROUP BY key

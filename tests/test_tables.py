@@ -29,6 +29,7 @@ CASES = [
     (keys.key_sum_int32_wrap, keys.KEY_SUM_INT32_WRAP_SQL),
     (keys.key_top_k, keys.KEY_TOP_K_SQL),
     (keys.key_values_dedup, keys.KEY_VALUES_DEDUP_SQL),
+    (keys.key_sum_dedup, keys.KEY_SUM_DEDUP_SQL),
     (keys.key_skew_report, keys.KEY_SKEW_REPORT_SQL),
     (persons.staff_parse, persons.STAFF_PARSE_SQL),
     (persons.staff_quarantine, persons.STAFF_QUARANTINE_SQL),
