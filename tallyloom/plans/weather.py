@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import weather as W
 from tallyloom.operators.aggregate import dedup_copies
-from tallyloom.operators.joins import materialize
+from tallyloom.operators.joins import join_small, materialize
 from tallyloom.operators.layout import (
     exact_split_points,
     place,
@@ -254,7 +254,8 @@ def weather_late_arrivals(spark: SparkSession, base: str, max_lag_days: float =
     line is late when it arrived more than ``max_lag_days`` after that
     anchor.  One row per source file: rows, late rows, their share, and the
     largest delay in days - what an event-time watermark must tolerate to
-    keep them.  The anchors are one row per year, broadcast back.
+    keep them.  The anchors are one row per year, broadcast back after a
+    size check.
     """
     lines = ncdc(spark, base).select(
         "source_file",
@@ -267,7 +268,7 @@ def weather_late_arrivals(spark: SparkSession, base: str, max_lag_days: float =
         .agg(F.percentile_approx("at", 0.5, 10000).alias("anchor"))
     )
     delay_days = (F.col("at") - F.col("anchor")) / F.lit(86400 * 10**6)
-    joined = lines.join(F.broadcast(anchors), "year_file", "left")
+    joined = join_small(lines, anchors, "year_file", how="left")
     return joined.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(delay_days > F.lit(max_lag_days), 1)).alias("n_late"),
@@ -455,6 +456,8 @@ def weather_station_skew(spark: SparkSession, base: str, threshold: int = 10000)
     per_station = rows.groupBy(W.station_id(line).alias("station_id")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.when(~W.is_bad(line) & W.is_valid(line), 1)).alias("n_valid")
     )
+    # One row per station, read twice (total, then shares): stored once.
+    per_station = materialize(per_station)
     total = per_station.agg(F.sum("n_rows").alias("t")).first()["t"] or 0
     return per_station.select(
         "station_id",
