@@ -109,3 +109,68 @@ def test_station_count_estimate_within_five_percent(spark, scale):
     exact = dict(con.sql(weather.WEATHER_STATION_COUNT_EXACT_SQL).fetchall())
     for r in weather.weather_station_count_approx(spark, base).collect():
         assert abs(r["n_stations_est"] - exact[r["year"]]) <= 0.05 * exact[r["year"]]
+
+
+def _rank_ok(values, v, q, slack):
+    n = len(values)
+    below = sum(1 for x in values if x < v)
+    at_or_below = sum(1 for x in values if x <= v)
+    return v in values and below <= q * n + slack * n and at_or_below >= q * n - slack * n
+
+
+def test_quantiles_within_rank_error(spark, scale):
+    base, con = scale
+    temps = {}
+    for year, t in con.sql(f"SELECT year, temperature FROM ({weather.VALID_SQL})").fetchall():
+        temps.setdefault(year, []).append(t)
+    for r in weather.weather_quantiles_approx(spark, base).collect():
+        values = temps[r["year"]]
+        assert r["n"] == len(values)
+        for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            assert _rank_ok(values, r[name], q, 0.01)
+
+
+def test_median_salary_within_rank_error(spark, scale):
+    base, con = scale
+    salaries = {}
+    for age, s in con.sql(f"SELECT age, salary FROM ({persons.STAFF_PARSE_SQL})").fetchall():
+        salaries.setdefault(age, []).append(s)
+    for r in persons.person_salary_median_approx(spark, base).collect():
+        assert r["n"] == len(salaries[r["age"]])
+        assert _rank_ok(salaries[r["age"]], r["median_salary"], 0.5, 0.01)
+
+
+def test_sampled_splits_within_bounds(spark, data_dir):
+    # A ten percent sample estimates a rank to about sqrt(q(1-q)/(0.1 m));
+    # the 3% bound is reliable only when that is well below 3%, so this
+    # runs on the larger tables (m is about 86,000 valid readings).
+    base = os.path.join(data_dir, "sf0.1")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ncdc_lines AS SELECT * FROM '{base}/ncdc_lines.parquet'")
+    temps = sorted(t for (t,) in con.sql(f"SELECT temperature FROM ({weather.VALID_SQL})").fetchall())
+    m = len(temps)
+    splits = [r["split"] for r in weather.weather_sampled_splits(spark, base).orderBy("idx").collect()]
+    assert splits == sorted(set(splits)) and len(splits) <= 2
+    for i, s in enumerate(splits, start=1):
+        share_below = sum(1 for t in temps if t < s) / m
+        share_at = sum(1 for t in temps if t <= s) / m
+        heavy = (share_at - share_below) > 0.03
+        assert s in temps
+        assert heavy or (share_below <= i / 3 + 0.03 and share_at >= i / 3 - 0.03)
+
+
+def test_vocabulary_estimate_and_heavy_hitters(spark, scale):
+    base, con = scale
+    counts = dict(con.sql(words.WORD_COUNT_SQL).fetchall())
+    n = sum(counts.values())
+    row = words.word_distinct_approx(spark, base).first()
+    assert row["n_tokens"] == n
+    assert abs(row["n_words_est"] - len(counts)) <= 0.02 * len(counts)
+    got = {r["word"]: r["cnt_est"] for r in words.word_heavy_hitters_approx(spark, base).collect()}
+    for word, c in counts.items():
+        if c >= 0.001 * n:
+            assert word in got
+        if c < 0.0009 * n:
+            assert word not in got
+    for word, est in got.items():
+        assert abs(est - counts[word]) <= 0.0001 * n
