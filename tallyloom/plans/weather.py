@@ -32,6 +32,7 @@ from tallyloom.plans import jobs
 from tallyloom.session import default_tasks, fresh_dir
 from tallyloom.sources.sequencefile import export_sequencefile_text, scan_sequencefile, sink_sequencefile
 from tallyloom.sources.tables import read_table
+from tallyloom.sources.ordered import read_with_positions
 from tallyloom.sources.text import scan_text_lines
 from tallyloom.sources.weather import quarantine_weather, scan_weather_records
 
@@ -379,14 +380,13 @@ def weather_station_daily_extremes(spark: SparkSession, base: str) -> DataFrame:
 
 def weather_by_year_layout(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
     """Valid readings written as one Parquet folder per year, each ordered
-    by temperature then line when its files are read in name order.
+    by temperature then line when its files are read in name order, and
+    read back with their position within the year's folder.
 
     Rows are range-placed on (year, key, value) over n tasks, so a large
     year is spread over several files instead of one task; each task writes
     only the year folders its range touches, already in folder order, so the
-    writer adds no sort.  Rows carry their position within the year: the
-    global position minus the rows of earlier years, from a table of one
-    row per year.
+    writer adds no sort.  Positions come from each row's file and index.
     """
     n = n or default_tasks(spark)
     pairs = valid(spark, base).select(
@@ -394,15 +394,11 @@ def weather_by_year_layout(spark: SparkSession, base: str, n: int | None = None)
     )
     key = F.struct(F.col("year").alias("y"), F.col("key").alias("k"), F.col("value").alias("v"))
     order = [F.asc("year"), F.asc("key"), F.asc("value")]
-    splits = sample_split_points(pairs, key, "line_id", n=n)
-    written = sort_total_order(pairs, order, key, n=n, splits=splits, positions=None)
-    written.select("year", "key", "value").write.partitionBy("year").parquet(fresh_dir(spark, "weather_by_year"))
-    laid = sort_total_order(pairs, order, key, n=n, splits=splits)
-    sizes = pairs.groupBy(F.col("year").alias("_y")).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy(F.asc_nulls_first("_y")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_y", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
-    joined = laid.join(F.broadcast(offsets), laid["year"].eqNullSafe(offsets["_y"]))
-    return joined.select("year", "key", "value", (F.col("pos") - F.col("_offset")).alias("pos"))
+    written = sort_total_order(pairs, order, key, n=n, sample_id=F.col("line_id"), positions=None)
+    dst = fresh_dir(spark, "weather_by_year")
+    written.select("year", "key", "value").write.partitionBy("year").parquet(dst)
+    back = read_with_positions(spark, dst, by=["year"])
+    return back.select(F.col("year").cast("int").alias("year"), "key", "value", "pos")
 
 
 WEATHER_MAX_BY_YEAR_SQL = f"""

@@ -174,3 +174,13 @@ def test_vocabulary_estimate_and_heavy_hitters(spark, scale):
             assert word not in got
     for word, est in got.items():
         assert abs(est - counts[word]) <= 0.0001 * n
+
+
+def test_by_year_layout_positions_match_sql(spark, scale):
+    base, con = scale
+    got = _rows(weather.weather_by_year_layout(spark, base).collect())
+    sql = f"""
+        SELECT year, temperature AS key, line AS value,
+               row_number() OVER (PARTITION BY year ORDER BY temperature, encode(line)) AS pos
+        FROM ({weather.VALID_SQL})"""
+    assert got == _rows(con.sql(sql).fetchall())
