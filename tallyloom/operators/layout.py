@@ -12,6 +12,7 @@ output i, and each becomes one file when written.  Split points are computed
 before the data moves and passed as literals, so the placement is
 deterministic: a task re-run after a lost executor puts every row where the
 first attempt did, and positions computed from per-output counts stay right.
+Only split points (at most n-1 values) ever reach the driver.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS
 
-# Rows kept per partition by the sort that picks the smallest sample hashes
-# is max_samples; the sample itself is bounded by max_samples rows.
+# Size of the space of the first 8 hex digits of an md5 hash; a row is
+# sampled when its prefix is below fraction times this.
 MD5_PREFIX_SPACE = 2**32
 
 

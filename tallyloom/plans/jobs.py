@@ -1,7 +1,7 @@
 """The four batch jobs, files in and files out.
 
-* routed word count  - text to ``word<TAB>count`` files, one per dictionary
-  bucket, each sorted by word;
+* routed word count  - text to ``word<TAB>count`` lines, one output folder
+  per dictionary bucket, each sorted by word;
 * secondary sort     - person lines to two text files of rendered records,
   de-duplicated on (salary, age) and ordered by salary descending, age
   ascending;
@@ -37,6 +37,7 @@ from tallyloom.sources.staff import decode_staff
 from tallyloom.sources.text import scan_text_lines, split_kv_line, write_lines
 from tallyloom.sources.weather import filter_valid_readings, quarantine_weather
 
+
 def person_order() -> list:
     """Salary descending, then age ascending."""
     return [F.desc("salary"), F.asc("age")]
