@@ -22,9 +22,7 @@ from tallyloom.sources.staff import quarantine_staff, scan_tsv_records
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import write_lines
 
-def person_order() -> list:
-    """Salary descending, then age ascending."""
-    return [F.desc("salary"), F.asc("age")]
+person_order = jobs.person_order
 
 # Parsing in DuckDB: split on TAB, name = field 1, age and salary strictly
 # an optional sign and ASCII digits that fit a 32-bit integer.
