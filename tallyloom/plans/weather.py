@@ -324,6 +324,26 @@ def weather_balanced_splits(spark: SparkSession, base: str, n: int = 3) -> DataF
     return splits_frame(spark, exact_split_points(valid(spark, base), "temperature", n))
 
 
+def weather_range_balance(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """How evenly split points cut the valid readings: for the repeatable
+    sample and for the exact ranks, rows, key range and share per output.
+    One aggregation per method over the readings; the split points are
+    literals."""
+    rows = valid(spark, base).select("temperature", "line_id")
+    methods = {
+        "sample": sample_split_points(rows, "temperature", "line_id", n=n, tiebreak=F.lit(0)),
+        "exact": exact_split_points(rows, "temperature", n),
+    }
+    total = F.sum("n").over(Window.partitionBy("method"))
+    out = None
+    for method, splits in methods.items():
+        per_range = rows.groupBy(range_bucket(F.col("temperature"), splits).alias("file")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("temperature").alias("min_key"), F.max("temperature").alias("max_key")
+        ).withColumn("method", F.lit(method))
+        out = per_range if out is None else out.unionByName(per_range)
+    return out.select("method", "file", "n", "min_key", "max_key", (F.col("n") / total).alias("share"))
+
+
 WEATHER_RANGE_BUCKETS_SQL = f"""
 SELECT line_id, temperature, CASE WHEN temperature >= 150 THEN 2 WHEN temperature >= 0 THEN 1 ELSE 0 END
        AS bucket

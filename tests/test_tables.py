@@ -184,3 +184,14 @@ def test_by_year_layout_positions_match_sql(spark, scale):
                row_number() OVER (PARTITION BY year ORDER BY temperature, encode(line)) AS pos
         FROM ({weather.VALID_SQL})"""
     assert got == _rows(con.sql(sql).fetchall())
+
+
+def test_range_balance_counts_every_reading(spark, scale):
+    base, con = scale
+    m = con.sql(f"SELECT count(*) FROM ({weather.VALID_SQL})").fetchall()[0][0]
+    rows = weather.weather_range_balance(spark, base).collect()
+    for method in ("sample", "exact"):
+        part = sorted((r for r in rows if r["method"] == method), key=lambda r: r["file"])
+        assert sum(r["n"] for r in part) == m
+        assert abs(sum(r["share"] for r in part) - 1.0) < 1e-9
+        assert all(a["max_key"] < b["min_key"] for a, b in zip(part, part[1:]))
