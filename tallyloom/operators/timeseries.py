@@ -45,9 +45,9 @@ def consecutive_gaps(
     cross = edges.select(
         F.col(series), F.lag("_last").over(across).alias("gap_start"), F.col("_first").alias("gap_end")
     ).where(F.col("gap_start").isNotNull())
-    seconds = F.unix_seconds(F.col("gap_end").cast("timestamp")) - F.unix_seconds(
-        F.col("gap_start").cast("timestamp")
-    )
+    # Computed on the zone-free values, so the session time zone (and its
+    # daylight-saving jumps) never changes a gap.
+    seconds = F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gap_end"))
     return (
         inner.unionByName(cross)
         .where(seconds > F.lit(min_gap_seconds))

@@ -52,6 +52,9 @@ WHERE length(line) >= 93 AND substr(line, 88, 1) IN ('+', '-') AND regexp_full_m
 
 DATED_SQL = f"SELECT * FROM ({VALID_SQL}) WHERE obs_ts IS NOT NULL"
 
+# Zone-free origin for arrival-time arithmetic.
+EPOCH = "1970-01-01 00:00:00"
+
 
 def ncdc(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ncdc_lines")
@@ -261,7 +264,7 @@ def weather_late_arrivals(spark: SparkSession, base: str, max_lag_days: float =
     lines = ncdc(spark, base).select(
         "source_file",
         F.split_part(F.col("source_file"), F.lit("-"), F.lit(1)).alias("year_file"),
-        F.unix_micros(F.col("arrived_at").cast("timestamp")).alias("at"),
+        F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("arrived_at")).alias("at"),
     )
     anchors = (
         lines.where(~F.col("source_file").contains("-"))

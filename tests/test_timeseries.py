@@ -82,3 +82,15 @@ def test_late_arrivals_against_direct_count(spark, tmp_dir):
     assert got["1901"]["n_rows"] == 102 and got["1901"]["n_late"] == 1
     assert got["1901-resent"]["n_late"] == 1
     assert abs(got["1901-resent"]["max_delay_days"] - ((t0 + dt.timedelta(days=60)) - anchor).total_seconds() / 86400) < 0.1
+
+
+def test_gaps_ignore_the_session_time_zone(spark):
+    rows = [("s", dt.datetime(2020, 2, 1, 1, 30)), ("s", dt.datetime(2020, 4, 1, 1, 30))]
+    df = spark.createDataFrame(rows, "s string, ts timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = consecutive_gaps(df, "s", "ts", 30 * 86400).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r["gap_minutes"] for r in got] == [60 * 24 * 60]
