@@ -2,6 +2,7 @@
 
     python -m tallyloom word-count  --src TEXT_DIR --dst OUT --dictionary DICT.parquet [--default 4]
     python -m tallyloom secondary-sort --src TSV_DIR --dst OUT [--outputs 2] [--quarantine DIR]
+                                       [--keep-ties] [--tasks-per-output M]
     python -m tallyloom weather-clean  --src RAW_DIR --dst SEQ_DIR [--quarantine DIR]
     python -m tallyloom weather-sort   --src SEQ_DIR --dst SORTED_DIR [--outputs 3]
 
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     ss.add_argument("--outputs", type=int, default=2)
     ss.add_argument("--keep-ties", action="store_true", help="do not collapse equal (salary, age)")
     ss.add_argument("--quarantine", default=None)
+    ss.add_argument("--tasks-per-output", type=int, default=1, help="tasks writing each output (a folder when > 1)")
     wcl = sub.add_parser("weather-clean", help="valid weather readings to SequenceFiles")
     wcl.add_argument("--src", required=True)
     wcl.add_argument("--dst", required=True)
@@ -47,7 +49,13 @@ def main(argv: list[str] | None = None) -> None:
         jobs.job_word_count(spark, args.src, args.dst, mapping, default=args.default)
     elif args.job == "secondary-sort":
         jobs.job_secondary_sort(
-            spark, args.src, args.dst, n=args.outputs, dedup=not args.keep_ties, quarantine=args.quarantine
+            spark,
+            args.src,
+            args.dst,
+            n=args.outputs,
+            dedup=not args.keep_ties,
+            quarantine=args.quarantine,
+            tasks_per_output=args.tasks_per_output,
         )
     elif args.job == "weather-clean":
         jobs.job_weather_clean(spark, args.src, args.dst, quarantine=args.quarantine)

@@ -212,6 +212,7 @@ def place(
     n: int,
     order: Sequence[Column],
     positions: str | None = "global",
+    group_of: int | None = None,
 ) -> DataFrame:
     """Put each row in output ``bucket`` (0..n-1) and sort every output.
 
@@ -228,6 +229,10 @@ def place(
     Global positions need the size of every output: a second aggregation
     over the input whose n rows are broadcast back, so no row count reaches
     the driver and the plan stays lazy.
+
+    With ``group_of=m`` (and ``positions='global'``) every m consecutive
+    buckets form one output: ``file`` is ``bucket // m`` and ``pos`` counts
+    within that output, so one output can be sorted and written by m tasks.
     """
     laid = (
         df.withColumn("_bucket", bucket.cast("int"))
@@ -246,12 +251,14 @@ def place(
         raise ValueError(f"positions must be None, 'local' or 'global', not {positions!r}")
     # At most n rows: one per non-empty output, so one ordered window is cheap.
     sizes = df.select(bucket.cast("int").alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
-        (F.row_number().over(Window.orderBy("_bucket")) - 1).cast("int").alias("file"),
-    )
+    if group_of:
+        group = (F.col("_bucket") / F.lit(group_of)).cast("int")
+        before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        file = group.alias("file")
+    else:
+        before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        file = (F.row_number().over(Window.orderBy("_bucket")) - 1).cast("int").alias("file")
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"), file)
     joined = laid.join(F.broadcast(offsets), "_bucket")
     return joined.select(
         *[c for c in df.columns], "file", (F.col("_offset") + F.col("_local") + 1).alias("pos")
@@ -306,10 +313,40 @@ def sort_composite_key(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def sort_within_hash_partitions(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int = 2
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    n: int = 2,
+    tasks_per_output: int = 1,
+    range_key: Column | None = None,
+    sample_id: Column | str | None = None,
+    positions: str | None = "local",
 ) -> DataFrame:
     """Spread rows over n outputs by a hash of ``keys`` (equal keys share an
-    output) and sort each output by ``order``.  Adds ``file`` and ``pos``
-    within the output; there is no order between outputs."""
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n))
-    return place(df, bucket, n, order, positions="local")
+    output) and sort each output by ``order``; there is no order between
+    outputs.  Adds ``file`` (the output) and ``pos`` within it.
+
+    With ``tasks_per_output=m > 1`` each output is cut into m ascending
+    sub-ranges of ``range_key`` (ascending, consistent with ``order``), with
+    split points sampled repeatably by ``sample_id``; partition
+    ``file * m + sub`` holds one sub-range, so an output is sorted and
+    written by m tasks whose files, in name order, form the output's run.
+    Ending ``range_key`` with a unique id lets even a tie group that holds a
+    third of all rows be cut across tasks.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
+    if tasks_per_output <= 1:
+        return place(df, bucket, n, order, positions=positions)
+    if range_key is None or sample_id is None:
+        raise ValueError("several tasks per output need range_key and sample_id")
+    m = tasks_per_output
+    splits = sample_split_points(df, range_key, sample_id, n=m)
+    key_type = df.select(range_key.alias("_k")).schema["_k"].dataType
+    slot = bucket * F.lit(m) + range_bucket(range_key, splits, key_type)
+    if positions is None:
+        # The output number leads the sort order, so a writer partitioning
+        # by it finds the rows already in order and adds no sort of its own.
+        tagged = df.withColumn("_output", bucket)
+        laid = place(tagged, slot, n * m, [F.col("_output"), *order], positions=None)
+        return laid.drop("file").withColumnRenamed("_output", "file")
+    return place(df, slot, n * m, order, positions="global", group_of=m)

@@ -123,13 +123,17 @@ def secondary_sort(
     quarantine: str | None = None,
     mode: str = "overwrite",
     sources: tuple[str, ...] = (),
+    tasks_per_output: int = 1,
 ) -> DataFrame:
     """Parse person lines, keep one person per (salary, age) - the smallest
-    name - and write n text files of ``Person{...}`` records, each ordered by
-    salary descending then age ascending.
+    name - and write n text outputs of ``Person{...}`` records, each ordered
+    by salary descending then age ascending.
 
+    With ``tasks_per_output=1`` output i is the file ``part-0000i``; with
+    more, it is the folder ``file=<i>/`` written by that many tasks over
+    ascending sub-ranges (worth it when ``dedup=False`` keeps every row).
     Bad lines go to ``quarantine`` (Parquet: line_id, line, reason) when
-    given.  Returns the written rows with ``file`` and ``pos`` in the file.
+    given.  Returns the written rows with ``file`` and ``pos`` in the output.
     """
     spark = lines.sparkSession
     mode = check_mode(mode)
@@ -146,18 +150,36 @@ def secondary_sort(
         if dedup
         else good.select("name", "age", "salary")
     )
-    laid = sort_within_hash_partitions(persons, ["salary", "age"], person_order(), n=n)
-    write_lines(laid, dst, person_record(F.col("name"), F.col("age"), F.col("salary")), mode=mode)
-    return laid
+    record = person_record(F.col("name"), F.col("age"), F.col("salary"))
+    if tasks_per_output <= 1:
+        laid = sort_within_hash_partitions(persons, ["salary", "age"], person_order(), n=n)
+        write_lines(laid, dst, record, mode=mode)
+        return laid
+    key = F.struct(
+        (-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("name").alias("m")
+    )
+    order = [*person_order(), F.asc("name")]
+    options = dict(n=n, tasks_per_output=tasks_per_output, range_key=key, sample_id=F.col("name"))
+    written = sort_within_hash_partitions(persons, ["salary", "age"], order, positions=None, **options)
+    write_lines(written, dst, record, mode=mode, partition_by="file")
+    return sort_within_hash_partitions(persons, ["salary", "age"], order, **options)
 
 
 def job_secondary_sort(
-    spark: SparkSession, src: str, dst: str, n: int = 2, dedup: bool = True, quarantine: str | None = None
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    n: int = 2,
+    dedup: bool = True,
+    quarantine: str | None = None,
+    tasks_per_output: int = 1,
 ) -> DataFrame:
-    """Tab-separated files under ``src`` to n sorted record files under
+    """Tab-separated files under ``src`` to n sorted record outputs under
     ``dst``, replacing an existing output."""
     lines = scan_text_lines(spark, src, line_sep="\n").withColumn("line_id", F.monotonically_increasing_id())
-    return secondary_sort(lines, dst, n=n, dedup=dedup, quarantine=quarantine, sources=(src,))
+    return secondary_sort(
+        lines, dst, n=n, dedup=dedup, quarantine=quarantine, sources=(src,), tasks_per_output=tasks_per_output
+    )
 
 
 # ------------------------------------------------------------------ weather

@@ -119,13 +119,28 @@ def person_global_order(spark: SparkSession, base: str, n: int | None = None) ->
 def person_hash_sorted_files(spark: SparkSession, base: str, n: int = 2) -> DataFrame:
     """Every good row in one of n text outputs chosen by a hash of
     (salary, age), each output ordered by salary descending, age ascending;
-    rows carry their output and position in it."""
-    laid = sort_within_hash_partitions(persons(spark, base), ["salary", "age"], person_order(), n=n)
+    rows carry their output and position in it.
+
+    Each output is a folder ``file=<i>/`` written by several tasks, each
+    holding an ascending sub-range of (salary desc, age, line id), so the
+    files of a folder in name order form the output and no output is left
+    to one task.  The line id only breaks ties, whose order is free.
+    """
+    rows = persons(spark, base)
+    key = F.struct(
+        (-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i")
+    )
+    order = [*person_order(), F.asc("line_id")]
+    m = max(1, default_tasks(spark) // n)
+    options = dict(n=n, tasks_per_output=m, range_key=key, sample_id=F.col("line_id"))
+    written = sort_within_hash_partitions(rows, ["salary", "age"], order, positions=None, **options)
     write_lines(
-        laid,
+        written,
         fresh_dir(spark, "person_hash_sorted_files"),
         person_record(F.col("name"), F.col("age"), F.col("salary")),
+        partition_by="file",
     )
+    laid = sort_within_hash_partitions(rows, ["salary", "age"], order, **options)
     return laid.select("line_id", "name", "age", "salary", "file", "pos")
 
 

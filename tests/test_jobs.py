@@ -140,3 +140,23 @@ def test_weather_clean_then_sort(spark, tmp_dir):
     assert header["block_compressed"] and header["key_class"].endswith("IntWritable")
     with pytest.raises(FileExistsError):
         jobs.job_weather_sort(spark, clean, sorted_dir)
+
+
+def test_secondary_sort_keeping_ties_over_several_tasks(spark, tmp_dir):
+    # made-up person lines with many ties
+    src = os.path.join(tmp_dir, "in")
+    lines = [f"p{i:04d}\t{20 + i % 3}\t{500 * (i % 4)}" for i in range(400)]
+    write(os.path.join(src, "p.tsv"), "\n".join(lines) + "\n")
+    dst = os.path.join(tmp_dir, "out")
+    laid = jobs.job_secondary_sort(spark, src, dst, dedup=False, tasks_per_output=3).collect()
+    assert len(laid) == 400
+    total = 0
+    for name in sorted(os.listdir(dst)):
+        if not name.startswith("file="):
+            continue
+        files = data_files(spark, os.path.join(dst, name))
+        records = [r["line"] for f in files for r in scan_text_lines(spark, f, line_sep="\n").collect()]
+        keys = [(-int(r.split("salary=")[1].rstrip("}")), int(r.split("age=")[1].split(",")[0])) for r in records]
+        assert keys == sorted(keys)
+        total += len(records)
+    assert total == 400

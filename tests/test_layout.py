@@ -132,3 +132,62 @@ def test_unseeded_split_points_are_near_the_ranks(spark):
         below = sum(1 for k in keys if k < s) / m
         at_or_below = sum(1 for k in keys if k <= s) / m
         assert below <= i / 3 + 0.03 and at_or_below >= i / 3 - 0.03
+
+
+def test_hash_outputs_split_over_several_tasks(spark):
+    from tallyloom.operators.layout import sort_within_hash_partitions
+
+    # a third of all rows share one (salary, age)
+    rows = [(i, 5000, 30) for i in range(900)] + [(900 + i, 500 * (i % 37), 18 + i % 50) for i in range(1800)]
+    df = spark.createDataFrame(rows, "line_id bigint, salary int, age int").repartition(3)
+    key = F.struct((-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i"))
+    order = [F.desc("salary"), F.asc("age"), F.asc("line_id")]
+    laid = sort_within_hash_partitions(
+        df, ["salary", "age"], order, n=2, tasks_per_output=4, range_key=key, sample_id="line_id"
+    )
+    out = laid.withColumn("task", F.spark_partition_id()).collect()
+    assert len(out) == 2700
+    file_of = {}
+    for r in out:
+        assert file_of.setdefault((r["salary"], r["age"]), r["file"]) == r["file"]
+        assert r["task"] // 4 == r["file"]
+    hot_tasks = {r["task"] for r in out if (r["salary"], r["age"]) == (5000, 30)}
+    assert len(hot_tasks) >= 2
+    for f in {r["file"] for r in out}:
+        seq = sorted((r for r in out if r["file"] == f), key=lambda r: r["pos"])
+        assert [r["pos"] for r in seq] == list(range(1, len(seq) + 1))
+        assert [(-r["salary"], r["age"], r["line_id"]) for r in seq] == sorted((-r["salary"], r["age"], r["line_id"]) for r in seq)
+        tasks = [r["task"] for r in seq]
+        assert tasks == sorted(tasks)
+
+
+def test_split_hash_outputs_written_in_order(spark, tmp_dir):
+    import os
+
+    from tallyloom.operators.layout import sort_within_hash_partitions
+    from tallyloom.sources.paths import data_files
+    from tallyloom.sources.text import scan_text_lines, write_lines
+
+    rows = [(i, 500 * ((i * 7) % 23), 18 + (i * 11) % 40) for i in range(3000)]
+    df = spark.createDataFrame(rows, "line_id bigint, salary int, age int").repartition(5)
+    key = F.struct((-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i"))
+    order = [F.desc("salary"), F.asc("age"), F.asc("line_id")]
+    laid = sort_within_hash_partitions(
+        df, ["salary", "age"], order, n=2, tasks_per_output=3, range_key=key, sample_id="line_id", positions=None
+    )
+    line = F.format_string("%d,%d,%d", F.col("salary"), F.col("age"), F.col("line_id"))
+    write_lines(laid, tmp_dir + "/out", line, partition_by="file")
+    seen = 0
+    for name in sorted(os.listdir(tmp_dir + "/out")):
+        if not name.startswith("file="):
+            continue
+        files = data_files(spark, os.path.join(tmp_dir, "out", name))
+        assert len(files) >= 2
+        values = [
+            tuple(int(x) for x in r["line"].split(","))
+            for f in files
+            for r in scan_text_lines(spark, f).collect()
+        ]
+        seen += len(values)
+        assert values == sorted(values, key=lambda v: (-v[0], v[1], v[2]))
+    assert seen == 3000
