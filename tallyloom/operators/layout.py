@@ -89,14 +89,16 @@ def partition_by_dictionary(
     default: int | None = None,
     mapping_key: str = "word",
     mapping_bucket: str = "bucket",
+    positions: str | None = None,
 ) -> DataFrame:
     """Route every row to the output its key's dictionary bucket names:
     adds ``bucket``, places bucket b in partition b (so written files are
     numbered by bucket) and sorts each partition by ``key``.  Without a
-    ``default`` a key missing from the dictionary fails the job, naming it."""
+    ``default`` a key missing from the dictionary fails the job, naming it.
+    ``positions='local'`` adds each row's 1-based ``pos`` in its output."""
     routed = dictionary_bucket(df, key, mapping, mapping_key, mapping_bucket, default=default)
     n = bucket_count(mapping, mapping_bucket, default=default)
-    return place(routed, F.col("bucket"), n, [F.col(key)], positions=None).drop("file")
+    return place(routed, F.col("bucket"), n, [F.col(key)], positions=positions).drop("file")
 
 
 def bucket_count(mapping: DataFrame, bucket: str = "bucket", default: int | None = None) -> int:

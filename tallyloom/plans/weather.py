@@ -18,7 +18,7 @@ from tallyloom.operators.aggregate import dedup_copies
 from tallyloom.operators.joins import join_small, materialize
 from tallyloom.operators.layout import (
     exact_split_points,
-    place,
+    partition_by_range,
     range_bucket,
     sample_split_points,
     sort_total_order,
@@ -358,9 +358,7 @@ def weather_range_buckets(spark: SparkSession, base: str, splits: tuple[int, ...
     """Valid readings placed in ascending temperature ranges, one output per
     range ordered by temperature then line, written as Parquet."""
     rows = valid(spark, base).select("line_id", "temperature", "line")
-    n = len(splits) + 1
-    laid = place(rows, range_bucket(F.col("temperature"), list(splits)), n, [F.asc("temperature"), F.asc("line")], None)
-    laid = laid.withColumnRenamed("file", "bucket")
+    laid = partition_by_range(rows, "temperature", list(splits), order=[F.asc("temperature"), F.asc("line")])
     laid.write.parquet(fresh_dir(spark, "weather_range_buckets"))
     return laid.select("line_id", "temperature", "bucket")
 

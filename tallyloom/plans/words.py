@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import is_blank, token_count
 from tallyloom.operators.aggregate import detect_hot_keys, tokenize, word_count
 from tallyloom.operators.joins import materialize
-from tallyloom.operators.layout import bucket_count, dictionary_bucket, place, sample_split_points, sort_total_order
+from tallyloom.operators.layout import dictionary_bucket, partition_by_dictionary, sample_split_points, sort_total_order
 from tallyloom.operators.sketches import distinct_estimate, heavy_hitters
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
@@ -216,11 +216,9 @@ def word_bucket_route(spark: SparkSession, base: str, default: int = DEFAULT_BUC
     1-based position in that output (sorted by word)."""
     mapping = read_table(spark, base, "word_buckets")
     counts = materialize(word_count_query(spark, base))
-    routed = dictionary_bucket(counts, "word", mapping, default=default)
-    n = bucket_count(mapping, default=default)
-    written = place(routed, F.col("bucket"), n, [F.col("word")], positions=None)
+    written = partition_by_dictionary(counts, "word", mapping, default=default)
     sink_kv_text(written, fresh_dir(spark, "word_bucket_route"), key="word", value="cnt")
-    laid = place(routed, F.col("bucket"), n, [F.col("word")], positions="local")
+    laid = partition_by_dictionary(counts, "word", mapping, default=default, positions="local")
     return laid.select("word", "cnt", "bucket", "pos")
 
 

@@ -39,7 +39,7 @@ def decode_weather(lines: DataFrame, line: str = "line") -> DataFrame:
     """All input columns plus ``reason`` (NULL unless bad) and the decoded
     fields (meaningful only where ``reason`` is NULL)."""
     text = F.col(line)
-    return lines.select(
+    fields = lines.select(
         "*",
         W.bad_reason(text).alias("reason"),
         W.station_id(text).alias("station_id"),
@@ -49,10 +49,8 @@ def decode_weather(lines: DataFrame, line: str = "line") -> DataFrame:
         W.temperature_text(text).alias("temperature_text"),
         W.temperature(text).alias("temperature"),
         W.quality(text).alias("quality"),
-        W.is_malformed(text).alias("is_malformed"),
-        W.is_missing(text).alias("is_missing"),
-        W.is_valid(text).alias("is_valid"),
     )
+    return flag_readings(fields, line)
 
 
 def _fail_on_bad(df: DataFrame, line: str) -> DataFrame:
