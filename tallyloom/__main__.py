@@ -6,7 +6,11 @@
     python -m tallyloom weather-clean  --src RAW_DIR --dst SEQ_DIR [--quarantine DIR]
     python -m tallyloom weather-sort   --src SEQ_DIR --dst SORTED_DIR [--outputs 3]
 
+    python -m tallyloom report NAME --tables TABLE_DIR --out OUT_DIR
+    python -m tallyloom report --list
+
 The dictionary is a Parquet table with columns ``word STRING, bucket INT``.
+A report reads ``<TABLE_DIR>/<table>.parquet`` and is written as Parquet.
 Spark settings come from spark-submit or spark-defaults as usual.
 """
 
@@ -41,8 +45,25 @@ def main(argv: list[str] | None = None) -> None:
     ws.add_argument("--src", required=True)
     ws.add_argument("--dst", required=True)
     ws.add_argument("--outputs", type=int, default=3)
+    rp = sub.add_parser("report", help="run one report over the tables and write it as Parquet")
+    rp.add_argument("name", nargs="?")
+    rp.add_argument("--tables")
+    rp.add_argument("--out")
+    rp.add_argument("--list", action="store_true", help="print the report names")
     args = parser.parse_args(argv)
 
+    if args.job == "report":
+        from tallyloom.plans.catalog import REPORTS
+
+        if args.list or not args.name:
+            print("\n".join(sorted(REPORTS)))
+            return
+        if args.name not in REPORTS or not (args.tables and args.out):
+            parser.error("report needs a known NAME, --tables and --out (see --list)")
+        spark = build_session(app_name=f"tallyloom-{args.name}")
+        REPORTS[args.name](spark, args.tables).write.mode("error").parquet(args.out)
+        return
+
     spark = build_session(app_name=f"tallyloom-{args.job}")
     if args.job == "word-count":
         mapping = spark.read.schema("word STRING, bucket INT").parquet(args.dictionary)

@@ -32,3 +32,12 @@ def test_cli_jobs(spark, tmp_dir):
     main(["weather-clean", "--src", raw, "--dst", clean])
     main(["weather-sort", "--src", clean, "--dst", ordered, "--outputs", "2"])
     assert sorted(k for k, _ in scan_sequencefile(spark, ordered).collect()) == [-20, 10]
+
+
+def test_cli_report(spark, tmp_dir, data_dir, capsys):
+    main(["report", "--list"])
+    names = capsys.readouterr().out.split()
+    assert "word_count" in names and "weather_station_gaps" in names
+    out = os.path.join(tmp_dir, "report")
+    main(["report", "key_skew_report", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).columns == ["key", "total", "n_values", "is_hot"]
