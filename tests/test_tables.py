@@ -195,3 +195,79 @@ def test_range_balance_counts_every_reading(spark, scale):
         assert sum(r["n"] for r in part) == m
         assert abs(sum(r["share"] for r in part) - 1.0) < 1e-9
         assert all(a["max_key"] < b["min_key"] for a, b in zip(part, part[1:]))
+
+
+def test_person_orders_against_sorted_rows(spark, scale):
+    base, con = scale
+    parsed = con.sql(persons.STAFF_PARSE_SQL).fetchall()
+    got = persons.person_global_order(spark, base).collect()
+    assert len(got) == len(parsed)
+    seq = sorted(got, key=lambda r: r["pos"])
+    assert [r["pos"] for r in seq] == list(range(1, len(seq) + 1))
+    keys = [(-r["salary"], r["age"]) for r in seq]
+    assert keys == sorted(keys)
+    assert sorted((r["line_id"], r["name"], r["age"], r["salary"]) for r in got) == sorted(parsed)
+
+    files = persons.person_hash_sorted_files(spark, base).collect()
+    assert sorted((r["line_id"], r["name"], r["age"], r["salary"]) for r in files) == sorted(parsed)
+    file_of = {}
+    for r in files:
+        assert file_of.setdefault((r["salary"], r["age"]), r["file"]) == r["file"]
+    for f in {r["file"] for r in files}:
+        part = sorted((r for r in files if r["file"] == f), key=lambda r: r["pos"])
+        assert [r["pos"] for r in part] == list(range(1, len(part) + 1))
+        assert [(-r["salary"], r["age"]) for r in part] == sorted((-r["salary"], r["age"]) for r in part)
+
+
+def test_clean_sort_positions_match_sql(spark, scale):
+    base, con = scale
+    got = weather.weather_clean_sort(spark, base).collect()
+    assert _rows((r["key"], r["value"], r["pos"]) for r in got) == _rows(con.sql(weather.WEATHER_TOTAL_SORT_SQL).fetchall())
+    files = [r["file"] for r in sorted(got, key=lambda r: r["pos"])]
+    assert files == sorted(files) and len(set(files)) <= 3
+
+
+def test_seasonal_fit_matches_numpy(spark, scale):
+    import numpy as np
+
+    base, con = scale
+    rows = con.sql(
+        f"SELECT DISTINCT line_id, station_id, dayofyear(obs_ts) AS d, temperature FROM ({weather.DATED_SQL})"
+    ).fetchall()
+    by_station = {}
+    for _, station, d, t in rows:
+        by_station.setdefault(station, []).append((d, t))
+    got = {r["station_id"]: r for r in weather.station_seasonal_fit(spark, base).collect()}
+    assert set(got) == {s for s, v in by_station.items() if len(v) >= 24}
+    for station, r in got.items():
+        d = np.array([x for x, _ in by_station[station]], dtype=float)
+        y = np.array([t for _, t in by_station[station]], dtype=float)
+        w = 2 * np.pi * (d - 1) / 365.25
+        x = np.column_stack([np.ones_like(w), np.cos(w), np.sin(w)])
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        assert r["n"] == len(y)
+        assert np.allclose([r["a"], r["b"], r["c"]], beta, rtol=1e-6, atol=1e-5)
+        assert math.isclose(r["rmse"], float(np.sqrt(np.mean((y - x @ beta) ** 2))), rel_tol=1e-6, abs_tol=1e-6)
+
+
+def test_daily_max_stream_in_one_batch_equals_daily_extremes(spark, scale):
+    base, con = scale
+    got = _rows(streams.weather_daily_max_stream(spark, base).collect())
+    want = _rows(
+        con.sql(
+            f"SELECT station_id, CAST(obs_ts AS DATE), max(temperature), count(*) FROM ({weather.DATED_SQL}) GROUP BY ALL"
+        ).fetchall()
+    )
+    assert got == want
+
+
+def test_hot_word_share_against_counts(spark, scale):
+    base, con = scale
+    counts = sorted(con.sql(words.WORD_COUNT_SQL).fetchall(), key=lambda r: (-r[1], r[0].encode("utf-8")))
+    n = sum(c for _, c in counts)
+    got = sorted(words.hot_word_share(spark, base).collect(), key=lambda r: r["rank"])
+    assert [(r["word"], r["cnt"]) for r in got] == counts[:100]
+    running = 0
+    for r, (_, c) in zip(got, counts):
+        running += c
+        assert math.isclose(r["share"], c / n) and math.isclose(r["cum_share"], running / n)
