@@ -47,16 +47,18 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def check_destination(spark: SparkSession, dst: str, sources: list[str] | tuple[str, ...] = ()) -> None:
-    """Refuse a destination that equals or lies inside one of the sources.
+    """Refuse a destination that equals, lies inside or contains a source.
 
-    Writing there would either destroy the input (overwrite) or feed the
-    output back into a later read of the same folder.
+    Writing there would destroy the input (an overwrite replaces the whole
+    destination) or feed the output back into a later read of the source.
     """
     target = qualified(spark, dst)
     for src in sources:
         origin = qualified(spark, src)
         if target == origin or target.startswith(origin + "/"):
             raise ValueError(f"destination {dst!r} equals or lies inside source {src!r}")
+        if origin.startswith(target + "/"):
+            raise ValueError(f"destination {dst!r} contains source {src!r}")
 
 
 def check_mode(mode: str) -> str:
