@@ -93,14 +93,18 @@ def sequencefile_header(spark: SparkSession, file: str) -> dict:
         reader.close()
 
 
-def scan_sequencefile(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
+def scan_sequencefile(
+    spark: SparkSession, path: str, with_file: bool = False, schema: str | None = None
+) -> DataFrame:
     """Read every visible SequenceFile of a folder (or one file) as
     ``key, value`` typed by the header of the first file.
 
     Files are not split, and they are read in name order, so partition i
     holds file i in its stored record order; ``with_file=True`` adds that
-    number as ``file``.
+    number as ``file``.  ``schema`` (e.g. ``"key BIGINT, value STRING"``)
+    casts the two columns to other types after reading.
     """
+    override = schema
     files = [path] if is_file(spark, path) else data_files(spark, path)
     schema_fields = [T.StructField("key", T.IntegerType()), T.StructField("value", T.StringType())]
     if files:
@@ -112,7 +116,8 @@ def scan_sequencefile(spark: SparkSession, path: str, with_file: bool = False) -
         schema_fields = [T.StructField("file", T.IntegerType())] + schema_fields
     schema = T.StructType(schema_fields)
     if not files:
-        return spark.createDataFrame([], schema)
+        empty = spark.createDataFrame([], schema)
+        return _cast_to(empty, override) if override else empty
     rdd = spark.sparkContext.newAPIHadoopFile(
         ",".join(files),
         INPUT_FORMAT,
@@ -123,7 +128,16 @@ def scan_sequencefile(spark: SparkSession, path: str, with_file: bool = False) -
     if with_file:
         rdd = rdd.mapPartitionsWithIndex(lambda i, rows: ((i, k, v) for k, v in rows))
     # The header fixed the types, so per-row verification would only cost time.
-    return spark.createDataFrame(rdd, schema, verifySchema=False)
+    df = spark.createDataFrame(rdd, schema, verifySchema=False)
+    return _cast_to(df, override) if override else df
+
+
+def _cast_to(df: DataFrame, ddl: str) -> DataFrame:
+    wanted = T.StructType.fromDDL(ddl)
+    return df.select(
+        *[c for c in df.columns if c == "file"],
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in wanted.fields],
+    )
 
 
 def export_sequencefile_text(spark: SparkSession, src: str, dst: str, mode: str = "error") -> DataFrame:

@@ -65,3 +65,13 @@ def test_export_keeps_file_and_record_order(spark, tmp_dir):
         F.expr("substr(line, instr(line, '\t') + 1)").alias("v"),
     )
     assert sorted(map(tuple, recovered.collect())) == sorted(ROWS)
+
+
+def test_schema_override_and_empty_folder(spark, tmp_dir):
+    dst = os.path.join(tmp_dir, "seq")
+    sink_sequencefile(pairs(spark), dst)
+    wide = scan_sequencefile(spark, dst, schema="key BIGINT, value STRING")
+    assert dict(wide.dtypes) == {"key": "bigint", "value": "string"}
+    assert sorted(map(tuple, wide.collect())) == sorted(ROWS)
+    os.makedirs(os.path.join(tmp_dir, "empty"))
+    assert scan_sequencefile(spark, os.path.join(tmp_dir, "empty")).count() == 0
