@@ -53,7 +53,7 @@ def range_bucket(key: Column, splits: Sequence, data_type=None) -> Column:
 def dictionary_bucket(
     df: DataFrame,
     key: str,
-    mapping: DataFrame,
+    mapping: DataFrame | dict,
     mapping_key: str = "word",
     mapping_bucket: str = "bucket",
     default: int | None = None,
@@ -63,8 +63,10 @@ def dictionary_bucket(
 
     Keys without an entry get ``default``.  With ``default=None`` such a key
     fails the job with an error that names it.  The mapping is broadcast
-    when it has at most ``max_rows`` rows, so ``df`` is not shuffled.
+    when it has at most ``max_rows`` rows, so ``df`` is not shuffled.  It may
+    be a table or a Python dict of key to bucket.
     """
+    mapping = as_mapping(df.sparkSession, mapping, mapping_key, mapping_bucket)
     n_map = mapping.count()
     lookup = mapping.select(F.col(mapping_key).alias("_mkey"), F.col(mapping_bucket).alias("_mbucket"))
     if n_map <= max_rows:
@@ -85,7 +87,7 @@ def dictionary_bucket(
 def partition_by_dictionary(
     df: DataFrame,
     key: str,
-    mapping: DataFrame,
+    mapping: DataFrame | dict,
     default: int | None = None,
     mapping_key: str = "word",
     mapping_bucket: str = "bucket",
@@ -96,11 +98,20 @@ def partition_by_dictionary(
     numbered by bucket) and sorts each partition by ``key``.  Without a
     ``default`` a key missing from the dictionary fails the job, naming it.
     ``positions='local'`` adds each row's 1-based ``pos`` in its output."""
+    mapping = as_mapping(df.sparkSession, mapping, mapping_key, mapping_bucket)
     routed = dictionary_bucket(df, key, mapping, mapping_key, mapping_bucket, default=default)
     n = bucket_count(mapping, mapping_bucket, default=default)
     return place(routed, F.col("bucket"), n, [F.col(key)], positions=positions).drop("file")
 
 
+def as_mapping(spark, mapping: DataFrame | dict, mapping_key: str = "word", mapping_bucket: str = "bucket") -> DataFrame:
+    """A routing dictionary as a table; a Python dict becomes a small one."""
+    if isinstance(mapping, dict):
+        rows = [(k, int(b)) for k, b in mapping.items()]
+        return spark.createDataFrame(rows, f"{mapping_key} string, {mapping_bucket} int")
+    return mapping
+
+
 def bucket_count(mapping: DataFrame, bucket: str = "bucket", default: int | None = None) -> int:
     """Number of outputs a dictionary needs: highest bucket + 1."""
     row = mapping.agg(F.max(bucket).alias("hi"), F.min(bucket).alias("lo")).first()

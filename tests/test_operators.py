@@ -47,3 +47,25 @@ def test_flags_and_valid_pairs(spark):
     flags = [(r["is_malformed"], r["is_missing"], r["is_valid"]) for r in flag_readings(df).collect()]
     assert flags == [(False, False, True), (False, True, False), (True, False, False), (False, False, True), (False, False, False)]
     assert sorted(r["key"] for r in filter_valid_readings(df).collect()) == [-9999, 22]
+
+
+def test_routing_with_a_plain_dict(spark):
+    # a four-word routing dictionary: Dear, Bear, River and Car to outputs 0-3
+    mapping = {"Dear": 0, "Bear": 1, "River": 2, "Car": 3}
+    words = ["Dear", "Bear", "River", "Car", "Car", "River", "Dear", "Car", "Bear"]
+    df = spark.createDataFrame([(w,) for w in words], "word string")
+    parts = partitions(partition_by_dictionary(df.groupBy("word").count(), "word", mapping))
+    assert [[(r["word"], r["count"]) for r in p] for p in parts] == [
+        [("Dear", 2)],
+        [("Bear", 2)],
+        [("River", 2)],
+        [("Car", 3)],
+    ]
+
+
+def test_record_sink_template(spark, tmp_dir):
+    from tallyloom.sources.text import scan_text_lines, sink_record_text
+
+    df = spark.createDataFrame([("k", 3)], "key string, n int")
+    sink_record_text(df, tmp_dir + "/r", template="%s=%d", cols=("key", "n"))
+    assert [r["line"] for r in scan_text_lines(spark, tmp_dir + "/r").collect()] == ["k=3"]
