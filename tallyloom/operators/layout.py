@@ -160,6 +160,43 @@ def sample_split_points(
     return _pick_ranked(sampled, n)
 
 
+def sample_group_split_points(
+    df: DataFrame,
+    group: Column,
+    key: Column,
+    sample_id: Column | str,
+    n: int,
+    fraction: float = 0.1,
+    max_samples: int = 10000,
+) -> dict:
+    """Per value of ``group``, the n-1 keys that cut that group's rows into
+    n ranges of similar size, from the same repeatable md5 sample as
+    :func:`sample_split_points` (``max_samples`` rows in all).  Only the
+    split points reach the driver."""
+    if n < 2:
+        return {}
+    sid = F.col(sample_id) if isinstance(sample_id, str) else sample_id
+    h = F.md5(sid.cast("string"))
+    prefix = F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint")
+    sampled = (
+        df.select(group.alias("g"), key.alias("k"), h.alias("h"))
+        .where(prefix.cast("double") < F.lit(float(fraction * MD5_PREFIX_SPACE)))
+        .orderBy("h", "k")
+        .limit(max_samples)
+    )
+    ranked = sampled.select(
+        "g",
+        "k",
+        (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).alias("r"),
+        F.count(F.lit(1)).over(Window.partitionBy("g")).alias("m"),
+    )
+    pick = F.expr(f"exists(sequence(1, {n - 1}), i -> r = least(m - 1, (2 * i * m + {n}) div {2 * n}))")
+    out: dict = {}
+    for row in ranked.where(pick).select("g", "k").distinct().orderBy("g", "k").collect():
+        out.setdefault(row["g"], []).append(row["k"])
+    return out
+
+
 def unseeded_split_points(
     df: DataFrame, key: Column | str, n: int = 3, fraction: float = 0.1, max_samples: int = 10000
 ) -> list:
@@ -226,6 +263,7 @@ def place(
     order: Sequence[Column],
     positions: str | None = "global",
     group_of: int | None = None,
+    file_group: int | None = None,
 ) -> DataFrame:
     """Put each row in output ``bucket`` (0..n-1) and sort every output.
 
@@ -246,6 +284,9 @@ def place(
     With ``group_of=m`` (and ``positions='global'``) every m consecutive
     buckets form one output: ``file`` is ``bucket // m`` and ``pos`` counts
     within that output, so one output can be sorted and written by m tasks.
+    With ``file_group=m`` instead, m consecutive buckets also form one
+    output, numbered densely over the non-empty outputs, while ``pos``
+    stays global.
     """
     laid = (
         df.withColumn("_bucket", bucket.cast("int"))
@@ -268,6 +309,10 @@ def place(
         group = (F.col("_bucket") / F.lit(group_of)).cast("int")
         before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         file = group.alias("file")
+    elif file_group:
+        group = (F.col("_bucket") / F.lit(file_group)).cast("int")
+        before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        file = (F.dense_rank().over(Window.orderBy(group)) - 1).cast("int").alias("file")
     else:
         before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         file = (F.row_number().over(Window.orderBy("_bucket")) - 1).cast("int").alias("file")
@@ -288,6 +333,8 @@ def sort_total_order(
     fraction: float = 0.1,
     max_samples: int = 10000,
     positions: str | None = "global",
+    tasks_per_output: int = 1,
+    fine_key: Column | None = None,
 ) -> DataFrame:
     """Sort into at most n outputs that, read in order, form one sorted run.
 
@@ -296,6 +343,14 @@ def sort_total_order(
     repeatably with ``sample_id`` (see :func:`sample_split_points`).  Adds
     ``file`` and, with ``positions='global'``, the global ``pos``; see
     :func:`place`.
+
+    With ``tasks_per_output=m > 1`` every output is cut further into m
+    ascending sub-ranges of ``fine_key`` (ascending, consistent with
+    ``order``; default ``range_key``), with split points sampled per output,
+    and partition ``output * m + sub`` holds one of them.  An output is then
+    a folder written by m tasks (write with ``partitionBy("file")``); ending
+    ``fine_key`` with a unique id cuts even one hot key across those tasks,
+    while equal range keys still never leave their output.
     """
     if splits is None:
         if sample_id is None:
@@ -305,7 +360,26 @@ def sort_total_order(
     if len(splits) >= n:
         raise ValueError(f"{len(splits)} split points need more than {n} outputs")
     key_type = df.select(range_key.alias("_k")).schema["_k"].dataType
-    return place(df, range_bucket(range_key, splits, key_type), n, order, positions=positions)
+    output = range_bucket(range_key, splits, key_type)
+    if tasks_per_output <= 1:
+        return place(df, output, n, order, positions=positions)
+    if sample_id is None:
+        raise ValueError("several tasks per output need sample_id")
+    m = tasks_per_output
+    fine_key = fine_key if fine_key is not None else range_key
+    fine_type = df.select(fine_key.alias("_k")).schema["_k"].dataType
+    per_output = sample_group_split_points(df, output, fine_key, sample_id, m, fraction, max_samples)
+    subs = F.array(
+        *[F.array(*[_lit(v, fine_type) for v in per_output.get(i, [])]).cast(f"array<{fine_type.simpleString()}>") for i in range(n)]
+    )
+    sub = F.size(F.filter(F.element_at(subs, output + 1), lambda v: v <= fine_key))
+    slot = output * F.lit(m) + sub
+    tagged = df.withColumn("_output", output)
+    lead = [F.col("_output"), *order]
+    if positions is None:
+        laid = place(tagged, slot, n * m, lead, positions=None)
+        return laid.drop("file").withColumnRenamed("_output", "file")
+    return place(tagged, slot, n * m, lead, positions="global", file_group=m).drop("_output")
 
 
 def partition_by_range(df: DataFrame, key: Column | str, splits: Sequence, order: Sequence[Column] | None = None) -> DataFrame:

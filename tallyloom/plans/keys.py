@@ -14,9 +14,10 @@ from tallyloom.functions.numbers import wrap_int32
 from tallyloom.operators.aggregate import dedup_copies, detect_hot_keys, sum_by_key
 from tallyloom.operators.layout import sample_split_points, sort_total_order
 from tallyloom.operators.topk import top_k
-from tallyloom.session import fresh_dir
+from tallyloom.functions.records import kv_line
+from tallyloom.session import default_tasks, fresh_dir
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.text import sink_kv_text
+from tallyloom.sources.text import write_lines
 
 
 def key_values(spark: SparkSession, base: str) -> DataFrame:
@@ -108,11 +109,22 @@ FROM key_values
 def key_values_total_order(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """All rows sorted by key into n outputs that together form one ordered
     run (equal keys share an output), written as ``key<TAB>value`` text; the
-    rows carry their output number and global position."""
+    rows carry their output number and global position.
+
+    Each output is a folder ``file=<i>/`` written by several tasks over
+    ascending sub-ranges of (key, value, pair id), so a key holding a large
+    share of the rows is sorted and written by several tasks.
+    """
     rows = key_values(spark, base)
     order = [F.asc("key"), F.asc_nulls_first("value"), F.asc("pair_id")]
+    fine = F.struct(F.col("key").alias("k"), F.col("value").alias("v"), F.col("pair_id").alias("i"))
     splits = sample_split_points(rows, "key", "pair_id", n=n)
-    written = sort_total_order(rows, order, F.col("key"), n=n, splits=splits, positions=None)
-    sink_kv_text(written, fresh_dir(spark, "key_values_total_order"), key="key", value="value")
-    laid = sort_total_order(rows, order, F.col("key"), n=n, splits=splits)
+    options = dict(
+        n=n, splits=splits, sample_id=F.col("pair_id"), tasks_per_output=max(1, default_tasks(spark) // n), fine_key=fine
+    )
+    written = sort_total_order(rows, order, F.col("key"), positions=None, **options)
+    write_lines(
+        written, fresh_dir(spark, "key_values_total_order"), kv_line(F.col("key"), F.col("value")), partition_by="file"
+    )
+    laid = sort_total_order(rows, order, F.col("key"), **options)
     return laid.select("pair_id", "key", "value", "file", "pos")

@@ -18,9 +18,9 @@ from tallyloom.operators.layout import dictionary_bucket, partition_by_dictionar
 from tallyloom.operators.sketches import distinct_estimate, heavy_hitters
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
-from tallyloom.session import fresh_dir
+from tallyloom.session import default_tasks, fresh_dir
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.text import scan_text_lines, sink_kv_text
+from tallyloom.sources.text import scan_text_lines, sink_kv_text, write_lines
 
 # Output used by the routed word count for words the dictionary lacks.
 DEFAULT_BUCKET = 4
@@ -266,14 +266,26 @@ SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, encode(word)) AS pos FRO
 def word_count_ordered(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """All word counts in one global order (most frequent first, then by
     word) over n outputs that are contiguous runs of it; a count value never
-    straddles two outputs.  The outputs are written as text; the rows carry
-    the output number and the global position."""
+    straddles two outputs.  Each output is a text folder ``file=<i>/``
+    written by several tasks over ascending sub-ranges of (count, word), so
+    the words seen once - usually most of the vocabulary, all in one output -
+    are not sorted by a single task.  The rows carry the output number and
+    the global position."""
     counts = materialize(word_count_query(spark, base))
     order = [F.desc("cnt"), F.asc("word")]
+    fine = F.struct((-F.col("cnt")).alias("c"), F.col("word").alias("w"))
     splits = sample_split_points(counts, -F.col("cnt"), F.col("word"), n=n)
-    written = sort_total_order(counts, order, -F.col("cnt"), n=n, splits=splits, positions=None)
-    sink_kv_text(written, fresh_dir(spark, "word_count_ordered"), key="word", value="cnt")
-    laid = sort_total_order(counts, order, -F.col("cnt"), n=n, splits=splits)
+    options = dict(
+        n=n, splits=splits, sample_id=F.col("word"), tasks_per_output=max(1, default_tasks(spark) // n), fine_key=fine
+    )
+    written = sort_total_order(counts, order, -F.col("cnt"), positions=None, **options)
+    write_lines(
+        written,
+        fresh_dir(spark, "word_count_ordered"),
+        F.concat(F.col("word"), F.lit("\t"), F.col("cnt").cast("string")),
+        partition_by="file",
+    )
+    laid = sort_total_order(counts, order, -F.col("cnt"), **options)
     return laid.select("word", "cnt", "file", "pos")
 
 

@@ -191,3 +191,33 @@ def test_split_hash_outputs_written_in_order(spark, tmp_dir):
         seen += len(values)
         assert values == sorted(values, key=lambda v: (-v[0], v[1], v[2]))
     assert seen == 3000
+
+
+def test_total_order_with_several_tasks_per_output(spark, tmp_dir):
+    import os
+
+    from tallyloom.sources.paths import data_files
+
+    # one key holds a third of all rows
+    rows = [(i, "hot", i % 7) for i in range(1200)] + [(1200 + i, f"k{(i * 13) % 97:03d}", i % 5) for i in range(2400)]
+    df = spark.createDataFrame(rows, "id bigint, key string, value int").repartition(4)
+    order = [F.asc("key"), F.asc("value"), F.asc("id")]
+    fine = F.struct(F.col("key").alias("k"), F.col("value").alias("v"), F.col("id").alias("i"))
+    options = dict(n=3, sample_id="id", fraction=1.0, max_samples=100000, tasks_per_output=4, fine_key=fine)
+    laid = sort_total_order(df, order, F.col("key"), **options).withColumn("task", F.spark_partition_id()).collect()
+    check_total_order(laid, lambda r: (r["key"], r["value"], r["id"]))
+    file_of = {}
+    for r in laid:
+        assert file_of.setdefault(r["key"], r["file"]) == r["file"]
+    assert len({r["task"] for r in laid if r["key"] == "hot"}) >= 2
+    written = sort_total_order(df, order, F.col("key"), positions=None, **options)
+    written.select("file", F.format_string("%s,%d,%d", "key", "value", "id").alias("value")).write.partitionBy(
+        "file"
+    ).text(tmp_dir + "/out")
+    run = []
+    for name in sorted(os.listdir(tmp_dir + "/out")):
+        if name.startswith("file="):
+            for f in data_files(spark, os.path.join(tmp_dir, "out", name)):
+                run += [r["value"] for r in spark.read.text(f).collect()]
+    parsed = [(k, int(v), int(i)) for k, v, i in (x.split(",") for x in run)]
+    assert parsed == sorted(parsed) and len(parsed) == 3600

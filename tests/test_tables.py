@@ -271,3 +271,17 @@ def test_hot_word_share_against_counts(spark, scale):
     for r, (_, c) in zip(got, counts):
         running += c
         assert math.isclose(r["share"], c / n) and math.isclose(r["cum_share"], running / n)
+
+
+def test_ordered_outputs_keep_equal_keys_together(spark, scale):
+    base, _ = scale
+    for rows, key in (
+        (words.word_count_ordered(spark, base).collect(), "cnt"),
+        (keys.key_values_total_order(spark, base).collect(), "key"),
+    ):
+        file_of = {}
+        for r in rows:
+            assert file_of.setdefault(r[key], r["file"]) == r["file"]
+        files = [r["file"] for r in sorted(rows, key=lambda r: r["pos"])]
+        assert files == sorted(files)
+        assert sorted(set(files)) == list(range(len(set(files)))) and len(set(files)) <= 3
