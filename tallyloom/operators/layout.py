@@ -12,7 +12,8 @@ output i, and each becomes one file when written.  Split points are computed
 before the data moves and passed as literals, so the placement is
 deterministic: a task re-run after a lost executor puts every row where the
 first attempt did, and positions computed from per-output counts stay right.
-Only split points (at most n-1 values) ever reach the driver.
+Only split points and per-output counts (at most n values each) ever reach
+the driver.
 """
 
 from __future__ import annotations
@@ -278,8 +279,8 @@ def place(
       files read in name order.
 
     Global positions need the size of every output: a second aggregation
-    over the input whose n rows are broadcast back, so no row count reaches
-    the driver and the plan stays lazy.
+    over the input, whose at most n counts reach the driver and return to
+    the plan as literal offsets.
 
     With ``group_of=m`` (and ``positions='global'``) every m consecutive
     buckets form one output: ``file`` is ``bucket // m`` and ``pos`` counts
@@ -303,24 +304,32 @@ def place(
         )
     if positions != "global":
         raise ValueError(f"positions must be None, 'local' or 'global', not {positions!r}")
-    # At most n rows: one per non-empty output, so one ordered window is cheap.
-    sizes = df.select(bucket.cast("int").alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    # One count per non-empty output (at most n numbers) reaches the driver;
+    # offsets and output numbers then go back into the plan as literals, so
+    # no join with a table derived from the same rows is needed.
+    counts = {
+        r["_bucket"]: r["_c"]
+        for r in df.select(bucket.cast("int").alias("_bucket"))
+        .groupBy("_bucket")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .collect()
+    }
+    width = group_of or file_group or 1
+    offsets, running = [], 0
+    for b in range(n):
+        if group_of and b % width == 0:
+            running = 0
+        offsets.append(running)
+        running += counts.get(b, 0)
     if group_of:
-        group = (F.col("_bucket") / F.lit(group_of)).cast("int")
-        before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        file = group.alias("file")
-    elif file_group:
-        group = (F.col("_bucket") / F.lit(file_group)).cast("int")
-        before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        file = (F.dense_rank().over(Window.orderBy(group)) - 1).cast("int").alias("file")
+        files = [b // width for b in range(n)]
     else:
-        before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        file = (F.row_number().over(Window.orderBy("_bucket")) - 1).cast("int").alias("file")
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"), file)
-    joined = laid.join(F.broadcast(offsets), "_bucket")
-    return joined.select(
-        *[c for c in df.columns], "file", (F.col("_offset") + F.col("_local") + 1).alias("pos")
-    )
+        nonempty = sorted({b // width for b in range(n) if counts.get(b, 0)})
+        rank = {g: i for i, g in enumerate(nonempty)}
+        files = [rank.get(b // width, 0) for b in range(n)]
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.col("_bucket") + 1)
+    file = F.element_at(F.array(*[F.lit(f) for f in files]).cast("array<int>"), F.col("_bucket") + 1)
+    return laid.select(*[c for c in df.columns], file.alias("file"), (offset + F.col("_local") + 1).alias("pos"))
 
 
 def sort_total_order(
@@ -335,6 +344,7 @@ def sort_total_order(
     positions: str | None = "global",
     tasks_per_output: int = 1,
     fine_key: Column | None = None,
+    sub_splits: dict | None = None,
 ) -> DataFrame:
     """Sort into at most n outputs that, read in order, form one sorted run.
 
@@ -350,7 +360,10 @@ def sort_total_order(
     and partition ``output * m + sub`` holds one of them.  An output is then
     a folder written by m tasks (write with ``partitionBy("file")``); ending
     ``fine_key`` with a unique id cuts even one hot key across those tasks,
-    while equal range keys still never leave their output.
+    while equal range keys still never leave their output.  Pass the
+    ``splits`` and ``sub_splits`` of :func:`plan_total_order` to lay the
+    same rows out twice (e.g. to write them and to report positions) with
+    one sampling pass.
     """
     if splits is None:
         if sample_id is None:
@@ -368,7 +381,11 @@ def sort_total_order(
     m = tasks_per_output
     fine_key = fine_key if fine_key is not None else range_key
     fine_type = df.select(fine_key.alias("_k")).schema["_k"].dataType
-    per_output = sample_group_split_points(df, output, fine_key, sample_id, m, fraction, max_samples)
+    per_output = (
+        sub_splits
+        if sub_splits is not None
+        else sample_group_split_points(df, output, fine_key, sample_id, m, fraction, max_samples)
+    )
     subs = F.array(
         *[F.array(*[_lit(v, fine_type) for v in per_output.get(i, [])]).cast(f"array<{fine_type.simpleString()}>") for i in range(n)]
     )
@@ -399,6 +416,53 @@ def sort_composite_key(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order)
 
 
+def plan_total_order(
+    df: DataFrame,
+    range_key: Column,
+    fine_key: Column,
+    sample_id: Column | str,
+    n: int,
+    tasks_per_output: int,
+    fraction: float = 0.1,
+    max_samples: int = 10000,
+) -> tuple[list, dict]:
+    """Split points of a total order over n outputs and, per output, of its
+    ``tasks_per_output`` sub-ranges, from one repeatable sample.
+
+    The sample (at most ``max_samples`` rows) is drawn once and stored in the
+    shared folder; both sets of split points are computed from it, so the
+    input is scanned once.
+    """
+    from tallyloom.operators.joins import materialize
+
+    sid = F.col(sample_id) if isinstance(sample_id, str) else sample_id
+    h = F.md5(sid.cast("string"))
+    prefix = F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint")
+    sample = materialize(
+        df.select(range_key.alias("k"), fine_key.alias("f"), h.alias("h"))
+        .where(prefix.cast("double") < F.lit(float(fraction * MD5_PREFIX_SPACE)))
+        .orderBy("h", "f")
+        .limit(max_samples)
+    )
+    splits = _pick_ranked(sample.select("k"), n)
+    if tasks_per_output <= 1:
+        return splits, {}
+    key_type = sample.schema["k"].dataType
+    grouped = sample.select(range_bucket(F.col("k"), splits, key_type).alias("g"), F.col("f").alias("k"))
+    m = tasks_per_output
+    ranked = grouped.select(
+        "g",
+        "k",
+        (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).alias("r"),
+        F.count(F.lit(1)).over(Window.partitionBy("g")).alias("m"),
+    )
+    pick = F.expr(f"exists(sequence(1, {m - 1}), i -> r = least(m - 1, (2 * i * m + {m}) div {2 * m}))")
+    sub_splits: dict = {}
+    for row in ranked.where(pick).select("g", "k").distinct().orderBy("g", "k").collect():
+        sub_splits.setdefault(row["g"], []).append(row["k"])
+    return splits, sub_splits
+
+
 def sort_within_hash_partitions(
     df: DataFrame,
     keys: Sequence[str],

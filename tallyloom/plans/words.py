@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import is_blank, token_count
 from tallyloom.operators.aggregate import detect_hot_keys, tokenize, word_count
 from tallyloom.operators.joins import materialize
-from tallyloom.operators.layout import dictionary_bucket, partition_by_dictionary, sample_split_points, sort_total_order
+from tallyloom.operators.layout import dictionary_bucket, partition_by_dictionary, plan_total_order, sort_total_order
 from tallyloom.operators.sketches import distinct_estimate, heavy_hitters
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
@@ -274,10 +274,9 @@ def word_count_ordered(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     counts = materialize(word_count_query(spark, base))
     order = [F.desc("cnt"), F.asc("word")]
     fine = F.struct((-F.col("cnt")).alias("c"), F.col("word").alias("w"))
-    splits = sample_split_points(counts, -F.col("cnt"), F.col("word"), n=n)
-    options = dict(
-        n=n, splits=splits, sample_id=F.col("word"), tasks_per_output=max(1, default_tasks(spark) // n), fine_key=fine
-    )
+    m = max(1, default_tasks(spark) // n)
+    splits, subs = plan_total_order(counts, -F.col("cnt"), fine, F.col("word"), n, m)
+    options = dict(n=n, splits=splits, sub_splits=subs, sample_id=F.col("word"), tasks_per_output=m, fine_key=fine)
     written = sort_total_order(counts, order, -F.col("cnt"), positions=None, **options)
     write_lines(
         written,

@@ -221,3 +221,18 @@ def test_total_order_with_several_tasks_per_output(spark, tmp_dir):
                 run += [r["value"] for r in spark.read.text(f).collect()]
     parsed = [(k, int(v), int(i)) for k, v, i in (x.split(",") for x in run)]
     assert parsed == sorted(parsed) and len(parsed) == 3600
+
+
+def test_planned_total_order_matches_sampled_one(spark):
+    from tallyloom.operators.layout import plan_total_order
+
+    rows = [(i, f"k{(i * 7) % 11:02d}", i % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id bigint, key string, value int")
+    fine = F.struct(F.col("key").alias("k"), F.col("value").alias("v"), F.col("id").alias("i"))
+    splits, subs = plan_total_order(df, F.col("key"), fine, "id", 3, 4, fraction=1.0)
+    assert splits == sample_split_points(df, "key", "id", n=3, fraction=1.0, tiebreak=fine)
+    order = [F.asc("key"), F.asc("value"), F.asc("id")]
+    laid = sort_total_order(
+        df, order, F.col("key"), n=3, splits=splits, sub_splits=subs, sample_id="id", tasks_per_output=4, fine_key=fine
+    ).collect()
+    check_total_order(laid, lambda r: (r["key"], r["value"], r["id"]))
