@@ -105,7 +105,9 @@ def partition_by_dictionary(
     return place(routed, F.col("bucket"), n, [F.col(key)], positions=positions).drop("file")
 
 
-def as_mapping(spark, mapping: DataFrame | dict, mapping_key: str = "word", mapping_bucket: str = "bucket") -> DataFrame:
+def as_mapping(
+    spark, mapping: DataFrame | dict, mapping_key: str = "word", mapping_bucket: str = "bucket"
+) -> DataFrame:
     """A routing dictionary as a table; a Python dict becomes a small one."""
     if isinstance(mapping, dict):
         rows = [(k, int(b)) for k, b in mapping.items()]
@@ -386,9 +388,8 @@ def sort_total_order(
         if sub_splits is not None
         else sample_group_split_points(df, output, fine_key, sample_id, m, fraction, max_samples)
     )
-    subs = F.array(
-        *[F.array(*[_lit(v, fine_type) for v in per_output.get(i, [])]).cast(f"array<{fine_type.simpleString()}>") for i in range(n)]
-    )
+    array_type = f"array<{fine_type.simpleString()}>"
+    subs = F.array(*[F.array(*[_lit(v, fine_type) for v in per_output.get(i, [])]).cast(array_type) for i in range(n)])
     sub = F.size(F.filter(F.element_at(subs, output + 1), lambda v: v <= fine_key))
     slot = output * F.lit(m) + sub
     tagged = df.withColumn("_output", output)
@@ -399,7 +400,9 @@ def sort_total_order(
     return place(tagged, slot, n * m, lead, positions="global", file_group=m).drop("_output")
 
 
-def partition_by_range(df: DataFrame, key: Column | str, splits: Sequence, order: Sequence[Column] | None = None) -> DataFrame:
+def partition_by_range(
+    df: DataFrame, key: Column | str, splits: Sequence, order: Sequence[Column] | None = None
+) -> DataFrame:
     """Add ``bucket`` = the ascending key range of each row (a key equal to a
     split point goes to the upper range), place range b in partition b and
     sort each partition by ``order`` (default: the key)."""

@@ -374,7 +374,9 @@ def weather_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 100
     )
 
 
-WEATHER_STATION_COUNT_EXACT_SQL = f"SELECT year, count(DISTINCT station_id) AS n_stations_est FROM ({VALID_SQL}) GROUP BY year"
+WEATHER_STATION_COUNT_EXACT_SQL = f"""
+SELECT year, count(DISTINCT station_id) AS n_stations_est FROM ({VALID_SQL}) GROUP BY year
+"""
 
 
 def weather_station_count_approx(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
@@ -564,7 +566,8 @@ def weather_anomalies(spark: SparkSession, base: str, threshold: float = 3.0) ->
     station's mean for that calendar month (over all years)."""
     # Read twice (statistics, then the flagged rows), so the de-duplicated
     # narrow rows are stored once in the shared folder.
-    rows = materialize(valid_once(spark, base).select("line_id", "station_id", F.month("obs_ts").alias("month"), "temperature"))
+    readings = valid_once(spark, base)
+    rows = materialize(readings.select("line_id", "station_id", F.month("obs_ts").alias("month"), "temperature"))
     out = zscore_outliers(rows, ["station_id", "month"], "temperature", threshold)
     return out.select("line_id", "station_id", "month", "temperature", "mean_t", "std_t", "z")
 
@@ -596,7 +599,9 @@ FROM ({VALID_SQL}), (VALUES ('zlib'), ('gzip'), ('snappy')) c(codec)
 """
 
 
-def seqfile_roundtrip(spark: SparkSession, base: str, codecs: tuple[str, ...] = ("zlib", "gzip", "snappy")) -> DataFrame:
+def seqfile_roundtrip(
+    spark: SparkSession, base: str, codecs: tuple[str, ...] = ("zlib", "gzip", "snappy")
+) -> DataFrame:
     """Write the valid readings as block-compressed SequenceFiles with each
     codec and read them back, typed by the file headers."""
     work = fresh_dir(spark, "seqfile_roundtrip")
