@@ -8,6 +8,11 @@
 
     python -m tallyloom report NAME --tables TABLE_DIR --out OUT_DIR
     python -m tallyloom report --list
+    python -m tallyloom stream JOB --src LANDING_DIR --out OUT_DIR --checkpoint CK_DIR [--every "1 minute"]
+
+Streaming jobs read the Parquet files that land in LANDING_DIR (schema of
+the matching table) and run until stopped, or once over what is there when
+``--every`` is not given.
 
 The dictionary is a Parquet table with columns ``word STRING, bucket INT``.
 A report reads ``<TABLE_DIR>/<table>.parquet`` and is written as Parquet.
@@ -22,6 +27,43 @@ from tallyloom.plans import jobs
 from tallyloom.session import build_session
 
 
+# Streaming jobs by name: the table whose rows land, and how to start the job.
+STREAMS = {
+    "word-count": "corpus_lines",
+    "hot-words": "corpus_lines",
+    "key-sums": "key_values",
+    "weather-clean": "ncdc_lines",
+    "weather-dedup": "ncdc_lines",
+    "weather-daily-max": "ncdc_lines",
+}
+
+
+def run_stream(args) -> None:
+    from tallyloom.sources.tables import SCHEMAS
+    from tallyloom.streaming import jobs as S
+    from tallyloom.streaming.sources import stream_parquet
+
+    spark = build_session(app_name=f"tallyloom-stream-{args.name}")
+    rows = stream_parquet(spark, args.src, SCHEMAS[STREAMS[args.name]])
+    trigger = {"available_now": args.every is None, "processing_time": args.every}
+    if args.name == "word-count":
+        query = S.word_count_stream(rows, args.out, args.checkpoint, **trigger)
+    elif args.name == "hot-words":
+        query = S.hot_word_stream(rows, args.out, args.checkpoint, **trigger)
+    elif args.name == "key-sums":
+        query = S.key_sum_stream(rows, args.out, args.checkpoint, **trigger)
+    elif args.name == "weather-clean":
+        quarantine = args.quarantine or f"{args.out.rstrip('/')}-quarantine"
+        query = S.weather_clean_stream(rows, args.out, quarantine, args.checkpoint, **trigger)
+    elif args.name == "weather-dedup":
+        query = S.weather_dedup_stream(rows, args.out, args.checkpoint, **trigger)
+    else:
+        query = S.weather_daily_max_stream(rows, args.out, args.checkpoint, **trigger)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyloom")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -50,8 +92,18 @@ def main(argv: list[str] | None = None) -> None:
     rp.add_argument("--tables")
     rp.add_argument("--out")
     rp.add_argument("--list", action="store_true", help="print the report names")
+    st = sub.add_parser("stream", help="run a streaming job over a landing folder of Parquet files")
+    st.add_argument("name", choices=sorted(STREAMS))
+    st.add_argument("--src", required=True)
+    st.add_argument("--out", required=True)
+    st.add_argument("--checkpoint", required=True)
+    st.add_argument("--quarantine", default=None, help="bad lines of weather-clean")
+    st.add_argument("--every", default=None, help="trigger interval; without it, process what is there and stop")
     args = parser.parse_args(argv)
 
+    if args.job == "stream":
+        run_stream(args)
+        return
     if args.job == "report":
         from tallyloom.plans.catalog import REPORTS
 

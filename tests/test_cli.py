@@ -41,3 +41,17 @@ def test_cli_report(spark, tmp_dir, data_dir, capsys):
     out = os.path.join(tmp_dir, "report")
     main(["report", "key_skew_report", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out])
     assert spark.read.parquet(out).columns == ["key", "total", "n_values", "is_hot"]
+
+
+def test_cli_stream_resumes(spark, tmp_dir):
+    from tallyloom.streaming.jobs import read_latest
+
+    landing, out, ck = (os.path.join(tmp_dir, d) for d in ("landing", "out", "ck"))
+    schema = "line_id bigint, source_file string, line_no int, line string"
+    # made-up text lines delivered in two files
+    spark.createDataFrame([(1, "f", 1, "a b a")], schema).write.mode("append").parquet(landing)
+    main(["stream", "word-count", "--src", landing, "--out", out, "--checkpoint", ck])
+    spark.createDataFrame([(2, "f", 2, "b c")], schema).write.mode("append").parquet(landing)
+    main(["stream", "word-count", "--src", landing, "--out", out, "--checkpoint", ck])
+    got = {r["word"]: r["cnt"] for r in read_latest(spark, out, ["word"]).collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}
