@@ -245,11 +245,6 @@ def weather_dedup_lines(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out).select("line_id", "source_file", "arrived_at", "line", "n_copies")
 
 
-def weather_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw weather text files as lines (LF, CR and CRLF end a line)."""
-    return scan_text_lines(spark, folder)
-
-
 def weather_late_arrivals(spark: SparkSession, base: str, max_lag_days: float = 7.0) -> DataFrame:
     """How late each delivered file's lines arrived.
 
