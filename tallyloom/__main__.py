@@ -67,12 +67,12 @@ def run_stream(args) -> None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tallyloom")
     sub = parser.add_subparsers(dest="job", required=True)
-    wc = sub.add_parser("word-count", help="word counts routed to one file per dictionary bucket")
+    wc = sub.add_parser("word-count", help="word counts routed to one sorted folder per dictionary bucket")
     wc.add_argument("--src", required=True)
     wc.add_argument("--dst", required=True)
     wc.add_argument("--dictionary", required=True)
     wc.add_argument("--default", type=int, default=None, help="bucket for words the dictionary lacks")
-    ss = sub.add_parser("secondary-sort", help="person records de-duplicated and sorted into n files")
+    ss = sub.add_parser("secondary-sort", help="person records de-duplicated and sorted into n outputs")
     ss.add_argument("--src", required=True)
     ss.add_argument("--dst", required=True)
     ss.add_argument("--outputs", type=int, default=2)
