@@ -1,7 +1,8 @@
 """Streaming jobs run over a whole table: the table is streamed, the query
 runs until everything available is processed, and the reconciled output is
-returned.  Re-running against the same checkpoint resumes instead of
-starting over."""
+returned.  Each call starts from a fresh checkpoint; to resume a running
+job, start it again on the same checkpoint (``python -m tallyloom stream``
+or :mod:`tallyloom.streaming.jobs`)."""
 
 from __future__ import annotations
 
