@@ -13,7 +13,7 @@ from tallyloom.llm.components import connected_components
 from tallyloom.llm.storage import stored
 
 # Vectors of one cell that one task compares with as many others.
-CELL = 4096
+CELL = 16_384
 MOST_PIVOTS = 1024
 # Single-precision cosines this close to the limit are computed again.
 MARGIN = 1e-5
@@ -79,7 +79,7 @@ def compare(table: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.n
     for start in range(0, len(ask), 512):
         own = ask[start : start + 512]
         cosine = single[own] @ single[other].T
-        rows, columns = np.nonzero(cosine >= least - MARGIN)
+        rows, columns = np.divmod(np.flatnonzero(cosine >= least - MARGIN), max(len(other), 1))
         sure = cosine[rows, columns] >= least + MARGIN
         check = np.flatnonzero(~sure)
         sure[check] = np.einsum("ij,ij->i", vector[own[rows[check]]], vector[other[columns[check]]]) >= least
@@ -96,14 +96,17 @@ def links_within_cells(cells: DataFrame, least: float) -> DataFrame:
     """(node, links, root): the neighbours of each vector in its home cell,
     and links that join what is connected there.
 
-    A large cell is cut into blocks, and each pair of blocks is one task's
-    work, so no task holds more than two of them.
+    A large cell is cut into blocks of its own vectors and blocks of all that
+    it holds.  One block of each kind is one task's work, so no task holds
+    more than two of them.
     """
-    size = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks"))
+    blocks = lambda count: F.greatest(F.ceil(count / CELL), F.lit(1)).cast("int")
+    size = cells.groupBy("cell").agg(blocks(F.count_if("home")).alias("asking"), blocks(F.count("*")).alias("asked"))
     rows = stored(cells, "cells").join(F.broadcast(stored(size, "cell-sizes")), "cell")
-    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asks = rows.where("home").select("cell", F.col("own").alias("a"), F.col("turn").alias("b"), F.lit(0).alias("side"), "node", "weight", "vector")
-    others = rows.select("cell", F.col("turn").alias("a"), F.col("own").alias("b"), F.lit(1).alias("side"), "node", "weight", "vector")
+    block = lambda count: F.pmod(F.xxhash64("node"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asks = rows.where("home").select("cell", block("asking").alias("a"), every("asked").alias("b"), F.lit(0).alias("side"), "node", "weight", "vector")
+    others = rows.select("cell", every("asking").alias("a"), block("asked").alias("b"), F.lit(1).alias("side"), "node", "weight", "vector")
 
     def run(table: pa.Table) -> pa.Table:
         return pa.table(dict(zip(("node", "links", "root"), map(pa.array, compare(table, least)))))
