@@ -203,10 +203,10 @@ def sample_group_split_points(
 def unseeded_split_points(
     df: DataFrame, key: Column | str, n: int = 3, fraction: float = 0.1, max_samples: int = 10000
 ) -> list:
-    """Split points from an unseeded Bernoulli sample capped at
-    ``max_samples`` keys; results differ between runs."""
+    """Split points from an unseeded Bernoulli sample, of which at most
+    ``max_samples`` random keys are used; results differ between runs."""
     key = F.col(key) if isinstance(key, str) else key
-    sampled = df.select(key.alias("k")).sample(fraction=fraction).limit(max_samples)
+    sampled = df.select(key.alias("k")).sample(fraction=fraction).orderBy(F.rand()).limit(max_samples)
     return _pick_ranked(sampled, n)
 
 
@@ -226,6 +226,19 @@ def _pick_ranked(sampled: DataFrame, n: int) -> list:
     return [r["k"] for r in rows]
 
 
+def without_empty_first_range(df: DataFrame, key: Column | str, splits: list) -> list:
+    """``splits`` without the first one if no key is below it.
+
+    Sampled split points are keys of the table, so only the first range can be
+    empty, namely if very many rows have the lowest key.  The search ends at
+    the first lower key that it finds.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    if splits and df.where(key < _lit(splits[0], df.select(key.alias("k")).schema["k"].dataType)).isEmpty():
+        return splits[1:]
+    return splits
+
+
 def exact_split_points(df: DataFrame, key: Column | str, n: int = 3) -> list:
     """Exact split points: for i in 1..n-1 the key at 1-based rank
     ``ceil(i*m/n)`` of the m sorted keys; repeated splits dropped.
@@ -277,8 +290,8 @@ def place(
     * ``positions='local'``  - 1-based position within the row's output;
     * ``positions='global'`` - 1-based position in the concatenation of the
       outputs in order (buckets must be ascending ranges of ``order``), and
-      ``file`` numbers the non-empty outputs from 0, matching the written
-      files read in name order.
+      ``file`` numbers the non-empty outputs from 0; rows go to the task of
+      that number, so it is also the number in the written file's name.
 
     Global positions need the size of every output: a second aggregation
     over the input, whose at most n counts reach the driver and return to
@@ -288,11 +301,22 @@ def place(
     buckets form one output: ``file`` is ``bucket // m`` and ``pos`` counts
     within that output, so one output can be sorted and written by m tasks.
     With ``file_group=m`` instead, m consecutive buckets also form one
-    output, numbered densely over the non-empty outputs, while ``pos``
-    stays global.
+    output, while ``pos`` stays global.
     """
+    bucket = bucket.cast("int")
+    width = group_of or file_group or 1
+    if positions == "global":
+        # One count per non-empty output (at most n numbers) reaches the driver;
+        # offsets and output numbers then go back into the plan as literals, so
+        # no join with a table derived from the same rows is needed.
+        sizes = df.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
+        counts = {r["_bucket"]: r["_c"] for r in sizes.collect()}
+        used = range(-(-n // width)) if group_of else sorted({b // width for b in counts if b is not None})
+        slots = {b: i * width + b % width for i, g in enumerate(used) for b in range(g * width, (g + 1) * width)}
+        counts = {slots[b]: c for b, c in counts.items() if b is not None}
+        bucket = F.element_at(F.array(*[F.lit(slots.get(b, 0)) for b in range(n)]), bucket + 1)
     laid = (
-        df.withColumn("_bucket", bucket.cast("int"))
+        df.withColumn("_bucket", bucket)
         .repartitionById(n, "_bucket")
         .sortWithinPartitions(*order)
     )
@@ -306,31 +330,14 @@ def place(
         )
     if positions != "global":
         raise ValueError(f"positions must be None, 'local' or 'global', not {positions!r}")
-    # One count per non-empty output (at most n numbers) reaches the driver;
-    # offsets and output numbers then go back into the plan as literals, so
-    # no join with a table derived from the same rows is needed.
-    counts = {
-        r["_bucket"]: r["_c"]
-        for r in df.select(bucket.cast("int").alias("_bucket"))
-        .groupBy("_bucket")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .collect()
-    }
-    width = group_of or file_group or 1
     offsets, running = [], 0
     for b in range(n):
         if group_of and b % width == 0:
             running = 0
         offsets.append(running)
         running += counts.get(b, 0)
-    if group_of:
-        files = [b // width for b in range(n)]
-    else:
-        nonempty = sorted({b // width for b in range(n) if counts.get(b, 0)})
-        rank = {g: i for i, g in enumerate(nonempty)}
-        files = [rank.get(b // width, 0) for b in range(n)]
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.col("_bucket") + 1)
-    file = F.element_at(F.array(*[F.lit(f) for f in files]).cast("array<int>"), F.col("_bucket") + 1)
+    file = F.floor(F.col("_bucket") / width).cast("int")
     return laid.select(*[c for c in df.columns], file.alias("file"), (offset + F.col("_local") + 1).alias("pos"))
 
 
@@ -371,6 +378,7 @@ def sort_total_order(
         if sample_id is None:
             raise ValueError("give either splits or sample_id")
         splits = sample_split_points(df, range_key, sample_id, n, fraction, max_samples)
+        splits = without_empty_first_range(df, range_key, splits)
     splits = list(splits)
     if len(splits) >= n:
         raise ValueError(f"{len(splits)} split points need more than {n} outputs")
@@ -447,7 +455,7 @@ def plan_total_order(
         .orderBy("h", "f")
         .limit(max_samples)
     )
-    splits = _pick_ranked(sample.select("k"), n)
+    splits = without_empty_first_range(df, range_key, _pick_ranked(sample.select("k"), n))
     if tasks_per_output <= 1:
         return splits, {}
     key_type = sample.schema["k"].dataType

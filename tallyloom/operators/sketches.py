@@ -58,8 +58,10 @@ def approx_distinct(col: Column, rsd: float = 0.01) -> Column:
 def distinct_estimate(col: Column, lg_k: int = 14) -> Column:
     """Distinct values of ``col`` from an HLL sketch with 2**lg_k buckets
     (relative standard error about 1.04/sqrt(2**lg_k)).  The sketch is a
-    compact binary buffer merged map-side, so high precision stays cheap."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+    compact binary buffer merged map-side, so high precision stays cheap.
+    Values are counted as strings behind a fixed character, because the sketch
+    would leave out an empty one."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), col.cast("string")), lg_k))
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:

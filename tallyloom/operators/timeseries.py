@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import join_small
 
 
+# Relative size below which a pivot of the normal equations is rounding noise.
+RANK_TOLERANCE = 1e-10
+
+
 def consecutive_gaps(
     df: DataFrame,
     series: str,
@@ -68,7 +72,9 @@ def seasonal_fit(
 
     One aggregation collects the sums of the normal equations per series
     (partial sums are combined map-side, so a hot series costs nothing
-    extra); the 3x3 system is then solved in closed form by Cramer's rule.
+    extra); the system is then solved in closed form.  If all readings of a
+    series fall on one or two days of the year, many fits are equally good and
+    the one with the smallest b and c is returned.
     ``rmse`` comes from the same sums: SSE = sum(y^2) - beta . X'y.
     """
     w = F.lit(2 * math.pi / period_days) * (F.dayofyear(F.col(ts)) - 1)
@@ -85,17 +91,22 @@ def seasonal_fit(
         F.sum(x2 * y).alias("s2y"),
         F.sum(y * y).alias("syy"),
     ).where(F.col("n") >= F.lit(min_n))
-    n, s1, s2 = F.col("n").cast("double"), F.col("s1"), F.col("s2")
-    s11, s12, s22 = F.col("s11"), F.col("s12"), F.col("s22")
-    sy, s1y, s2y = F.col("sy"), F.col("s1y"), F.col("s2y")
+    n, s1, s2, sy = F.col("n").cast("double"), F.col("s1"), F.col("s2"), F.col("sy")
+    # Covariances of the centred columns leave a 2x2 system for b and c.
+    c11, c12, c22 = F.col("s11") - s1 * s1 / n, F.col("s12") - s1 * s2 / n, F.col("s22") - s2 * s2 / n
+    c1y, c2y = F.col("s1y") - s1 * sy / n, F.col("s2y") - s2 * sy / n
+    det, trace = c11 * c22 - c12 * c12, c11 + c22
 
-    def det3(a, b, c, d, e, f, g, h, i):
-        return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+    def solved(regular, one_direction):
+        """The solution, or the smallest one if the days don't determine it."""
+        return (
+            F.when(trace <= RANK_TOLERANCE * n, F.lit(0.0))
+            .when(det <= RANK_TOLERANCE * trace * trace, one_direction / trace)
+            .otherwise(regular / det)
+        )
 
-    det = det3(n, s1, s2, s1, s11, s12, s2, s12, s22)
-    a = det3(sy, s1, s2, s1y, s11, s12, s2y, s12, s22) / det
-    b = det3(n, sy, s2, s1, s1y, s12, s2, s2y, s22) / det
-    c = det3(n, s1, sy, s1, s11, s1y, s2, s12, s2y) / det
+    b, c = solved(c1y * c22 - c2y * c12, c1y), solved(c2y * c11 - c1y * c12, c2y)
+    a = (sy - b * s1 - c * s2) / n
     fitted = sums.select(series, "n", a.alias("a"), b.alias("b"), c.alias("c"), "sy", "s1y", "s2y", "syy")
     sse = F.col("syy") - (F.col("a") * F.col("sy") + F.col("b") * F.col("s1y") + F.col("c") * F.col("s2y"))
     return fitted.select(

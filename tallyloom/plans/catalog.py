@@ -24,6 +24,7 @@ REPORTS: dict[str, Report] = {
     "word_bigram_count": words.word_bigram_count,
     "corpus_file_stats": words.corpus_file_stats,
     "corpus_repeated_lines": words.corpus_repeated_lines,
+    "corpus_file_keywords": words.corpus_file_keywords,
     "word_bucket_route": words.word_bucket_route,
     "word_bucket_totals": words.word_bucket_totals,
     "word_count_routed": words.word_count_routed,
@@ -77,6 +78,8 @@ REPORTS: dict[str, Report] = {
     "weather_station_coverage": weather.weather_station_coverage,
     "weather_station_gaps": weather.weather_station_gaps,
     "weather_monthly_means": weather.weather_monthly_means,
+    "weather_temperature_index": weather.weather_temperature_index,
+    "station_hot_split_plan": weather.station_hot_split_plan,
     "weather_anomalies": weather.weather_anomalies,
     "station_seasonal_fit": weather.station_seasonal_fit,
     "station_profile_clusters": weather.station_profile_clusters,

@@ -28,6 +28,7 @@ from tallyloom.operators.layout import (
     dictionary_bucket,
     sample_split_points,
     sort_total_order,
+    without_empty_first_range,
     sort_within_hash_partitions,
 )
 from tallyloom.session import default_tasks
@@ -240,7 +241,7 @@ def weather_sort(
     """
     _check_new(pairs.sparkSession, dst, sources)
     if splits is None:
-        splits = sample_split_points(pairs, "key", "value", n=n)
+        splits = without_empty_first_range(pairs, "key", sample_split_points(pairs, "key", "value", n=n))
     sink_sequencefile(total_order_pairs(pairs, n, splits, positions=None), dst, codec=codec)
     return total_order_pairs(pairs, n, splits)
 

@@ -448,6 +448,34 @@ def weather_station_year_stats(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+STATION_HOT_SPLIT_PLAN_SQL = f"""
+WITH s AS (SELECT station_id, count(*) AS n_readings FROM ({VALID_SQL}) GROUP BY station_id),
+c AS (SELECT *, CAST(sum(n_readings) OVER (ORDER BY encode(station_id)) AS BIGINT) AS upto,
+             CAST(sum(n_readings) OVER () AS BIGINT) AS m FROM s),
+o AS (SELECT *, CAST((upto - n_readings) * 20 // m AS INT) AS first_output, CAST((upto - 1) * 20 // m AS INT) AS last_output
+      FROM c)
+SELECT station_id, n_readings, n_readings * 20 / m AS load, first_output, last_output,
+       CAST(least(last_output - first_output + 1, n_readings) AS INT) AS n_outputs
+FROM o
+"""
+
+
+def station_hot_split_plan(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    """Which of ``n`` equal outputs each station would fill in a total order by
+    station and time.  Only one row per station enters the running total."""
+    stations = valid(spark, base).groupBy("station_id").agg(F.count("*").alias("n_readings"))
+    upto = F.sum("n_readings").over(Window.orderBy("station_id").rowsBetween(Window.unboundedPreceding, 0))
+    placed = stations.select("*", upto.alias("upto"), F.sum("n_readings").over(Window.partitionBy()).alias("m"))
+    placed = placed.select(
+        "station_id",
+        "n_readings",
+        (F.col("n_readings") * n / F.col("m")).alias("load"),
+        F.expr(f"int((upto - n_readings) * {n} div m)").alias("first_output"),
+        F.expr(f"int((upto - 1) * {n} div m)").alias("last_output"),
+    )
+    return placed.withColumn("n_outputs", F.expr("int(least(last_output - first_output + 1, n_readings))"))
+
+
 WEATHER_STATION_SKEW_SQL = """
 WITH r AS (
   SELECT substr(line, 5, 6) || '-' || substr(line, 11, 5) AS station_id,
@@ -547,6 +575,29 @@ def weather_monthly_means(spark: SparkSession, base: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("mean_t"))
 
 
+WEATHER_TEMPERATURE_INDEX_SQL = f"""
+WITH r AS (SELECT DISTINCT line_id, station_id, obs_ts, temperature FROM ({DATED_SQL})),
+m AS (SELECT station_id, CAST(year(obs_ts) AS INT) AS year, month(obs_ts) AS month, avg(temperature) AS mean_t
+      FROM r GROUP BY ALL),
+n AS (SELECT station_id, month, avg(mean_t) AS normal FROM m GROUP BY ALL HAVING count(*) > 1)
+SELECT year, count(*) AS n_series, avg(mean_t - normal) AS departure
+FROM m JOIN n USING (station_id, month) GROUP BY year
+"""
+
+
+def weather_temperature_index(spark: SparkSession, base: str) -> DataFrame:
+    """Mean departure of each year's monthly means from the long-run normal of
+    their station and month.  Each series weighs the same, so a year is not
+    warm because warm stations reported."""
+    month = [F.year("obs_ts").alias("year"), F.month("obs_ts").alias("month")]
+    means = materialize(valid_once(spark, base).groupBy("station_id", *month).agg(F.avg("temperature").alias("mean_t")))
+    normal = means.groupBy("station_id", "month").agg(F.avg("mean_t").alias("normal"), F.count("*").alias("years"))
+    series = join_small(means, normal.where("years > 1"), on=["station_id", "month"])
+    return series.groupBy("year").agg(
+        F.count("*").alias("n_series"), F.avg(F.col("mean_t") - F.col("normal")).alias("departure")
+    )
+
+
 WEATHER_ANOMALIES_SQL = f"""
 WITH r AS (SELECT DISTINCT line_id, station_id, CAST(month(obs_ts) AS INT) AS month, temperature FROM ({DATED_SQL})),
 s AS (SELECT station_id, month, avg(temperature) AS mean_t, stddev_pop(temperature) AS std_t FROM r GROUP BY ALL)

@@ -200,6 +200,33 @@ def corpus_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     return per_line.where(F.col("n_ids") >= 2).join(per_file, "line").select("line", "n_ids", "n_files")
 
 
+CORPUS_FILE_KEYWORDS_SQL = f"""
+WITH c AS (SELECT source_file, word, count(*) AS cnt FROM ({TOKENS_SQL}) GROUP BY ALL),
+f AS (SELECT word, count(*) AS n_files FROM c GROUP BY word),
+s AS (SELECT source_file, word, cnt, n_files,
+             round(cnt * ln((SELECT count(DISTINCT source_file) FROM c) / n_files), 6) AS score
+      FROM c JOIN f USING (word) WHERE n_files < (SELECT count(DISTINCT source_file) FROM c))
+SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY score DESC, encode(word)) AS INT) AS rank,
+       word, cnt, n_files, score
+FROM s QUALIFY rank <= 10
+"""
+
+
+def corpus_file_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k words most typical of each file: frequent there, rare in others.
+
+    Counts per file and word are stored once; how many files have a word then
+    comes from those counts, and only k rows per file and task are ranked.
+    """
+    counts = materialize(word_count_per_file(spark, base))
+    total = counts.agg(F.count_distinct("source_file")).first()[0]
+    files = counts.groupBy("word").agg(F.count("*").alias("n_files")).where(F.col("n_files") < total)
+    score = F.round(F.col("cnt") * F.ln(F.lit(total) / F.col("n_files")), 6)
+    scored = counts.join(files, "word").withColumn("score", score)
+    best = top_k(scored, [F.desc("score"), F.asc("word")], k, by=["source_file"])
+    return best.select("source_file", "rank", "word", "cnt", "n_files", "score")
+
+
 ROUTED_SQL = f"""
 SELECT c.word, c.cnt, coalesce(b.bucket, {DEFAULT_BUCKET}) AS bucket
 FROM ({WORD_COUNT_SQL}) c LEFT JOIN word_buckets b ON c.word = b.word

@@ -236,3 +236,20 @@ def test_planned_total_order_matches_sampled_one(spark):
         df, order, F.col("key"), n=3, splits=splits, sub_splits=subs, sample_id="id", tasks_per_output=4, fine_key=fine
     ).collect()
     check_total_order(laid, lambda r: (r["key"], r["value"], r["id"]))
+
+
+def test_unseeded_split_points_of_a_large_ordered_table(spark):
+    from tallyloom.operators.layout import unseeded_split_points
+
+    m = 1_000_000
+    splits = unseeded_split_points(spark.range(m), "id", n=3, fraction=0.1, max_samples=10000)
+    assert [abs(s / m - i / 3) < 0.03 for i, s in enumerate(splits, start=1)] == [True, True]
+
+
+def test_file_is_the_output_that_holds_the_row(spark, tmp_dir):
+    df = spark.createDataFrame([(0,)] * 60 + [(k,) for k in range(1, 41)], "k int")
+    laid = sort_total_order(df, [F.asc("k")], F.col("k"), n=3, splits=[0, 20])
+    laid.write.parquet(f"{tmp_dir}/out")
+    part = F.regexp_extract(F.col("_metadata.file_name"), "part-([0-9]+)", 1).cast("int")
+    rows = spark.read.parquet(f"{tmp_dir}/out").select("k", "file", part.alias("part")).collect()
+    assert len(rows) == 100 and all(r.file == r.part for r in rows)

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tallyloom.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from tallyloom.operators.sketches import approx_distinct, approx_quantiles, distinct_estimate, heavy_hitters
 
 
 def zipf_items(n, vocab, seed=3):
@@ -57,3 +57,8 @@ def test_approx_distinct_error(spark):
     df = spark.range(0, 50000).select((F.col("id") % 20011).cast("string").alias("k"))
     est = df.agg(approx_distinct(F.col("k"), 0.005).alias("e")).first()["e"]
     assert abs(est - 20011) <= 0.02 * 20011
+
+
+def test_distinct_estimate_counts_the_empty_string(spark):
+    df = spark.createDataFrame([("",), ("a",), ("a",)], "k string")
+    assert df.agg(distinct_estimate(F.col("k")).alias("e")).first()["e"] == 2

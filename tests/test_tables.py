@@ -21,6 +21,7 @@ CASES = [
     (words.word_bigram_count, words.WORD_BIGRAM_COUNT_SQL),
     (words.corpus_file_stats, words.CORPUS_FILE_STATS_SQL),
     (words.corpus_repeated_lines, words.CORPUS_REPEATED_LINES_SQL),
+    (words.corpus_file_keywords, words.CORPUS_FILE_KEYWORDS_SQL),
     (words.word_bucket_route, words.WORD_BUCKET_ROUTE_SQL),
     (words.word_bucket_totals, words.WORD_BUCKET_TOTALS_SQL),
     (words.word_count_routed, words.WORD_COUNT_ROUTED_SQL),
@@ -57,6 +58,8 @@ CASES = [
     (weather.weather_station_coverage, weather.WEATHER_STATION_COVERAGE_SQL),
     (weather.weather_station_gaps, weather.WEATHER_STATION_GAPS_SQL),
     (weather.weather_monthly_means, weather.WEATHER_MONTHLY_MEANS_SQL),
+    (weather.weather_temperature_index, weather.WEATHER_TEMPERATURE_INDEX_SQL),
+    (weather.station_hot_split_plan, weather.STATION_HOT_SPLIT_PLAN_SQL),
     (weather.weather_anomalies, weather.WEATHER_ANOMALIES_SQL),
     (weather.seqfile_text_export, weather.SEQFILE_TEXT_EXPORT_SQL),
     (streams.key_sum_stream, streams.KEY_SUM_STREAM_SQL),

@@ -94,3 +94,16 @@ def test_gaps_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert [r["gap_minutes"] for r in got] == [60 * 24 * 60]
+
+
+def test_seasonal_fit_of_one_or_two_days_of_the_year(spark):
+    rows = [("one", dt.datetime(1901, 1, 1, h % 24), 10 + h % 3) for h in range(30)]
+    rows += [("other", dt.datetime(1901, 7, 9, h % 24), 10 + h % 3) for h in range(30)]
+    rows += [("two", dt.datetime(1901, 1 + 6 * (h % 2), 5, h % 24), 50 * (h % 2)) for h in range(30)]
+    df = spark.createDataFrame(rows, "s string, ts timestamp, t int")
+    got = {r.s: r for r in seasonal_fit(df, "s", "ts", "t", min_n=24).collect()}
+    for s in ("one", "other"):
+        assert (round(got[s].a, 6), got[s].b, got[s].c) == (11.0, 0.0, 0.0)
+    for day, mean in ((5, 0), (186, 50)):
+        w = 2 * math.pi * (day - 1) / 365.25
+        assert abs(got["two"].a + got["two"].b * math.cos(w) + got["two"].c * math.sin(w) - mean) < 1e-6
