@@ -83,6 +83,9 @@ def main(argv: list[str] | None = None) -> None:
     wcl.add_argument("--src", required=True)
     wcl.add_argument("--dst", required=True)
     wcl.add_argument("--quarantine", default=None)
+    wcl.add_argument("--codec", default="zlib", help="compression of the SequenceFiles")
+    for job in (ss, wcl):
+        job.add_argument("--on-error", choices=["fail", "drop"], default="fail", help="bad lines without a quarantine")
     ws = sub.add_parser("weather-sort", help="SequenceFiles to n globally ordered SequenceFiles")
     ws.add_argument("--src", required=True)
     ws.add_argument("--dst", required=True)
@@ -129,9 +132,12 @@ def main(argv: list[str] | None = None) -> None:
             dedup=not args.keep_ties,
             quarantine=args.quarantine,
             tasks_per_output=args.tasks_per_output,
+            on_error=args.on_error,
         )
     elif args.job == "weather-clean":
-        jobs.job_weather_clean(spark, args.src, args.dst, quarantine=args.quarantine)
+        jobs.job_weather_clean(
+            spark, args.src, args.dst, quarantine=args.quarantine, codec=args.codec, on_error=args.on_error
+        )
     else:
         jobs.job_weather_sort(spark, args.src, args.dst, n=args.outputs)
 

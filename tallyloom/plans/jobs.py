@@ -18,10 +18,11 @@ inside its source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.records import person_record
+from tallyloom.functions.weather import is_bad
 from tallyloom.operators.aggregate import dedup_by_sort_key, word_count
 from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
 from tallyloom.operators.layout import (
@@ -114,6 +115,18 @@ def job_word_count(
     return routed_word_count(scan_text_lines(spark, src), mapping, dst, default=default, sources=(src,))
 
 
+def only_good(rows: DataFrame, good: Column, line: Column, on_error: str) -> DataFrame:
+    """The rows for which ``good`` holds.  With ``on_error='fail'`` any other
+    row stops the job with an error that quotes its line; with ``'drop'`` such
+    rows are left out."""
+    if on_error not in ("fail", "drop"):
+        raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
+    if on_error == "drop":
+        return rows.where(good)
+    message = F.concat(F.lit("bad line: "), F.coalesce(F.substring(line, 1, 200), F.lit("null")))
+    return rows.where(F.when(good, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+
+
 # ---------------------------------------------------------- secondary sort
 
 
@@ -126,6 +139,7 @@ def secondary_sort(
     mode: str = "overwrite",
     sources: tuple[str, ...] = (),
     tasks_per_output: int = 1,
+    on_error: str = "fail",
 ) -> DataFrame:
     """Parse person lines, keep one person per (salary, age) - the smallest
     name - and write n text outputs of ``Person{...}`` records, each ordered
@@ -135,7 +149,8 @@ def secondary_sort(
     more, it is the folder ``file=<i>/`` written by that many tasks over
     ascending sub-ranges (worth it when ``dedup=False`` keeps every row).
     Bad lines go to ``quarantine`` (Parquet: line_id, line, reason) when
-    given.  Returns the written rows with ``file`` and ``pos`` in the output.
+    given; else they stop the job, or are dropped with ``on_error='drop'``.
+    Returns the written rows with ``file`` and ``pos`` in the output.
     """
     spark = lines.sparkSession
     mode = check_mode(mode)
@@ -146,7 +161,7 @@ def secondary_sort(
         decoded.where(F.col("reason").isNotNull()).drop("name", "age", "salary").write.mode(mode).parquet(
             quarantine
         )
-    good = decoded.where(F.col("reason").isNull())
+    good = only_good(decoded, F.col("reason").isNull(), F.col("line"), "drop" if quarantine else on_error)
     persons = (
         dedup_by_sort_key(good, ["salary", "age"], "name", count_col=None)
         if dedup
@@ -175,12 +190,20 @@ def job_secondary_sort(
     dedup: bool = True,
     quarantine: str | None = None,
     tasks_per_output: int = 1,
+    on_error: str = "fail",
 ) -> DataFrame:
     """Tab-separated files under ``src`` to n sorted record outputs under
     ``dst``, replacing an existing output."""
     lines = scan_text_lines(spark, src, line_sep="\n").withColumn("line_id", F.monotonically_increasing_id())
     return secondary_sort(
-        lines, dst, n=n, dedup=dedup, quarantine=quarantine, sources=(src,), tasks_per_output=tasks_per_output
+        lines,
+        dst,
+        n=n,
+        dedup=dedup,
+        quarantine=quarantine,
+        sources=(src,),
+        tasks_per_output=tasks_per_output,
+        on_error=on_error,
     )
 
 
@@ -198,21 +221,27 @@ def weather_clean(
     quarantine: str | None = None,
     codec: str = "zlib",
     sources: tuple[str, ...] = (),
+    on_error: str = "fail",
 ) -> None:
     """Write the valid readings as block-compressed SequenceFiles of
     (int temperature, text line); a map-only job, no shuffle.  Bad lines go
-    to ``quarantine`` (Parquet) when given."""
+    to ``quarantine`` (Parquet) when given; else they stop the job, or are
+    dropped with ``on_error='drop'``."""
     spark = lines.sparkSession
     _check_new(spark, dst, sources)
     if quarantine:
         _check_new(spark, quarantine, sources)
         quarantine_weather(lines).write.mode("error").parquet(quarantine)
+    lines = only_good(lines, ~is_bad(F.col("line")), F.col("line"), "drop" if quarantine else on_error)
     sink_sequencefile(weather_pairs(lines), dst, codec=codec)
 
 
-def job_weather_clean(spark: SparkSession, src: str, dst: str, quarantine: str | None = None) -> None:
+def job_weather_clean(
+    spark: SparkSession, src: str, dst: str, quarantine: str | None = None, codec: str = "zlib", on_error: str = "fail"
+) -> None:
     """Raw weather text under ``src`` to cleaned SequenceFiles under ``dst``."""
-    weather_clean(scan_text_lines(spark, src), dst, quarantine=quarantine, sources=(src,))
+    lines = scan_text_lines(spark, src)
+    weather_clean(lines, dst, quarantine=quarantine, codec=codec, sources=(src,), on_error=on_error)
 
 
 def total_order_pairs(pairs: DataFrame, n: int, splits: list, positions: str | None = "global") -> DataFrame:
@@ -261,6 +290,7 @@ def weather_clean_sort(
     quarantine: str | None = None,
     codec: str = "zlib",
     sources: tuple[str, ...] = (),
+    on_error: str = "fail",
 ) -> DataFrame:
     """Raw weather lines straight to n globally ordered SequenceFiles, with
     no intermediate dataset: decode, filter and range-place in one plan."""
@@ -269,4 +299,5 @@ def weather_clean_sort(
     if quarantine:
         _check_new(spark, quarantine, sources)
         quarantine_weather(lines).write.mode("error").parquet(quarantine)
+    lines = only_good(lines, ~is_bad(F.col("line")), F.col("line"), "drop" if quarantine else on_error)
     return weather_sort(weather_pairs(lines), dst, n=n, codec=codec)

@@ -99,9 +99,9 @@ def scan_sequencefile(
     """Read every visible SequenceFile of a folder (or one file) as
     ``key, value`` typed by the header of the first file.
 
-    Files are not split, and they are read in name order, so partition i
-    holds file i in its stored record order; ``with_file=True`` adds that
-    number as ``file``.  ``schema`` (e.g. ``"key BIGINT, value STRING"``)
+    Large files are read by several tasks.  With ``with_file=True`` they are
+    not split and are read in name order, so partition i holds file i in its
+    stored record order, and ``file`` is that number.  ``schema`` (e.g. ``"key BIGINT, value STRING"``)
     casts the two columns to other types after reading.
     """
     override = schema
@@ -123,7 +123,7 @@ def scan_sequencefile(
         INPUT_FORMAT,
         header["key_class"],
         header["value_class"],
-        conf={"mapreduce.input.fileinputformat.split.minsize": str(2**63 - 1)},
+        conf={"mapreduce.input.fileinputformat.split.minsize": str(2**63 - 1 if with_file else 1)},
     )
     if with_file:
         rdd = rdd.mapPartitionsWithIndex(lambda i, rows: ((i, k, v) for k, v in rows))

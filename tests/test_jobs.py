@@ -160,3 +160,13 @@ def test_secondary_sort_keeping_ties_over_several_tasks(spark, tmp_dir):
         assert keys == sorted(keys)
         total += len(records)
     assert total == 400
+
+
+def test_bad_lines_without_a_quarantine_stop_the_job(spark, tmp_dir):
+    staff = spark.createDataFrame([(1, "ann\t30\t5000"), (2, "bob\t31")], "line_id bigint, line string")
+    with pytest.raises(Exception, match="bad line: bob"):
+        jobs.secondary_sort(staff, f"{tmp_dir}/failed").collect()
+    kept = jobs.secondary_sort(staff, f"{tmp_dir}/dropped", on_error="drop").collect()
+    assert [r["name"] for r in kept] == ["ann"]
+    with pytest.raises(Exception, match="bad line: short"):
+        jobs.weather_clean(spark.createDataFrame([("short",)], "line string"), f"{tmp_dir}/clean")
