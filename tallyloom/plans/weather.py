@@ -217,7 +217,7 @@ def weather_total_sort(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """Clean into SequenceFiles, then sort those into n globally ordered
     SequenceFiles; rows carry their output number and global position."""
     work = fresh_dir(spark, "weather_total_sort")
-    jobs.weather_clean(ncdc(spark, base), f"{work}/clean", sources=(ncdc_path(base),))
+    jobs.weather_clean(ncdc(spark, base), f"{work}/clean", sources=(ncdc_path(base),), on_error="drop")
     laid = jobs.job_weather_sort(spark, f"{work}/clean", f"{work}/sorted", n=n)
     return laid.select("key", "value", "file", "pos")
 
@@ -667,7 +667,7 @@ def seqfile_text_export(spark: SparkSession, base: str, n: int = 3) -> DataFrame
     """Clean and globally sort the readings into SequenceFiles, then export
     those as ``key<TAB>value`` text, one text file per input file."""
     work = fresh_dir(spark, "seqfile_text_export")
-    jobs.weather_clean(ncdc(spark, base), f"{work}/clean", sources=(ncdc_path(base),))
+    jobs.weather_clean(ncdc(spark, base), f"{work}/clean", sources=(ncdc_path(base),), on_error="drop")
     jobs.job_weather_sort(spark, f"{work}/clean", f"{work}/sorted", n=n)
     export_sequencefile_text(spark, f"{work}/sorted", f"{work}/text")
     return scan_text_lines(spark, f"{work}/text", line_sep="\n")
