@@ -83,13 +83,19 @@ def main(argv: list[str] | None = None) -> None:
     wcl.add_argument("--src", required=True)
     wcl.add_argument("--dst", required=True)
     wcl.add_argument("--quarantine", default=None)
-    wcl.add_argument("--codec", default="zlib", help="compression of the SequenceFiles")
-    for job in (ss, wcl):
+    au = sub.add_parser("archive-update", help="merge new weather text into a folder of ordered SequenceFiles")
+    au.add_argument("--src", required=True)
+    au.add_argument("--archive", required=True)
+    au.add_argument("--outputs", type=int, default=3)
+    au.add_argument("--quarantine", default=None)
+    for job in (ss, wcl, au):
         job.add_argument("--on-error", choices=["fail", "drop"], default="fail", help="bad lines without a quarantine")
     ws = sub.add_parser("weather-sort", help="SequenceFiles to n globally ordered SequenceFiles")
     ws.add_argument("--src", required=True)
     ws.add_argument("--dst", required=True)
     ws.add_argument("--outputs", type=int, default=3)
+    for job in (wcl, ws, au):
+        job.add_argument("--codec", default="zlib", help="compression of the SequenceFiles")
     rp = sub.add_parser("report", help="run one report over the tables and write it as Parquet")
     rp.add_argument("name", nargs="?")
     rp.add_argument("--tables")
@@ -138,8 +144,12 @@ def main(argv: list[str] | None = None) -> None:
         jobs.job_weather_clean(
             spark, args.src, args.dst, quarantine=args.quarantine, codec=args.codec, on_error=args.on_error
         )
+    elif args.job == "archive-update":
+        lines = jobs.scan_text_lines(spark, args.src)
+        options = dict(quarantine=args.quarantine, codec=args.codec, on_error=args.on_error)
+        jobs.update_archive(lines, args.archive, n=args.outputs, **options)
     else:
-        jobs.job_weather_sort(spark, args.src, args.dst, n=args.outputs)
+        jobs.job_weather_sort(spark, args.src, args.dst, n=args.outputs, codec=args.codec)
 
 
 if __name__ == "__main__":

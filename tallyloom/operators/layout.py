@@ -7,13 +7,10 @@
 * split points       - where to cut the key range, from a repeatable sample,
                        an unseeded sample, or exactly from a histogram.
 
-Outputs are Spark partitions placed by ``repartitionById``: partition i is
-output i, and each becomes one file when written.  Split points are computed
-before the data moves and passed as literals, so the placement is
-deterministic: a task re-run after a lost executor puts every row where the
-first attempt did, and positions computed from per-output counts stay right.
-Only split points and per-output counts (at most n values each) ever reach
-the driver.
+An output is one Spark partition and one file, or, if it is large, a folder
+that several tasks fill.  Rows are placed once: where their positions matter
+the placed rows are stored, and files, counts and positions all come from that
+copy.  Only split points between outputs reach the driver.
 """
 
 from __future__ import annotations
@@ -23,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS
+from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
 
 # Size of the space of the first 8 hex digits of an md5 hash; a row is
 # sampled when its prefix is below fraction times this.
@@ -163,43 +160,6 @@ def sample_split_points(
     return _pick_ranked(sampled, n)
 
 
-def sample_group_split_points(
-    df: DataFrame,
-    group: Column,
-    key: Column,
-    sample_id: Column | str,
-    n: int,
-    fraction: float = 0.1,
-    max_samples: int = 10000,
-) -> dict:
-    """Per value of ``group``, the n-1 keys that cut that group's rows into
-    n ranges of similar size, from the same repeatable md5 sample as
-    :func:`sample_split_points` (``max_samples`` rows in all).  Only the
-    split points reach the driver."""
-    if n < 2:
-        return {}
-    sid = F.col(sample_id) if isinstance(sample_id, str) else sample_id
-    h = F.md5(sid.cast("string"))
-    prefix = F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint")
-    sampled = (
-        df.select(group.alias("g"), key.alias("k"), h.alias("h"))
-        .where(prefix.cast("double") < F.lit(float(fraction * MD5_PREFIX_SPACE)))
-        .orderBy("h", "k")
-        .limit(max_samples)
-    )
-    ranked = sampled.select(
-        "g",
-        "k",
-        (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).alias("r"),
-        F.count(F.lit(1)).over(Window.partitionBy("g")).alias("m"),
-    )
-    pick = F.expr(f"exists(sequence(1, {n - 1}), i -> r = least(m - 1, (2 * i * m + {n}) div {2 * n}))")
-    out: dict = {}
-    for row in ranked.where(pick).select("g", "k").distinct().orderBy("g", "k").collect():
-        out.setdefault(row["g"], []).append(row["k"])
-    return out
-
-
 def unseeded_split_points(
     df: DataFrame, key: Column | str, n: int = 3, fraction: float = 0.1, max_samples: int = 10000
 ) -> list:
@@ -239,6 +199,13 @@ def without_empty_first_range(df: DataFrame, key: Column | str, splits: list) ->
     return splits
 
 
+def without_empty_ranges(df: DataFrame, key: Column, splits: Sequence) -> list:
+    """``splits`` without those that leave a range of ``df`` empty."""
+    key_type = df.select(key.alias("k")).schema["k"].dataType
+    used = sorted(r[0] for r in df.select(range_bucket(key, splits, key_type)).distinct().collect())
+    return [splits[i - 1] for i in used[1:]]
+
+
 def exact_split_points(df: DataFrame, key: Column | str, n: int = 3) -> list:
     """Exact split points: for i in 1..n-1 the key at 1-based rank
     ``ceil(i*m/n)`` of the m sorted keys; repeated splits dropped.
@@ -272,73 +239,48 @@ def splits_frame(spark, splits: Sequence, type_name: str = "int") -> DataFrame:
 # ------------------------------------------------------------------ layout
 
 
-def place(
-    df: DataFrame,
-    bucket: Column,
-    n: int,
-    order: Sequence[Column],
-    positions: str | None = "global",
-    group_of: int | None = None,
-    file_group: int | None = None,
-) -> DataFrame:
-    """Put each row in output ``bucket`` (0..n-1) and sort every output.
-
-    Adds ``file`` and, unless ``positions`` is None, ``pos``:
-
-    * ``positions=None``     - ``file`` is the bucket; nothing else is
-      computed, so writing the result reads the input once;
-    * ``positions='local'``  - 1-based position within the row's output;
-    * ``positions='global'`` - 1-based position in the concatenation of the
-      outputs in order (buckets must be ascending ranges of ``order``), and
-      ``file`` numbers the non-empty outputs from 0; rows go to the task of
-      that number, so it is also the number in the written file's name.
-
-    Global positions need the size of every output: a second aggregation
-    over the input, whose at most n counts reach the driver and return to
-    the plan as literal offsets.
-
-    With ``group_of=m`` (and ``positions='global'``) every m consecutive
-    buckets form one output: ``file`` is ``bucket // m`` and ``pos`` counts
-    within that output, so one output can be sorted and written by m tasks.
-    With ``file_group=m`` instead, m consecutive buckets also form one
-    output, while ``pos`` stays global.
+def place(df: DataFrame, output: Column, n: int, order: Sequence[Column], positions: str | None = None) -> DataFrame:
+    """Put each row in output ``output`` (0..n-1) and sort every output.
+
+    Partition i is output i, and so is the written file of that number.  Adds
+    ``file`` (the output) and, if ``positions`` is given, ``pos``; see
+    :func:`with_positions`.
     """
-    bucket = bucket.cast("int")
-    width = group_of or file_group or 1
-    if positions == "global":
-        # One count per non-empty output (at most n numbers) reaches the driver;
-        # offsets and output numbers then go back into the plan as literals, so
-        # no join with a table derived from the same rows is needed.
-        sizes = df.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
-        counts = {r["_bucket"]: r["_c"] for r in sizes.collect()}
-        used = range(-(-n // width)) if group_of else sorted({b // width for b in counts if b is not None})
-        slots = {b: i * width + b % width for i, g in enumerate(used) for b in range(g * width, (g + 1) * width)}
-        counts = {slots[b]: c for b, c in counts.items() if b is not None}
-        bucket = F.element_at(F.array(*[F.lit(slots.get(b, 0)) for b in range(n)]), bucket + 1)
-    laid = (
-        df.withColumn("_bucket", bucket)
-        .repartitionById(n, "_bucket")
-        .sortWithinPartitions(*order)
-    )
-    if positions is None:
-        return laid.withColumnRenamed("_bucket", "file")
-    local = F.monotonically_increasing_id() - F.shiftleft(F.col("_bucket").cast("bigint"), 33)
-    laid = laid.withColumn("_local", local)
-    if positions == "local":
-        return laid.select(
-            *[c for c in df.columns], F.col("_bucket").alias("file"), (F.col("_local") + 1).alias("pos")
-        )
-    if positions != "global":
+    laid = df.withColumn("file", output.cast("int")).repartitionById(n, "file").sortWithinPartitions(*order)
+    return with_positions(laid, positions) if positions else laid
+
+
+def spread(df: DataFrame, output: Column, tasks: int, order: Sequence[Column], positions: str | None = None) -> DataFrame:
+    """Like :func:`place`, with each output sorted and written by several tasks.
+
+    All rows form one run ordered by output and ``order``, which ``tasks`` tasks
+    share evenly.  Write it with ``partitionBy("file")``: each output is then a
+    folder whose files, in name order, are in order.  End ``order`` with a
+    unique column to have even a group of ties cut across tasks.
+    """
+    run = [F.asc("file"), *order]
+    laid = df.withColumn("file", output.cast("int")).repartitionByRange(tasks, *run).sortWithinPartitions(*run)
+    return with_positions(laid, positions) if positions else laid
+
+
+def with_positions(laid: DataFrame, positions: str = "global") -> DataFrame:
+    """Add ``pos``, the 1-based position of each row of sorted partitions: in
+    all of them (``'global'``) or in the row's ``file`` (``'local'``).
+
+    The placed rows are stored once.  Whoever writes the result and whoever
+    reads it then sees the same rows in the same partitions and order, without
+    another pass over the input.  Only one count per partition and output is
+    brought together.
+    """
+    if positions not in ("global", "local"):
         raise ValueError(f"positions must be None, 'local' or 'global', not {positions!r}")
-    offsets, running = [], 0
-    for b in range(n):
-        if group_of and b % width == 0:
-            running = 0
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]).cast("array<bigint>"), F.col("_bucket") + 1)
-    file = F.floor(F.col("_bucket") / width).cast("int")
-    return laid.select(*[c for c in df.columns], file.alias("file"), (offset + F.col("_local") + 1).alias("pos"))
+    rows = materialize(laid).withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+    runs = rows.groupBy("file", "_part").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    upto = Window.orderBy("file", "_part") if positions == "global" else Window.partitionBy("file").orderBy("_part")
+    shift = F.sum("_n").over(upto) - F.col("_n") - F.col("_first") + 1
+    shifts = materialize(runs.select("file", "_part", shift.alias("_shift")))
+    placed = rows.join(F.broadcast(shifts), ["file", "_part"])
+    return placed.select(*laid.columns, (F.col("_at") + F.col("_shift")).alias("pos"))
 
 
 def sort_total_order(
@@ -352,60 +294,30 @@ def sort_total_order(
     max_samples: int = 10000,
     positions: str | None = "global",
     tasks_per_output: int = 1,
-    fine_key: Column | None = None,
-    sub_splits: dict | None = None,
 ) -> DataFrame:
     """Sort into at most n outputs that, read in order, form one sorted run.
 
     ``range_key`` (ascending, consistent with ``order``) decides the ranges:
     equal range keys share an output.  Without ``splits`` they are sampled
     repeatably with ``sample_id`` (see :func:`sample_split_points`).  Adds
-    ``file`` and, with ``positions='global'``, the global ``pos``; see
-    :func:`place`.
-
-    With ``tasks_per_output=m > 1`` every output is cut further into m
-    ascending sub-ranges of ``fine_key`` (ascending, consistent with
-    ``order``; default ``range_key``), with split points sampled per output,
-    and partition ``output * m + sub`` holds one of them.  An output is then
-    a folder written by m tasks (write with ``partitionBy("file")``); ending
-    ``fine_key`` with a unique id cuts even one hot key across those tasks,
-    while equal range keys still never leave their output.  Pass the
-    ``splits`` and ``sub_splits`` of :func:`plan_total_order` to lay the
-    same rows out twice (e.g. to write them and to report positions) with
-    one sampling pass.
+    ``file``, which numbers the outputs from 0, and, unless ``positions`` is
+    None, the global ``pos``.  With several tasks per output an output is a
+    folder; see :func:`spread`.
     """
     if splits is None:
         if sample_id is None:
             raise ValueError("give either splits or sample_id")
         splits = sample_split_points(df, range_key, sample_id, n, fraction, max_samples)
         splits = without_empty_first_range(df, range_key, splits)
-    splits = list(splits)
-    if len(splits) >= n:
+    elif len(splits) >= n:
         raise ValueError(f"{len(splits)} split points need more than {n} outputs")
+    else:
+        splits = without_empty_ranges(df, range_key, list(splits))
     key_type = df.select(range_key.alias("_k")).schema["_k"].dataType
     output = range_bucket(range_key, splits, key_type)
-    if tasks_per_output <= 1:
-        return place(df, output, n, order, positions=positions)
-    if sample_id is None:
-        raise ValueError("several tasks per output need sample_id")
-    m = tasks_per_output
-    fine_key = fine_key if fine_key is not None else range_key
-    fine_type = df.select(fine_key.alias("_k")).schema["_k"].dataType
-    per_output = (
-        sub_splits
-        if sub_splits is not None
-        else sample_group_split_points(df, output, fine_key, sample_id, m, fraction, max_samples)
-    )
-    array_type = f"array<{fine_type.simpleString()}>"
-    subs = F.array(*[F.array(*[_lit(v, fine_type) for v in per_output.get(i, [])]).cast(array_type) for i in range(n)])
-    sub = F.size(F.filter(F.element_at(subs, output + 1), lambda v: v <= fine_key))
-    slot = output * F.lit(m) + sub
-    tagged = df.withColumn("_output", output)
-    lead = [F.col("_output"), *order]
-    if positions is None:
-        laid = place(tagged, slot, n * m, lead, positions=None)
-        return laid.drop("file").withColumnRenamed("_output", "file")
-    return place(tagged, slot, n * m, lead, positions="global", file_group=m).drop("_output")
+    if tasks_per_output > 1:
+        return spread(df, output, n * tasks_per_output, order, positions)
+    return place(df, output, n, order, positions)
 
 
 def partition_by_range(
@@ -417,7 +329,7 @@ def partition_by_range(
     key = F.col(key) if isinstance(key, str) else key
     key_type = df.select(key.alias("_k")).schema["_k"].dataType
     bucket = range_bucket(key, list(splits), key_type)
-    laid = place(df, bucket, len(splits) + 1, list(order) if order else [key], positions=None)
+    laid = place(df, bucket, len(splits) + 1, list(order) if order else [key])
     return laid.withColumnRenamed("file", "bucket")
 
 
@@ -427,88 +339,19 @@ def sort_composite_key(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order)
 
 
-def plan_total_order(
-    df: DataFrame,
-    range_key: Column,
-    fine_key: Column,
-    sample_id: Column | str,
-    n: int,
-    tasks_per_output: int,
-    fraction: float = 0.1,
-    max_samples: int = 10000,
-) -> tuple[list, dict]:
-    """Split points of a total order over n outputs and, per output, of its
-    ``tasks_per_output`` sub-ranges, from one repeatable sample.
-
-    The sample (at most ``max_samples`` rows) is drawn once and stored in the
-    shared folder; both sets of split points are computed from it, so the
-    input is scanned once.
-    """
-    from tallyloom.operators.joins import materialize
-
-    sid = F.col(sample_id) if isinstance(sample_id, str) else sample_id
-    h = F.md5(sid.cast("string"))
-    prefix = F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint")
-    sample = materialize(
-        df.select(range_key.alias("k"), fine_key.alias("f"), h.alias("h"))
-        .where(prefix.cast("double") < F.lit(float(fraction * MD5_PREFIX_SPACE)))
-        .orderBy("h", "f")
-        .limit(max_samples)
-    )
-    splits = without_empty_first_range(df, range_key, _pick_ranked(sample.select("k"), n))
-    if tasks_per_output <= 1:
-        return splits, {}
-    key_type = sample.schema["k"].dataType
-    grouped = sample.select(range_bucket(F.col("k"), splits, key_type).alias("g"), F.col("f").alias("k"))
-    m = tasks_per_output
-    ranked = grouped.select(
-        "g",
-        "k",
-        (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).alias("r"),
-        F.count(F.lit(1)).over(Window.partitionBy("g")).alias("m"),
-    )
-    pick = F.expr(f"exists(sequence(1, {m - 1}), i -> r = least(m - 1, (2 * i * m + {m}) div {2 * m}))")
-    sub_splits: dict = {}
-    for row in ranked.where(pick).select("g", "k").distinct().orderBy("g", "k").collect():
-        sub_splits.setdefault(row["g"], []).append(row["k"])
-    return splits, sub_splits
-
-
 def sort_within_hash_partitions(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
     n: int = 2,
     tasks_per_output: int = 1,
-    range_key: Column | None = None,
-    sample_id: Column | str | None = None,
     positions: str | None = "local",
 ) -> DataFrame:
     """Spread rows over n outputs by a hash of ``keys`` (equal keys share an
     output) and sort each output by ``order``; there is no order between
-    outputs.  Adds ``file`` (the output) and ``pos`` within it.
-
-    With ``tasks_per_output=m > 1`` each output is cut into m ascending
-    sub-ranges of ``range_key`` (ascending, consistent with ``order``), with
-    split points sampled repeatably by ``sample_id``; partition
-    ``file * m + sub`` holds one sub-range, so an output is sorted and
-    written by m tasks whose files, in name order, form the output's run.
-    Ending ``range_key`` with a unique id lets even a tie group that holds a
-    third of all rows be cut across tasks.
-    """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
-    if tasks_per_output <= 1:
-        return place(df, bucket, n, order, positions=positions)
-    if range_key is None or sample_id is None:
-        raise ValueError("several tasks per output need range_key and sample_id")
-    m = tasks_per_output
-    splits = sample_split_points(df, range_key, sample_id, n=m)
-    key_type = df.select(range_key.alias("_k")).schema["_k"].dataType
-    slot = bucket * F.lit(m) + range_bucket(range_key, splits, key_type)
-    if positions is None:
-        # The output number leads the sort order, so a writer partitioning
-        # by it finds the rows already in order and adds no sort of its own.
-        tagged = df.withColumn("_output", bucket)
-        laid = place(tagged, slot, n * m, [F.col("_output"), *order], positions=None)
-        return laid.drop("file").withColumnRenamed("_output", "file")
-    return place(df, slot, n * m, order, positions="global", group_of=m)
+    outputs.  Adds ``file`` (the output) and ``pos`` within it.  With several
+    tasks per output an output is a folder; see :func:`spread`."""
+    output = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
+    if tasks_per_output > 1:
+        return spread(df, output, n * tasks_per_output, order, positions)
+    return place(df, output, n, order, positions)

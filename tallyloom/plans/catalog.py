@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans import keys, persons, streams, weather, words
+from tallyloom.plans import archive, keys, persons, streams, weather, words
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -44,6 +44,8 @@ REPORTS: dict[str, Report] = {
     "staff_parse": persons.staff_parse,
     "staff_quarantine": persons.staff_quarantine,
     "staff_quarantine_report": persons.staff_quarantine_report,
+    "staff_quarantine_replay": persons.staff_quarantine_replay,
+    "bad_line_policies": archive.bad_line_policies,
     "person_dedup": persons.person_dedup,
     "person_global_order": persons.person_global_order,
     "person_hash_sorted_files": persons.person_hash_sorted_files,
@@ -83,6 +85,8 @@ REPORTS: dict[str, Report] = {
     "weather_anomalies": weather.weather_anomalies,
     "station_seasonal_fit": weather.station_seasonal_fit,
     "station_profile_clusters": weather.station_profile_clusters,
+    "weather_archive_update": archive.weather_archive_update,
+    "weather_station_time_order": archive.weather_station_time_order,
     "seqfile_roundtrip": weather.seqfile_roundtrip,
     "seqfile_text_export": weather.seqfile_text_export,
     "word_count_stream": streams.word_count_stream,

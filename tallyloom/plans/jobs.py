@@ -27,10 +27,9 @@ from tallyloom.operators.aggregate import dedup_by_sort_key, word_count
 from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
 from tallyloom.operators.layout import (
     dictionary_bucket,
-    sample_split_points,
     sort_total_order,
-    without_empty_first_range,
     sort_within_hash_partitions,
+    spread,
 )
 from tallyloom.session import default_tasks
 from tallyloom.sources.paths import check_destination, check_mode, exists
@@ -87,10 +86,7 @@ def routed_word_count(
             raise ValueError(f"no bucket for word {missing['word']!r}; the dictionary must cover every word")
     routed = dictionary_bucket(counts, "word", mapping, default=default)
     tasks = tasks or default_tasks(spark)
-    key = F.struct(F.col("bucket").alias("b"), F.col("word").alias("w"))
-    laid = sort_total_order(
-        routed, [F.asc("bucket"), F.asc("word")], key, n=tasks, sample_id=F.col("word"), positions=None
-    )
+    laid = spread(routed, F.col("bucket"), tasks, [F.asc("word")]).drop("bucket").withColumnRenamed("file", "bucket")
     write_lines(
         laid.select("bucket", F.concat(F.col("word"), F.lit("\t"), F.col("cnt").cast("string")).alias("line")),
         dst,
@@ -167,19 +163,12 @@ def secondary_sort(
         if dedup
         else good.select("name", "age", "salary")
     )
-    record = person_record(F.col("name"), F.col("age"), F.col("salary"))
-    if tasks_per_output <= 1:
-        laid = sort_within_hash_partitions(persons, ["salary", "age"], person_order(), n=n)
-        write_lines(laid, dst, record, mode=mode)
-        return laid
-    key = F.struct(
-        (-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("name").alias("m")
+    laid = sort_within_hash_partitions(
+        persons, ["salary", "age"], [*person_order(), F.asc("name")], n=n, tasks_per_output=tasks_per_output
     )
-    order = [*person_order(), F.asc("name")]
-    options = dict(n=n, tasks_per_output=tasks_per_output, range_key=key, sample_id=F.col("name"))
-    written = sort_within_hash_partitions(persons, ["salary", "age"], order, positions=None, **options)
-    write_lines(written, dst, record, mode=mode, partition_by="file")
-    return sort_within_hash_partitions(persons, ["salary", "age"], order, **options)
+    record = person_record(F.col("name"), F.col("age"), F.col("salary"))
+    write_lines(laid, dst, record, mode=mode, partition_by="file" if tasks_per_output > 1 else None)
+    return laid
 
 
 def job_secondary_sort(
@@ -244,14 +233,6 @@ def job_weather_clean(
     weather_clean(lines, dst, quarantine=quarantine, codec=codec, sources=(src,), on_error=on_error)
 
 
-def total_order_pairs(pairs: DataFrame, n: int, splits: list, positions: str | None = "global") -> DataFrame:
-    """Range-place (key, value) pairs over n outputs ordered by key, then
-    value; adds ``file`` and, by default, the global ``pos``."""
-    return sort_total_order(
-        pairs, order=[F.asc("key"), F.asc("value")], range_key=F.col("key"), n=n, splits=splits, positions=positions
-    )
-
-
 def weather_sort(
     pairs: DataFrame,
     dst: str,
@@ -259,28 +240,32 @@ def weather_sort(
     splits: list | None = None,
     codec: str = "zlib",
     sources: tuple[str, ...] = (),
+    mode: str = "error",
 ) -> DataFrame:
     """Write (key, value) pairs as n block-compressed SequenceFiles that,
     read in name order, form one run ordered by key.
 
-    Split points are sampled repeatably (md5 of the value) unless given.
-    Writing reads the input once more after sampling; the returned frame,
-    with ``file`` and the global ``pos`` of every row, is lazy and places
-    rows exactly as the written files do.
+    Split points are sampled repeatably (md5 of the value) unless given.  The
+    placed rows are stored once; the files are written from that copy, which is
+    also returned, with ``file`` and the global ``pos`` of every row.  With
+    ``mode='overwrite'`` the files replace those of ``dst``, which ``pairs`` may
+    come from.
     """
-    _check_new(pairs.sparkSession, dst, sources)
-    if splits is None:
-        splits = without_empty_first_range(pairs, "key", sample_split_points(pairs, "key", "value", n=n))
-    sink_sequencefile(total_order_pairs(pairs, n, splits, positions=None), dst, codec=codec)
-    return total_order_pairs(pairs, n, splits)
+    if mode == "error":
+        _check_new(pairs.sparkSession, dst, sources)
+    laid = sort_total_order(pairs, [F.asc("key"), F.asc("value")], F.col("key"), n=n, splits=splits, sample_id="value")
+    sink_sequencefile(laid, dst, codec=codec, mode=mode, sources=sources)
+    return laid
 
 
-def job_weather_sort(spark: SparkSession, src: str, dst: str, n: int = 3, splits: list | None = None) -> DataFrame:
+def job_weather_sort(
+    spark: SparkSession, src: str, dst: str, n: int = 3, splits: list | None = None, codec: str = "zlib"
+) -> DataFrame:
     """Cleaned SequenceFiles under ``src`` to n globally ordered ones under
     ``dst``.  The input passes through Python once; the copy used for
     sampling, counting and writing is materialized in the shared folder."""
     pairs = materialize(scan_sequencefile(spark, src))
-    return weather_sort(pairs, dst, n=n, splits=splits, sources=(src,))
+    return weather_sort(pairs, dst, n=n, splits=splits, sources=(src,), codec=codec)
 
 
 def weather_clean_sort(
@@ -301,3 +286,27 @@ def weather_clean_sort(
         quarantine_weather(lines).write.mode("error").parquet(quarantine)
     lines = only_good(lines, ~is_bad(F.col("line")), F.col("line"), "drop" if quarantine else on_error)
     return weather_sort(weather_pairs(lines), dst, n=n, codec=codec)
+
+
+def update_archive(
+    lines: DataFrame, archive: str, n: int = 3, quarantine: str | None = None, codec: str = "zlib", on_error: str = "fail"
+) -> DataFrame:
+    """Merge newly delivered weather lines into an ordered archive of
+    SequenceFiles, as written by :func:`weather_clean_sort`.
+
+    Each valid reading enters the archive and replaces all archived readings of
+    the same station and time (the exact characters); delivered readings do not
+    replace each other, so a second run with the same lines changes nothing.
+    The new files take the archive's place once all are written.  Bad lines go
+    to ``quarantine`` when given, else see ``on_error``.  Returns the new
+    records with ``file`` and ``pos``.
+    """
+    spark = lines.sparkSession
+    if quarantine:
+        _check_new(spark, quarantine, (archive,))
+        quarantine_weather(lines).write.mode("error").parquet(quarantine)
+    new = weather_pairs(only_good(lines, ~is_bad(F.col("line")), F.col("line"), "drop" if quarantine else on_error))
+    reading = F.substring("value", 5, 23)
+    replaced = new.select(reading.alias("reading")).distinct()
+    kept = scan_sequencefile(spark, archive).join(replaced, reading == F.col("reading"), "left_anti")
+    return weather_sort(materialize(kept.unionByName(new)), archive, n=n, codec=codec, mode="overwrite")

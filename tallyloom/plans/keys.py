@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import wrap_int32
 from tallyloom.operators.aggregate import dedup_copies, detect_hot_keys, sum_by_key
-from tallyloom.operators.layout import plan_total_order, sort_total_order
+from tallyloom.operators.layout import sort_total_order
 from tallyloom.operators.topk import top_k
 from tallyloom.functions.records import kv_line
-from tallyloom.session import default_tasks, fresh_dir
+from tallyloom.session import tasks_for, fresh_dir
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import write_lines
 
@@ -117,13 +117,7 @@ def key_values_total_order(spark: SparkSession, base: str, n: int = 3) -> DataFr
     """
     rows = key_values(spark, base)
     order = [F.asc("key"), F.asc_nulls_first("value"), F.asc("pair_id")]
-    fine = F.struct(F.col("key").alias("k"), F.col("value").alias("v"), F.col("pair_id").alias("i"))
-    m = max(1, default_tasks(spark) // n)
-    splits, subs = plan_total_order(rows, F.col("key"), fine, F.col("pair_id"), n, m)
-    options = dict(n=n, splits=splits, sub_splits=subs, sample_id=F.col("pair_id"), tasks_per_output=m, fine_key=fine)
-    written = sort_total_order(rows, order, F.col("key"), positions=None, **options)
-    write_lines(
-        written, fresh_dir(spark, "key_values_total_order"), kv_line(F.col("key"), F.col("value")), partition_by="file"
-    )
-    laid = sort_total_order(rows, order, F.col("key"), **options)
+    m = -(-tasks_for(rows) // n)
+    laid = sort_total_order(rows, order, F.col("key"), n=n, sample_id="pair_id", tasks_per_output=m)
+    write_lines(laid, fresh_dir(spark, "key_values_total_order"), kv_line(F.col("key"), F.col("value")), partition_by="file")
     return laid.select("pair_id", "key", "value", "file", "pos")

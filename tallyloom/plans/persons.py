@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tallyloom.functions.records import person_record
 from tallyloom.operators.aggregate import dedup_by_sort_key, dedup_copies
 from tallyloom.operators.joins import join_small, materialize
-from tallyloom.operators.layout import sort_total_order, sort_within_hash_partitions
+from tallyloom.operators.layout import sort_within_hash_partitions, spread
 from tallyloom.operators.sketches import approx_quantiles
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
-from tallyloom.session import default_tasks, fresh_dir
-from tallyloom.sources.staff import quarantine_staff, scan_tsv_records
+from tallyloom.session import default_tasks, fresh_dir, tasks_for
+from tallyloom.sources.staff import OTHER_DIGITS, THEIR_VALUES, quarantine_staff, replay_quarantine, scan_tsv_records
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.text import write_lines
 
@@ -83,6 +83,35 @@ def staff_quarantine_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+STAFF_QUARANTINE_REPLAY_SQL = f"""
+WITH t AS (SELECT line_id, CASE WHEN contains(line, chr(9)) THEN line ELSE replace(line, ',', chr(9)) END AS line
+           FROM ({STAFF_QUARANTINE_SQL})),
+f AS (SELECT line_id, string_split(line, chr(9)) AS f FROM t),
+d AS (SELECT line_id, f[1] AS name, translate(trim(f[2], ' ' || chr(13)), '{OTHER_DIGITS}', '{THEIR_VALUES}') AS a,
+             translate(trim(f[3], ' ' || chr(13)), '{OTHER_DIGITS}', '{THEIR_VALUES}') AS s FROM f),
+n AS (SELECT line_id, name, CASE WHEN regexp_full_match(a, '[+-]?[0-9]+') THEN TRY_CAST(a AS INT) END AS age,
+             CASE WHEN regexp_full_match(s, '[+-]?[0-9]+') THEN TRY_CAST(s AS INT) END AS salary FROM d),
+r AS (SELECT *, age IS NOT NULL AND salary IS NOT NULL AS is_repaired FROM n)
+SELECT line_id, is_repaired, CASE WHEN is_repaired THEN name END AS name, CASE WHEN is_repaired THEN age END AS age,
+       CASE WHEN is_repaired THEN salary END AS salary
+FROM r
+"""
+
+
+def staff_quarantine_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Mend the quarantined lines whose only fault is formatting.
+
+    Writes the person table with the repaired persons added, and what is left
+    of the quarantine with its untouched text; returns every quarantined line
+    with its outcome."""
+    work = fresh_dir(spark, "staff_quarantine_replay")
+    replayed = materialize(replay_quarantine(staff_quarantine(spark, base)))
+    repaired = replayed.where("is_repaired").select("line_id", "source_file", "name", "age", "salary")
+    persons(spark, base).unionByName(repaired).write.parquet(f"{work}/persons")
+    replayed.where("not is_repaired").select("line_id", "source_file", "line").write.parquet(f"{work}/quarantine")
+    return replayed.select("line_id", "is_repaired", "name", "age", "salary")
+
+
 PERSON_DEDUP_SQL = f"""
 SELECT salary, age, decode(min(encode(name))) AS name, count(*) AS n_rows FROM ({STAFF_PARSE_SQL})
 GROUP BY salary, age
@@ -97,22 +126,15 @@ def person_dedup(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def person_global_order(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
+def person_global_order(spark: SparkSession, base: str) -> DataFrame:
     """Every good row with its position when ordered by salary descending,
     then age ascending.
 
-    Rows are range-placed on (salary desc, age, line_id): the id only breaks
-    ties, so a (salary, age) pair held by a third of all rows is still cut
-    over several tasks.
+    The line id breaks ties, so a (salary, age) pair held by a third of all
+    rows is still cut over several tasks.
     """
     rows = persons(spark, base)
-    n = n or default_tasks(spark)
-    key = F.struct(
-        (-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i")
-    )
-    laid = sort_total_order(
-        rows, order=[*person_order(), F.asc("line_id")], range_key=key, n=n, sample_id=F.col("line_id")
-    )
+    laid = spread(rows, F.lit(0), tasks_for(rows), [*person_order(), F.asc("line_id")], positions="global")
     return laid.select("line_id", "name", "age", "salary", "pos")
 
 
@@ -121,26 +143,14 @@ def person_hash_sorted_files(spark: SparkSession, base: str, n: int = 2) -> Data
     (salary, age), each output ordered by salary descending, age ascending;
     rows carry their output and position in it.
 
-    Each output is a folder ``file=<i>/`` written by several tasks, each
-    holding an ascending sub-range of (salary desc, age, line id), so the
-    files of a folder in name order form the output and no output is left
-    to one task.  The line id only breaks ties, whose order is free.
+    Each output is a folder ``file=<i>/`` that several tasks fill.  The line id
+    breaks ties, whose order is free.
     """
     rows = persons(spark, base)
-    key = F.struct(
-        (-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i")
-    )
     order = [*person_order(), F.asc("line_id")]
-    m = max(1, default_tasks(spark) // n)
-    options = dict(n=n, tasks_per_output=m, range_key=key, sample_id=F.col("line_id"))
-    written = sort_within_hash_partitions(rows, ["salary", "age"], order, positions=None, **options)
-    write_lines(
-        written,
-        fresh_dir(spark, "person_hash_sorted_files"),
-        person_record(F.col("name"), F.col("age"), F.col("salary")),
-        partition_by="file",
-    )
-    laid = sort_within_hash_partitions(rows, ["salary", "age"], order, **options)
+    laid = sort_within_hash_partitions(rows, ["salary", "age"], order, n=n, tasks_per_output=-(-tasks_for(rows) // n))
+    record = person_record(F.col("name"), F.col("age"), F.col("salary"))
+    write_lines(laid, fresh_dir(spark, "person_hash_sorted_files"), record, partition_by="file")
     return laid.select("line_id", "name", "age", "salary", "file", "pos")
 
 
@@ -177,15 +187,8 @@ def person_secondary_sort(spark: SparkSession, base: str, n: int = 2) -> DataFra
     laid = jobs.secondary_sort(
         staff(spark, base), f"{work}/out", n=n, quarantine=f"{work}/quarantine", sources=(source,)
     )
-    unique = materialize(laid.select("name", "age", "salary"))
-    key = F.struct((-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"))
-    ranked = sort_total_order(
-        unique,
-        order=person_order(),
-        range_key=key,
-        n=default_tasks(spark),
-        sample_id=F.concat_ws("/", "salary", "age"),
-    )
+    persons_once = laid.select("name", "age", "salary")
+    ranked = spread(persons_once, F.lit(0), default_tasks(spark), person_order(), positions="global")
     return ranked.select(
         "name",
         "age",

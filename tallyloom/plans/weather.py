@@ -18,18 +18,17 @@ from tallyloom.operators.aggregate import dedup_copies
 from tallyloom.operators.joins import join_small, materialize
 from tallyloom.operators.layout import (
     exact_split_points,
-    partition_by_range,
     range_bucket,
     sample_split_points,
-    sort_total_order,
     splits_frame,
+    spread,
     unseeded_split_points,
 )
 from tallyloom.operators.sketches import approx_quantiles, distinct_estimate
 from tallyloom.operators.timeseries import consecutive_gaps, seasonal_fit, zscore_outliers
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
-from tallyloom.session import default_tasks, fresh_dir
+from tallyloom.session import fresh_dir, tasks_for
 from tallyloom.sources.sequencefile import export_sequencefile_text, scan_sequencefile, sink_sequencefile
 from tallyloom.sources.tables import read_table
 from tallyloom.sources.ordered import read_with_positions
@@ -351,11 +350,14 @@ FROM ({VALID_SQL})
 
 def weather_range_buckets(spark: SparkSession, base: str, splits: tuple[int, ...] = (0, 150)) -> DataFrame:
     """Valid readings placed in ascending temperature ranges, one output per
-    range ordered by temperature then line, written as Parquet."""
+    range ordered by temperature then line, written as one Parquet folder
+    ``bucket=<i>/`` per range that several tasks fill."""
     rows = valid(spark, base).select("line_id", "temperature", "line")
-    laid = partition_by_range(rows, "temperature", list(splits), order=[F.asc("temperature"), F.asc("line")])
-    laid.write.parquet(fresh_dir(spark, "weather_range_buckets"))
-    return laid.select("line_id", "temperature", "bucket")
+    bucket = range_bucket(F.col("temperature"), list(splits))
+    laid = spread(rows, bucket, tasks_for(rows), [F.asc("temperature"), F.asc("line")]).withColumnRenamed("file", "bucket")
+    dst = fresh_dir(spark, "weather_range_buckets")
+    laid.write.partitionBy("bucket").parquet(dst)
+    return spark.read.schema(laid.schema).parquet(dst).select("line_id", "temperature", "bucket")
 
 
 # --------------------------------------------------------- approximations
@@ -396,25 +398,18 @@ def weather_station_daily_extremes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def weather_by_year_layout(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
+def weather_by_year_layout(spark: SparkSession, base: str) -> DataFrame:
     """Valid readings written as one Parquet folder per year, each ordered
     by temperature then line when its files are read in name order, and
     read back with their position within the year's folder.
 
-    Rows are range-placed on (year, key, value) over n tasks, so a large
-    year is spread over several files instead of one task; each task writes
-    only the year folders its range touches, already in folder order, so the
-    writer adds no sort.  Positions come from each row's file and index.
+    Tasks share one run ordered by (year, key, value) evenly, so a large year
+    is spread over several files.
     """
-    n = n or default_tasks(spark)
-    pairs = valid(spark, base).select(
-        "year", F.col("temperature").alias("key"), F.col("line").alias("value"), "line_id"
-    )
-    key = F.struct(F.col("year").alias("y"), F.col("key").alias("k"), F.col("value").alias("v"))
-    order = [F.asc("year"), F.asc("key"), F.asc("value")]
-    written = sort_total_order(pairs, order, key, n=n, sample_id=F.col("line_id"), positions=None)
+    pairs = valid(spark, base).select("year", F.col("temperature").alias("key"), F.col("line").alias("value"))
+    order = ["year", "key", "value"]
     dst = fresh_dir(spark, "weather_by_year")
-    written.select("year", "key", "value").write.partitionBy("year").parquet(dst)
+    pairs.repartitionByRange(tasks_for(pairs), *order).sortWithinPartitions(*order).write.partitionBy("year").parquet(dst)
     back = read_with_positions(spark, dst, by=["year"])
     return back.select(F.col("year").cast("int").alias("year"), "key", "value", "pos")
 

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import is_blank, token_count
 from tallyloom.operators.aggregate import detect_hot_keys, tokenize, word_count
 from tallyloom.operators.joins import materialize
-from tallyloom.operators.layout import dictionary_bucket, partition_by_dictionary, plan_total_order, sort_total_order
+from tallyloom.operators.layout import dictionary_bucket, sort_total_order, spread
 from tallyloom.operators.sketches import distinct_estimate, heavy_hitters
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
 from tallyloom.session import default_tasks, fresh_dir
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.text import scan_text_lines, sink_kv_text, write_lines
+from tallyloom.sources.text import kv_line, scan_text_lines, sink_kv_text, write_lines
 
 # Output used by the routed word count for words the dictionary lacks.
 DEFAULT_BUCKET = 4
@@ -240,12 +240,14 @@ FROM ({ROUTED_SQL})
 
 def word_bucket_route(spark: SparkSession, base: str, default: int = DEFAULT_BUCKET) -> DataFrame:
     """Every counted word in the output its dictionary bucket names, with its
-    1-based position in that output (sorted by word)."""
+    1-based position in that output (sorted by word).  Output b is the folder
+    ``bucket=<b>/``; several tasks fill that of the words without an entry."""
     mapping = read_table(spark, base, "word_buckets")
     counts = materialize(word_count_query(spark, base))
-    written = partition_by_dictionary(counts, "word", mapping, default=default)
-    sink_kv_text(written, fresh_dir(spark, "word_bucket_route"), key="word", value="cnt")
-    laid = partition_by_dictionary(counts, "word", mapping, default=default, positions="local")
+    routed = dictionary_bucket(counts, "word", mapping, default=default)
+    laid = spread(routed, F.col("bucket"), default_tasks(spark), [F.asc("word")], positions="local")
+    laid = laid.drop("bucket").withColumnRenamed("file", "bucket")
+    write_lines(laid, fresh_dir(spark, "word_bucket_route"), kv_line(F.col("word"), F.col("cnt")), partition_by="bucket")
     return laid.select("word", "cnt", "bucket", "pos")
 
 
@@ -300,18 +302,14 @@ def word_count_ordered(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     the global position."""
     counts = materialize(word_count_query(spark, base))
     order = [F.desc("cnt"), F.asc("word")]
-    fine = F.struct((-F.col("cnt")).alias("c"), F.col("word").alias("w"))
-    m = max(1, default_tasks(spark) // n)
-    splits, subs = plan_total_order(counts, -F.col("cnt"), fine, F.col("word"), n, m)
-    options = dict(n=n, splits=splits, sub_splits=subs, sample_id=F.col("word"), tasks_per_output=m, fine_key=fine)
-    written = sort_total_order(counts, order, -F.col("cnt"), positions=None, **options)
+    m = -(-default_tasks(spark) // n)
+    laid = sort_total_order(counts, order, -F.col("cnt"), n=n, sample_id="word", tasks_per_output=m)
     write_lines(
-        written,
+        laid,
         fresh_dir(spark, "word_count_ordered"),
         F.concat(F.col("word"), F.lit("\t"), F.col("cnt").cast("string")),
         partition_by="file",
     )
-    laid = sort_total_order(counts, order, -F.col("cnt"), **options)
     return laid.select("word", "cnt", "file", "pos")
 
 

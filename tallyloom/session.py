@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans shuffles at run
 # time, splits skewed join partitions and coalesces small ones.
@@ -66,6 +66,14 @@ def default_tasks(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(df: DataFrame, task_bytes: int = 256 << 20) -> int:
+    """Tasks to sort and write ``df`` with: one per core, and more where each
+    would get over ``task_bytes`` by Spark's own estimate of the size.  Meant
+    for scans and projections of them, which Spark can estimate."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return max(default_tasks(df.sparkSession), -(-size // task_bytes))
+
+
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared folder."""
     return f"{shared_dir(spark)}/tallyloom/{label}-{uuid.uuid4().hex}"

@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 from tallyloom.operators.joins import join_small
 
 
-def read_with_positions(spark: SparkSession, folder: str, by: Sequence[str] = ()) -> DataFrame:
+def read_with_positions(spark: SparkSession, folder: str, by: Sequence[str] = (), folders: str | None = None) -> DataFrame:
     """Rows of a written Parquet layout plus ``pos``: the 1-based position in
     the row's ``by`` folder (or the whole output) when files are read in
     name order.  Per-file counts, one row per file, are joined back by the
-    file's path, so rows whose ``by`` value is null come back too."""
+    file's path, so rows whose ``by`` value is null come back too.  ``folders``
+    names the column that numbers the folders, if they follow one another."""
     rows = spark.read.parquet(folder).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index")
     )
-    sizes = rows.groupBy(*by, "_file").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*by).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    lead = [folders] if folders else []
+    sizes = rows.groupBy(*by, *lead, "_file").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy(*lead, "_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     joined = join_small(rows, offsets, on="_file")
     return joined.withColumn("pos", F.col("_offset") + F.col("_index") + 1).drop("_file", "_index", "_offset")

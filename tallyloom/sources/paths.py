@@ -3,6 +3,8 @@ same code works on local disks, HDFS and object stores."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -65,3 +67,22 @@ def check_mode(mode: str) -> str:
     if mode not in ("error", "errorifexists", "overwrite"):
         raise ValueError(f"unsupported save mode {mode!r}; use 'error' or 'overwrite'")
     return "error" if mode == "errorifexists" else mode
+
+
+def put_in_place(spark: SparkSession, new: str, dst: str) -> str | None:
+    """Give the finished folder ``new`` the name ``dst``.
+
+    A folder that has the name already is moved aside, not deleted, and comes
+    back if the new one can't take its place.  Returns where the old one is,
+    or None if there was none.
+    """
+    fs, target = _fs_and_path(spark, dst.rstrip("/"))
+    path = _jvm(spark).org.apache.hadoop.fs.Path
+    aside = f"{dst.rstrip('/')}-replaced-{uuid.uuid4().hex}" if fs.exists(target) else None
+    if aside and not fs.rename(target, path(aside)):
+        raise OSError(f"cannot move {dst!r} aside")
+    if not fs.rename(path(new), target):
+        if aside:
+            fs.rename(path(aside), target)
+        raise OSError(f"cannot move {new!r} to {dst!r}")
+    return aside

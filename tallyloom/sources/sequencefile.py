@@ -11,11 +11,13 @@ and value types from the file header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyloom.sources.paths import check_destination, check_mode, data_files, exists, is_file
+from tallyloom.sources.paths import check_destination, check_mode, data_files, exists, is_file, put_in_place
 from tallyloom.sources.text import write_lines
 
 # Compression codecs by short name; zlib is Hadoop's default codec.
@@ -52,13 +54,15 @@ def sink_sequencefile(
     """Write block-compressed SequenceFiles, one part file per partition in
     partition order, so sorted partitions give sorted files.
 
-    Only ``mode='error'`` is supported: an existing destination is refused.
+    An existing destination is refused, or with ``mode='overwrite'`` replaced
+    once all new files are written; the old folder then stays beside it under
+    the name ``<path>-replaced-<id>``.  A run that fails changes nothing, so
+    ``df`` may be read from ``path`` itself.
     """
-    if check_mode(mode) != "error":
-        raise ValueError("SequenceFile output supports mode='error' only")
+    mode = check_mode(mode)
     spark = df.sparkSession
     check_destination(spark, path, sources)
-    if exists(spark, path):
+    if mode == "error" and exists(spark, path):
         raise FileExistsError(f"destination {path!r} already exists")
     fields = {f.name: f.dataType for f in df.schema.fields}
     key_class = WRITABLE_FOR_TYPE[fields[key]]
@@ -69,7 +73,10 @@ def sink_sequencefile(
         "mapreduce.output.fileoutputformat.compress.codec": CODECS[codec],
     }
     rdd = df.select(key, value).rdd.map(tuple)
-    rdd.saveAsNewAPIHadoopFile(path, OUTPUT_FORMAT, key_class, value_class, conf=conf)
+    target = path if mode == "error" else f"{path.rstrip('/')}-new-{uuid.uuid4().hex}"
+    rdd.saveAsNewAPIHadoopFile(target, OUTPUT_FORMAT, key_class, value_class, conf=conf)
+    if target != path:
+        put_in_place(spark, target, path)
 
 
 def sequencefile_header(spark: SparkSession, file: str) -> dict:
@@ -132,6 +139,16 @@ def scan_sequencefile(
     return _cast_to(df, override) if override else df
 
 
+def scan_ordered_sequencefile(spark: SparkSession, path: str) -> DataFrame:
+    """``file, key, value`` and ``pos``, each record's 1-based place when the
+    files are read in name order."""
+    rows = scan_sequencefile(spark, path, with_file=True).withColumn("at", F.monotonically_increasing_id())
+    sizes = rows.groupBy("file").agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    earlier = F.sum("n").over(Window.orderBy("file")) - F.col("n")
+    starts = sizes.select("file", (earlier - F.col("first") + 1).alias("shift"))
+    return rows.join(F.broadcast(starts), "file").select("file", "key", "value", (F.col("at") + F.col("shift")).alias("pos"))
+
+
 def _cast_to(df: DataFrame, ddl: str) -> DataFrame:
     wanted = T.StructType.fromDDL(ddl)
     return df.select(

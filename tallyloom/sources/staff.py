@@ -11,12 +11,18 @@ their id, text and reason, or fail the job, as the caller chooses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+import unicodedata
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import strict_int
 
 PERSON_COLUMNS = ["name", "age", "salary"]
+# Decimal digits of all scripts but ASCII, and the ASCII digits of their values.
+OTHER_DIGITS = "".join(c for c in map(chr, range(128, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd")
+THEIR_VALUES = "".join(str(unicodedata.digit(c)) for c in OTHER_DIGITS)
 
 
 def decode_staff(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -61,3 +67,22 @@ def quarantine_staff(lines: DataFrame, line: str = "line") -> DataFrame:
     """The bad lines, every input column kept, plus ``reason``."""
     decoded = decode_staff(lines, line)
     return decoded.where(F.col("reason").isNotNull()).drop(*PERSON_COLUMNS)
+
+
+def repaired_line(line: Column) -> Column:
+    """The line with faults of mere formatting mended: commas for tabs where
+    there is no tab at all, and in age and salary outer blanks or CRs and the
+    digits of other scripts.  The name and further fields stay as they are."""
+    tabbed = F.when(F.contains(line, F.lit("\t")), line).otherwise(F.translate(line, ",", "\t"))
+    number = lambda text: F.translate(F.trim(text, F.lit(" \r")), OTHER_DIGITS, THEIR_VALUES)
+    fields = F.transform(F.split(tabbed, "\t", -1), lambda text, i: F.when(i.isin(1, 2), number(text)).otherwise(text))
+    return F.array_join(fields, "\t")
+
+
+def replay_quarantine(bad: DataFrame, line: str = "line") -> DataFrame:
+    """Quarantined lines after repair: all columns, ``is_repaired``, and name,
+    age and salary, which are NULL where the line still does not parse."""
+    columns = [c for c in bad.columns if c not in (*PERSON_COLUMNS, "reason", "is_repaired")]
+    again = decode_staff(bad.select(*columns, repaired_line(F.col(line)).alias("_repaired")), "_repaired")
+    good = F.col("reason").isNull()
+    return again.select(*columns, good.alias("is_repaired"), *(F.when(good, F.col(c)).alias(c) for c in PERSON_COLUMNS))

@@ -32,6 +32,9 @@ def test_cli_jobs(spark, tmp_dir):
     main(["weather-clean", "--src", raw, "--dst", clean])
     main(["weather-sort", "--src", clean, "--dst", ordered, "--outputs", "2"])
     assert sorted(k for k, _ in scan_sequencefile(spark, ordered).collect()) == [-20, 10]
+    # the same station and time again, so the new readings replace the old ones
+    main(["archive-update", "--src", raw, "--archive", ordered, "--codec", "gzip"])
+    assert sorted(k for k, _ in scan_sequencefile(spark, ordered).collect()) == [-20, 10]
 
 
 def test_cli_report(spark, tmp_dir, data_dir, capsys):

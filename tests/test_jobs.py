@@ -170,3 +170,27 @@ def test_bad_lines_without_a_quarantine_stop_the_job(spark, tmp_dir):
     assert [r["name"] for r in kept] == ["ann"]
     with pytest.raises(Exception, match="bad line: short"):
         jobs.weather_clean(spark.createDataFrame([("short",)], "line string"), f"{tmp_dir}/clean")
+
+
+def test_archive_update_replaces_readings_and_may_be_repeated(spark, tmp_dir):
+    old = [record("190203310600", "-0072"), record("190203310600", "+0010"), record("190204010600", "+0022")]
+    new = [record("190203310600", "+0300"), record("190203310600", "+0300"), record("190205010600", "+0001")]
+    invalid = record("190204010600", "+9999")
+    lines = lambda texts: spark.createDataFrame([(t,) for t in texts], "line string")
+    archive = f"{tmp_dir}/archive"
+    jobs.weather_clean_sort(lines(old), archive)
+    for _ in range(2):
+        jobs.update_archive(lines([*new, invalid]), archive)
+        rows = scan_sequencefile(spark, archive, with_file=True).collect()
+        assert [r.key for r in sorted(rows, key=lambda r: r.file)] == [1, 22, 300, 300]
+    with pytest.raises(Exception, match="bad line: short"):
+        jobs.update_archive(lines([*old, "short"]), archive)
+    assert scan_sequencefile(spark, archive).count() == 4
+
+
+def test_a_bad_line_leaves_the_earlier_output_alone(spark, tmp_dir):
+    lines = lambda texts: spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "line_id bigint, line string")
+    jobs.secondary_sort(lines(["ann\t30\t5000"]), f"{tmp_dir}/out")
+    with pytest.raises(Exception, match="bad line: bob"):
+        jobs.secondary_sort(lines(["cy\t30\t5000", "bob\t31"]), f"{tmp_dir}/out")
+    assert [r["line"] for r in scan_text_lines(spark, f"{tmp_dir}/out").collect()] == ["Person{name='ann', age=30, salary=5000}"]

@@ -13,6 +13,7 @@ from tallyloom.operators.layout import (
     sample_split_points,
     sort_total_order,
 )
+from tallyloom.sources.ordered import read_with_positions
 
 
 def test_range_bucket_puts_split_points_in_upper_range(spark):
@@ -140,17 +141,15 @@ def test_hash_outputs_split_over_several_tasks(spark):
     # a third of all rows share one (salary, age)
     rows = [(i, 5000, 30) for i in range(900)] + [(900 + i, 500 * (i % 37), 18 + i % 50) for i in range(1800)]
     df = spark.createDataFrame(rows, "line_id bigint, salary int, age int").repartition(3)
-    key = F.struct((-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i"))
     order = [F.desc("salary"), F.asc("age"), F.asc("line_id")]
-    laid = sort_within_hash_partitions(
-        df, ["salary", "age"], order, n=2, tasks_per_output=4, range_key=key, sample_id="line_id"
-    )
+    laid = sort_within_hash_partitions(df, ["salary", "age"], order, n=2, tasks_per_output=4)
     out = laid.withColumn("task", F.spark_partition_id()).collect()
     assert len(out) == 2700
     file_of = {}
     for r in out:
         assert file_of.setdefault((r["salary"], r["age"]), r["file"]) == r["file"]
-        assert r["task"] // 4 == r["file"]
+    run = [r["task"] for r in sorted(out, key=lambda r: (r["file"], r["pos"]))]
+    assert run == sorted(run) and len(set(run)) >= 6
     hot_tasks = {r["task"] for r in out if (r["salary"], r["age"]) == (5000, 30)}
     assert len(hot_tasks) >= 2
     for f in {r["file"] for r in out}:
@@ -161,7 +160,8 @@ def test_hash_outputs_split_over_several_tasks(spark):
         assert tasks == sorted(tasks)
 
 
-def test_split_hash_outputs_written_in_order(spark, tmp_dir):
+@pytest.mark.parametrize("positions", [None, "local"])
+def test_split_hash_outputs_written_in_order(spark, tmp_dir, positions):
     import os
 
     from tallyloom.operators.layout import sort_within_hash_partitions
@@ -170,11 +170,8 @@ def test_split_hash_outputs_written_in_order(spark, tmp_dir):
 
     rows = [(i, 500 * ((i * 7) % 23), 18 + (i * 11) % 40) for i in range(3000)]
     df = spark.createDataFrame(rows, "line_id bigint, salary int, age int").repartition(5)
-    key = F.struct((-F.col("salary").cast("bigint")).alias("s"), F.col("age").alias("a"), F.col("line_id").alias("i"))
     order = [F.desc("salary"), F.asc("age"), F.asc("line_id")]
-    laid = sort_within_hash_partitions(
-        df, ["salary", "age"], order, n=2, tasks_per_output=3, range_key=key, sample_id="line_id", positions=None
-    )
+    laid = sort_within_hash_partitions(df, ["salary", "age"], order, n=2, tasks_per_output=3, positions=positions)
     line = F.format_string("%d,%d,%d", F.col("salary"), F.col("age"), F.col("line_id"))
     write_lines(laid, tmp_dir + "/out", line, partition_by="file")
     seen = 0
@@ -202,8 +199,7 @@ def test_total_order_with_several_tasks_per_output(spark, tmp_dir):
     rows = [(i, "hot", i % 7) for i in range(1200)] + [(1200 + i, f"k{(i * 13) % 97:03d}", i % 5) for i in range(2400)]
     df = spark.createDataFrame(rows, "id bigint, key string, value int").repartition(4)
     order = [F.asc("key"), F.asc("value"), F.asc("id")]
-    fine = F.struct(F.col("key").alias("k"), F.col("value").alias("v"), F.col("id").alias("i"))
-    options = dict(n=3, sample_id="id", fraction=1.0, max_samples=100000, tasks_per_output=4, fine_key=fine)
+    options = dict(n=3, sample_id="id", fraction=1.0, max_samples=100000, tasks_per_output=4)
     laid = sort_total_order(df, order, F.col("key"), **options).withColumn("task", F.spark_partition_id()).collect()
     check_total_order(laid, lambda r: (r["key"], r["value"], r["id"]))
     file_of = {}
@@ -223,19 +219,19 @@ def test_total_order_with_several_tasks_per_output(spark, tmp_dir):
     assert parsed == sorted(parsed) and len(parsed) == 3600
 
 
-def test_planned_total_order_matches_sampled_one(spark):
-    from tallyloom.operators.layout import plan_total_order
-
+def test_rows_are_placed_once_and_written_as_numbered(spark, tmp_dir):
     rows = [(i, f"k{(i * 7) % 11:02d}", i % 3) for i in range(2000)]
-    df = spark.createDataFrame(rows, "id bigint, key string, value int")
-    fine = F.struct(F.col("key").alias("k"), F.col("value").alias("v"), F.col("id").alias("i"))
-    splits, subs = plan_total_order(df, F.col("key"), fine, "id", 3, 4, fraction=1.0)
-    assert splits == sample_split_points(df, "key", "id", n=3, fraction=1.0, tiebreak=fine)
+    df = spark.createDataFrame(rows, "id bigint, key string, value int").repartition(4)
     order = [F.asc("key"), F.asc("value"), F.asc("id")]
-    laid = sort_total_order(
-        df, order, F.col("key"), n=3, splits=splits, sub_splits=subs, sample_id="id", tasks_per_output=4, fine_key=fine
-    ).collect()
-    check_total_order(laid, lambda r: (r["key"], r["value"], r["id"]))
+    options = dict(n=3, sample_id="id", fraction=1.0, tasks_per_output=4)
+    plan = sort_total_order(df, order, F.col("key"), positions=None, **options)._jdf.queryExecution().toString()
+    assert plan.split("== Physical Plan ==")[1].count("Exchange rangepartitioning") == 1
+    laid = sort_total_order(df, order, F.col("key"), **options)
+    assert "Exchange rangepartitioning" not in laid._jdf.queryExecution().toString()
+    check_total_order(laid.collect(), lambda r: (r["key"], r["value"], r["id"]))
+    laid.write.partitionBy("file").parquet(f"{tmp_dir}/out")
+    back = read_with_positions(spark, f"{tmp_dir}/out", folders="file").select("id", "file", "pos")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, laid.select("id", "file", "pos").collect()))
 
 
 def test_unseeded_split_points_of_a_large_ordered_table(spark):

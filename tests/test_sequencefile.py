@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.sources.paths import data_files
 from tallyloom.sources.sequencefile import (
     export_sequencefile_text,
+    scan_ordered_sequencefile,
     scan_sequencefile,
     sequencefile_header,
     sink_sequencefile,
@@ -43,7 +44,7 @@ def test_existing_destination_is_refused(spark, tmp_dir):
     with pytest.raises(FileExistsError):
         sink_sequencefile(pairs(spark), dst)
     with pytest.raises(ValueError):
-        sink_sequencefile(pairs(spark), dst + "x", mode="overwrite")
+        sink_sequencefile(pairs(spark), dst + "x", mode="append")
     with pytest.raises(ValueError):
         sink_sequencefile(pairs(spark), os.path.join(dst, "inside"), sources=(dst,))
 
@@ -75,3 +76,25 @@ def test_schema_override_and_empty_folder(spark, tmp_dir):
     assert sorted(map(tuple, wide.collect())) == sorted(ROWS)
     os.makedirs(os.path.join(tmp_dir, "empty"))
     assert scan_sequencefile(spark, os.path.join(tmp_dir, "empty")).count() == 0
+
+
+def test_overwrite_replaces_all_files_and_keeps_the_old_ones_aside(spark, tmp_dir):
+    dst = os.path.join(tmp_dir, "out")
+    sink_sequencefile(pairs(spark).repartition(5), dst)
+    # The new rows come from the files that they replace.
+    sink_sequencefile(scan_sequencefile(spark, dst).where("key > 0").coalesce(1), dst, mode="overwrite")
+    assert sorted(map(tuple, scan_sequencefile(spark, dst).collect())) == sorted(r for r in ROWS if r[0] > 0)
+    (aside,) = [d for d in os.listdir(tmp_dir) if d.startswith("out-replaced-")]
+    assert scan_sequencefile(spark, os.path.join(tmp_dir, aside)).count() == len(ROWS)
+    with pytest.raises(Exception, match="stop here"):
+        failing = pairs(spark).select(F.raise_error(F.lit("stop here")).cast("int").alias("key"), "value")
+        sink_sequencefile(failing, dst, mode="overwrite")
+    assert sorted(map(tuple, scan_sequencefile(spark, dst).collect())) == sorted(r for r in ROWS if r[0] > 0)
+
+
+def test_positions_of_ordered_files(spark, tmp_dir):
+    dst = os.path.join(tmp_dir, "out")
+    rows = [(i, f"v{i}") for i in range(50)]
+    ordered = spark.createDataFrame(rows, "key int, value string").repartitionByRange(3, "key").sortWithinPartitions("key")
+    sink_sequencefile(ordered, dst)
+    assert sorted((r.pos, r.key) for r in scan_ordered_sequencefile(spark, dst).collect()) == [(i + 1, i) for i in range(50)]

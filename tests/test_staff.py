@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.records import person_record
 from tallyloom.operators.aggregate import dedup_by_sort_key
 from tallyloom.operators.layout import sort_within_hash_partitions
-from tallyloom.sources.staff import decode_staff, quarantine_staff, scan_tsv_records
+from tallyloom.sources.staff import decode_staff, quarantine_staff, replay_quarantine, scan_tsv_records
 
 # Made-up person lines, some deliberately malformed;
 # line, expected (name, age, salary) or the quarantine reason
@@ -95,3 +95,21 @@ def test_hash_sorted_outputs_keep_ties_together(spark):
         assert [r["pos"] for r in seq] == list(range(1, len(seq) + 1))
         keys = [(-r["salary"], r["age"]) for r in seq]
         assert keys == sorted(keys)
+
+
+def test_quarantined_lines_with_faults_of_format_are_repaired(spark):
+    # made-up lines, damaged on purpose
+    lines = {
+        "Ann,30,500": ("Ann", 30, 500),
+        "Bo \t 31\r\t500 \r": ("Bo ", 31, 500),
+        "Cy\t\u0663\u0660\t\U0001d7d3\U0001d7ce\U0001d7ce": ("Cy", 30, 500),
+        "Di,x\t30": None,
+        "Ed\t3 0\t500": None,
+        "": None,
+        "Flo\t30.5\t500": None,
+        ",1,2,3": ("", 1, 2),
+    }
+    bad = spark.createDataFrame([(i, text) for i, text in enumerate(lines)], "line_id bigint, line string")
+    rows = sorted(replay_quarantine(bad).collect())
+    assert [r.line for r in rows] == list(lines)
+    assert [(r.name, r.age, r.salary) if r.is_repaired else None for r in rows] == list(lines.values())

@@ -3,11 +3,12 @@ repeats and repeated keys) against the DuckDB statements kept beside them."""
 
 import math
 import os
+from collections import Counter
 
 import duckdb
 import pytest
 
-from tallyloom.plans import keys, persons, streams, weather, words
+from tallyloom.plans import archive, keys, persons, streams, weather, words
 
 TABLES = ["corpus_lines", "word_buckets", "key_values", "staff_lines", "ncdc_lines"]
 
@@ -35,6 +36,9 @@ CASES = [
     (persons.staff_parse, persons.STAFF_PARSE_SQL),
     (persons.staff_quarantine, persons.STAFF_QUARANTINE_SQL),
     (persons.staff_quarantine_report, persons.STAFF_QUARANTINE_REPORT_SQL),
+    (persons.staff_quarantine_replay, persons.STAFF_QUARANTINE_REPLAY_SQL),
+    (archive.bad_line_policies, archive.BAD_LINE_POLICIES_SQL),
+    (archive.weather_archive_update, archive.WEATHER_ARCHIVE_UPDATE_SQL),
     (persons.person_dedup, persons.PERSON_DEDUP_SQL),
     (persons.person_record_text, persons.PERSON_RECORD_TEXT_SQL),
     (persons.person_secondary_sort, persons.PERSON_SECONDARY_SORT_SQL),
@@ -288,3 +292,15 @@ def test_ordered_outputs_keep_equal_keys_together(spark, scale):
         files = [r["file"] for r in sorted(rows, key=lambda r: r["pos"])]
         assert files == sorted(files)
         assert sorted(set(files)) == list(range(len(set(files)))) and len(set(files)) <= 3
+
+
+def test_station_time_order_cuts_hot_stations_evenly(spark, scale):
+    base, con = scale
+    rows = archive.weather_station_time_order(spark, base).collect()
+    expected = con.sql(archive.WEATHER_STATION_TIME_ORDER_SQL).fetchall()
+    assert _rows((r.line_id, r.station_id, r.obs_ts, r.temperature, r.pos) for r in rows) == _rows(expected)
+    files = [r.file for r in sorted(rows, key=lambda r: r.pos)]
+    assert files == sorted(files) and set(files) == set(range(max(files) + 1)) and max(files) < 20
+    sizes, groups, file_of = Counter(files), Counter((r.station_id, r.obs_ts) for r in rows), {}
+    assert all(file_of.setdefault((r.station_id, r.obs_ts), r.file) == r.file for r in rows)
+    assert max(sizes.values()) <= 1.5 * len(rows) / 20 + max(groups.values())
