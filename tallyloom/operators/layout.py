@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
+from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
 
 # Size of the space of the first 8 hex digits of an md5 hash; a row is
 # sampled when its prefix is below fraction times this.
@@ -65,11 +65,8 @@ def dictionary_bucket(
     be a table or a Python dict of key to bucket.
     """
     mapping = as_mapping(df.sparkSession, mapping, mapping_key, mapping_bucket)
-    n_map = mapping.count()
     lookup = mapping.select(F.col(mapping_key).alias("_mkey"), F.col(mapping_bucket).alias("_mbucket"))
-    if n_map <= max_rows:
-        lookup = F.broadcast(lookup)
-    joined = df.join(lookup, F.col(key) == F.col("_mkey"), "left")
+    joined = df.join(broadcast_if_small(lookup, max_rows), F.col(key) == F.col("_mkey"), "left")
     if default is None:
         unknown = F.when(
             F.col("_mbucket").isNull(),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.records import person_record
 from tallyloom.functions.weather import is_bad
 from tallyloom.operators.aggregate import dedup_by_sort_key, word_count
-from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS, materialize
+from tallyloom.operators.joins import broadcast_if_small, materialize
 from tallyloom.operators.layout import (
     dictionary_bucket,
     sort_total_order,
@@ -78,9 +78,7 @@ def routed_word_count(
     _check_new(spark, dst, sources)
     counts = materialize(word_count(lines, line))
     if default is None:
-        words = mapping.select(F.col("word").alias("_w"))
-        if mapping.count() <= DEFAULT_BROADCAST_ROWS:
-            words = F.broadcast(words)
+        words = broadcast_if_small(mapping.select(F.col("word").alias("_w")))
         missing = counts.join(words, F.col("word") == F.col("_w"), "left_anti").select("word").first()
         if missing is not None:
             raise ValueError(f"no bucket for word {missing['word']!r}; the dictionary must cover every word")

@@ -66,12 +66,16 @@ def default_tasks(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of ``df``; good for scans and projections of
+    them, not for joins."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def tasks_for(df: DataFrame, task_bytes: int = 256 << 20) -> int:
-    """Tasks to sort and write ``df`` with: one per core, and more where each
-    would get over ``task_bytes`` by Spark's own estimate of the size.  Meant
-    for scans and projections of them, which Spark can estimate."""
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return max(default_tasks(df.sparkSession), -(-size // task_bytes))
+    """Tasks to sort and write a scan with: one per core, and more where each
+    would get over ``task_bytes``."""
+    return max(default_tasks(df.sparkSession), -(-estimated_bytes(df) // task_bytes))
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
