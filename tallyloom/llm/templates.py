@@ -16,9 +16,13 @@ ALIKE = 0.75
 
 
 def masked(line: Column) -> Column:
-    """The line without outer blanks, each word with a digit as ``*``."""
+    """The line without outer blanks, each word with a digit as ``*``.
+
+    Lines of no more words than the leading ones keep their digits: a number
+    alone says nothing about another number.
+    """
     line = F.trim(F.regexp_replace(line, "\r$", ""))
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "*")).otherwise(line)
+    return F.when(line.rlike("[0-9]") & line.rlike(f"^([^ ]* ){{{DEPTH}}}"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "*")).otherwise(line)
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
@@ -26,15 +30,16 @@ def parse_lines(docs: DataFrame) -> DataFrame:
 
     ``line`` is the hash of the masked line, ``leaf`` that of its number of
     words and leading words, ``runs`` those of the runs of words after them.
-    Lines of no more words than the leading ones have no leaf and are left out.
+    Lines of no more words than the leading ones have a leaf each; blank ones
+    are left out.
     """
     lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
     words = lines.select("doc_id", masked(F.col("text")).alias("text")).select("doc_id", "text", F.split("text", " ").alias("words"))
-    words = words.where(F.size("words") > DEPTH).withColumn("rest", F.size("words") - DEPTH)
+    words = words.where(F.col("text").rlike(r"\S")).withColumn("rest", F.greatest(F.size("words") - DEPTH, F.lit(1)))
     parts = F.least(F.lit(RUNS), "rest")
     bound = lambda i: F.floor(i * F.col("rest") / parts).cast("int")
     run = lambda i: F.hash(F.slice("words", bound(i) + DEPTH + 1, bound(i + 1) - bound(i)))
-    leaf = F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))
+    leaf = F.when(F.size("words") > DEPTH, F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))).otherwise(F.xxhash64("text"))
     return words.select("doc_id", F.xxhash64("text").alias("line"), leaf.alias("leaf"), F.transform(F.sequence(F.lit(0), parts - 1), run).alias("runs"))
 
 
@@ -64,10 +69,10 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     the columns n_lines and n_dropped (which replace any of that name).
 
     Each recurring template stays in the document with the smallest id, so
-    nothing is lost from the corpus.  Lines of up to three words are no sign
-    of copying and stay, as do all lines of rows with a null id.  Every row is
-    returned; a text may become empty, a null text stays null.  Repeated rows
-    count as one document and are all treated alike.
+    nothing is lost from the corpus.  Lines of up to three words recur only word
+    for word, numbers included.  Blank lines stay, as do all lines of rows with
+    a null id.  Every row is returned; a text may become empty, a null text
+    stays null.  Repeated rows count as one document and are all treated alike.
     """
     lines = stored(parse_lines(docs), "parsed-lines")
     again = lines.select("doc_id", "line").join(stored(recurring_lines(lines), "recurring-lines"), "line").where("doc_id != first")
