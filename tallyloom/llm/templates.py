@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.storage import stored
 
 # Leading words that, with the number of words, lead to a leaf of the tree.
 DEPTH = 3
-# Runs of words into which the rest of a line is cut to compare it.
-RUNS = 8
-# Share of runs in which a line must agree with its leaf's template.
+# Share of the other words in which a line must agree with its template.
 ALIKE = 0.75
+# Earliest lines of a bucket that the others are compared with at first.
+HEADS = 8
 
 
 def masked(line: Column) -> Column:
@@ -26,42 +26,83 @@ def masked(line: Column) -> Column:
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, leaf, runs) of each different line of each document.
+    """(doc_id, line, leaf, words) of each different line of each document.
 
     ``line`` is the hash of the masked line, ``leaf`` that of its number of
-    words and leading words, ``runs`` those of the runs of words after them.
-    Lines of no more words than the leading ones have a leaf each; blank ones
-    are left out.
+    words and leading words, ``words`` those of the words after them.  Lines
+    that are too short for a variable word have neither; blank ones are left
+    out.
     """
     lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
-    words = lines.select("doc_id", masked(F.col("text")).alias("text")).select("doc_id", "text", F.split("text", " ").alias("words"))
-    words = words.where(F.col("text").rlike(r"\S")).withColumn("rest", F.greatest(F.size("words") - DEPTH, F.lit(1)))
-    parts = F.least(F.lit(RUNS), "rest")
-    bound = lambda i: F.floor(i * F.col("rest") / parts).cast("int")
-    run = lambda i: F.hash(F.slice("words", bound(i) + DEPTH + 1, bound(i + 1) - bound(i)))
-    leaf = F.when(F.size("words") > DEPTH, F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH))).otherwise(F.xxhash64("text"))
-    return words.select("doc_id", F.xxhash64("text").alias("line"), leaf.alias("leaf"), F.transform(F.sequence(F.lit(0), parts - 1), run).alias("runs"))
+    lines = lines.select("doc_id", masked(F.col("text")).alias("text")).where(F.col("text").rlike(r"\S"))
+    lines = lines.select("doc_id", F.xxhash64("text").alias("line"), F.split("text", " ").alias("words"))
+    size, long_ = F.size("words"), _may_differ(F.size("words") - DEPTH) > 0
+    leaf = F.when(long_, F.xxhash64(size, F.slice("words", 1, DEPTH)))
+    words = F.when(long_, F.transform(F.slice("words", DEPTH + 1, size), lambda w: F.hash(w)))
+    return lines.select("doc_id", "line", leaf.alias("leaf"), words.alias("words"))
 
 
-def recurring_lines(lines: DataFrame) -> DataFrame:
-    """(line, first): lines whose template is in more than one document, and
-    the smallest document id that has it.
+def _may_differ(size: Column) -> Column:
+    """How many of so many words may differ from the template."""
+    return F.floor(size * (1 - ALIKE)).cast("int")
+
+
+def agree(a: Column, b: Column) -> Column:
+    """Whether two lines of one leaf are equal in enough words, place by place."""
+    differ = F.aggregate(F.zip_with(a, b, lambda x, y: (x != y).cast("int")), F.lit(0), lambda n, x: n + x)
+    return differ <= _may_differ(F.size(a))
+
+
+def template_heads(lines: DataFrame) -> DataFrame:
+    """(line, head_first) of the lines that belong to the template of another.
 
-    A leaf's template is, for each run of words, the one that most of its
-    documents share; runs without a majority are variable fields.  Lines that
-    agree with it in three quarters of the runs belong to it, each other line
-    is a template of its own.
+    ``lines`` has (line, leaf, words, first).  In the order of their first
+    documents, each line joins an earlier one that it agrees with, or else is
+    the head of a template of its own, so a leaf may have any number of them
+    and lines that don't agree have no influence on each other.
+
+    A line in which n words may differ is cut into n + 1 parts.  Lines that
+    agree have one of them in common, so they meet in the bucket of that part.
+    There they are compared with the earliest lines only.  A line that is among
+    these in all its buckets has met all earlier ones; if it agrees with none it
+    is a head, and the lines that agree with it are done.  The others go on,
+    with more lines to compare, until each is done or has met all earlier ones.
     """
-    each = lines.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("runs").alias("runs"), F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    parts = _may_differ(F.size("words")) + 1
+    bound = lambda i: F.floor(i * F.size("words") / parts).cast("int")
+    part = lambda i: F.xxhash64("leaf", i, F.slice("words", bound(i) + 1, bound(i + 1) - bound(i)))
+    words = lines.select("line", "words")
+    buckets = stored(lines.select("line", "first", F.explode(F.transform(F.sequence(F.lit(0), parts - 1), part)).alias("bucket")), "line-buckets")
+    shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
+    buckets = stored(buckets.join(stored(shared, "shared-buckets"), "bucket"), "line-buckets")
+    done, heads = None, HEADS
+    while True:
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("first", "line"))
+        top = stored(buckets.select("bucket", "line", "first", rank.alias("rank")).where(F.col("rank") <= heads).select("bucket", F.col("line").alias("head"), F.col("first").alias("head_first")), "line-heads")
+        met = buckets.join(top, "bucket").where(F.struct("head_first", "head") < F.struct("first", "line")).select("line", "head", "head_first").distinct()
+        met = stored(met, "met-lines").join(words, "line").join(words.select(F.col("line").alias("head"), F.col("words").alias("head_words")), "head")
+        alike = stored(met.where(agree(F.col("words"), F.col("head_words"))).select("line", "head", "head_first"), "agreeing-lines")
+        # Lines that have not met all earlier ones of some bucket.
+        late = stored(buckets.join(top.select("bucket", F.col("head").alias("line")), ["bucket", "line"], "left_anti").select("line").distinct(), "late-lines")
+        open_ = stored(alike.select("line").union(late).distinct(), "open-lines")
+        joined = alike.join(open_.withColumnRenamed("line", "head"), "head", "left_anti").groupBy("line").agg(F.min("head_first").alias("head_first"))
+        joined = stored(joined, "joined-lines")
+        done = joined if done is None else done.union(joined)
+        if open_.join(joined, "line", "left_anti").isEmpty():
+            return done
+        buckets = stored(buckets.join(joined, "line", "left_anti"), "line-buckets")
+        heads *= 4
+
+
+def recurring_lines(lines: DataFrame) -> DataFrame:
+    """(line, first) of lines whose template stands in several documents, with
+    the smallest of their ids."""
+    each = lines.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     each = stored(each, "lines")
-    mixed = each.groupBy("leaf").agg(F.count("*").alias("lines"), F.sum("n").alias("docs")).where("lines > 1")
-    runs = stored(each.join(mixed, "leaf").select("leaf", "line", "n", "docs", F.size("runs").alias("all"), F.posexplode("runs").alias("at", "run")), "runs")
-    common = runs.groupBy("leaf", "at", "run", "docs").agg(F.sum("n").alias("n")).where("2 * n > docs").select("leaf", "at", "run")
-    agree = runs.join(common, ["leaf", "at", "run"]).groupBy("line", "leaf", "all").agg(F.count("*").alias("same")).where(F.col("same") >= ALIKE * F.col("all"))
-    template = each.join(agree.select("line", F.lit(True).alias("fits")), "line", "left")
-    template = stored(template.select("line", "first", "last", F.when(F.col("fits"), F.col("leaf")).otherwise(F.col("line")).alias("template")), "templates")
-    whole = template.groupBy("template").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first != last")
-    return template.select("line", "template").join(stored(whole.select("template", "first"), "recurring"), "template").select("line", "first")
+    mixed = each.where("leaf is not null").groupBy("leaf").count().where("count > 1").select("leaf")
+    heads = template_heads(stored(each.join(stored(mixed, "mixed-leaves"), "leaf").select("line", "leaf", "words", "first"), "mixed-lines"))
+    whole = each.select("line", "first", "last").join(stored(heads, "templates"), "line", "left")
+    return whole.select("line", F.coalesce("head_first", "first").alias("first"), "last").where("first != last").select("line", "first")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
