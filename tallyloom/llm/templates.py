@@ -11,6 +11,8 @@ from tallyloom.llm.storage import stored
 DEPTH = 3
 # Share of the other words in which a line must agree with its template.
 ALIKE = 0.75
+# Words in a row that a variable field may have; more are text of the line's own.
+FIELD = 3
 # Earliest lines of a bucket that the others are compared with at first.
 HEADS = 8
 
@@ -48,9 +50,11 @@ def _may_differ(size: Column) -> Column:
 
 
 def agree(a: Column, b: Column) -> Column:
-    """Whether two lines of one leaf are equal in enough words, place by place."""
-    differ = F.aggregate(F.zip_with(a, b, lambda x, y: (x != y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return differ <= _may_differ(F.size(a))
+    """Whether two lines of one leaf are equal in enough words, place by place,
+    and differ in variable fields only."""
+    places = F.array_join(F.zip_with(a, b, lambda x, y: F.when(x == y, "=").otherwise("x")), "")
+    differ = F.length(F.replace(places, F.lit("="), F.lit("")))
+    return (differ <= _may_differ(F.size(a))) & ~F.contains(places, F.lit("x" * (FIELD + 1)))
 
 
 def template_heads(lines: DataFrame) -> DataFrame:
