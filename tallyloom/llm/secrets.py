@@ -1,4 +1,4 @@
-"""Credentials in texts, told from examples by how many owners have them."""
+"""Credentials in texts, told from examples by how many documents and owners have them."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20, "akia"),
     "hex": (r"[0-9a-f]+", 0, 24, ""),
 }
-# Long runs of mixed letters and digits; they count only if one owner has them.
+# Long runs of mixed letters and digits; they count only if they look live.
 KEY = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{32,}", 0, 32, "")
 KINDS = [*PATTERNS, "key"]
 
@@ -62,10 +62,11 @@ def find_secrets(docs: DataFrame, owner_col: str = "source", widely: int = 3) ->
     Returns (doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live,
     n_copied).  Counts and the digest cover the kinds of ``PATTERNS``.  Each
     value is hashed and counted over the corpus by distinct documents and
-    owners: a value of one owner looks live (``n_live``), one that ``widely``
-    or more owners have is a copied example (``n_copied``).  ``spans`` also has
-    long random-looking keys that a single owner has.  Every row gives one
-    row; null texts count as empty, null owners as one owner.
+    owners: one that ``widely`` or more documents or owners have is a copied
+    example (``n_copied``), any other value of a single owner looks live
+    (``n_live``).  ``spans`` also has long random-looking keys that look live.
+    Every row gives one row; null texts count as empty, null owners as one
+    owner and null ids as one document.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), F.col(owner_col).alias("owner"), text.alias("text"))
@@ -75,13 +76,15 @@ def find_secrets(docs: DataFrame, owner_col: str = "source", widely: int = 3) ->
 
     values = rows.select("row", "doc_id", "owner", F.explode(F.concat("base", "keys")).alias("span"))
     values = stored(values.select("row", "doc_id", "owner", "span", F.xxhash64("span.value").alias("value")), "secret-values")
-    owners = values.groupBy("value", "owner").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    owners = owners.groupBy("value").agg(F.count("*").alias("owners"))
-    known = values.join(stored(owners, "secret-owners"), "value")
+    # Structs, since nulls alone would not be counted.
+    spread = values.groupBy("value").agg(F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct(F.struct("doc_id")).alias("documents"))
+    copied = F.greatest("owners", "documents") >= widely
+    spread = spread.select("value", copied.alias("copied"), (~copied & (F.col("owners") == 1)).alias("live"))
+    known = values.join(stored(spread, "secret-spread"), "value")
     own = known.groupBy("row").agg(
-        F.count_if(F.col("owners") == 1).alias("n_live"),
-        F.count_if(F.col("owners") >= widely).alias("n_copied"),
-        F.collect_list(F.when((F.col("span.kind") == KINDS.index("key")) & (F.col("owners") == 1), F.col("span"))).alias("added"),
+        F.count_if("live").alias("n_live"),
+        F.count_if("copied").alias("n_copied"),
+        F.collect_list(F.when((F.col("span.kind") == KINDS.index("key")) & F.col("live"), F.col("span"))).alias("added"),
     )
     out = rows.join(stored(own, "secret-rows"), "row", "left")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
