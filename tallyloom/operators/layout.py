@@ -15,17 +15,26 @@ copy.  Only split points between outputs reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, materialize
+from tallyloom.session import MAX_TASKS
 
 # Size of the space of the first 8 hex digits of an md5 hash; a row is
 # sampled when its prefix is below fraction times this.
 MD5_PREFIX_SPACE = 2**32
 
+# Sampled keys for each output of a total order, and in all at least.
+SAMPLES_PER_OUTPUT = 100
+LEAST_SAMPLES = 10_000
+
+# Split points that a key is compared with one after another.
+LONG_SPLITS = 64
+
 
 def _lit(value, data_type=None) -> Column:
     if isinstance(value, (tuple, list)) or hasattr(value, "asDict"):
@@ -41,8 +50,14 @@ def range_bucket(key: Column, splits: Sequence, data_type=None) -> Column:
     is the key's type, which the literal split points are cast to."""
     if not splits:
         return F.lit(0)
-    arr = F.array(*[_lit(s, data_type) for s in splits])
-    return F.size(F.filter(arr, lambda s: s <= key))
+    upto = lambda points: F.size(F.filter(points, lambda s: s <= key))
+    points = F.array(*[_lit(s, data_type) for s in splits])
+    if len(splits) <= LONG_SPLITS:
+        return upto(points)
+    # Every w-th split point first, then only those up to the next of them.
+    w = math.isqrt(len(splits))
+    block = upto(F.array(*[_lit(s, data_type) for s in splits[w - 1 :: w]])) * w
+    return block + upto(F.slice(points, block + 1, w))
 
 
 # ---------------------------------------------------------------- dictionary
@@ -146,15 +161,26 @@ def sample_split_points(
     key = F.col(key) if isinstance(key, str) else key
     sid = F.col(sample_id) if isinstance(sample_id, str) else sample_id
     tie = F.col(tiebreak) if isinstance(tiebreak, str) else (tiebreak if tiebreak is not None else F.lit(0))
+    if n < 2:
+        return []
     h = F.md5(sid.cast("string"))
     prefix = F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint")
-    sampled = (
-        df.select(key.alias("k"), h.alias("h"), tie.alias("t"))
-        .where(prefix.cast("double") < F.lit(float(fraction * MD5_PREFIX_SPACE)))
-        .orderBy("h", "t")
-        .limit(max_samples)
-    )
-    return _pick_ranked(sampled, n)
+    rows = df.select(key.alias("k"), h.alias("h"), tie.alias("t"), prefix.alias("p"))
+    rows = rows.where(F.col("p").cast("double") < F.lit(float(fraction * MD5_PREFIX_SPACE)))
+    # Only about as many rows as needed go on: those below the least power of
+    # two that enough hashes are below.
+    size = F.length(F.bin("p"))
+    below, counts = 0, {r[0]: r[1] for r in rows.groupBy(size).count().collect()}
+    for bits in sorted(counts):
+        below += counts[bits]
+        if below >= max_samples:
+            rows = rows.where(F.col("p") < F.lit(2**bits))
+            break
+    # Equal rows go on as one with its number of copies.
+    alike = rows.groupBy("h", "t", "k").agg(F.count("*").alias("c"))
+    upto = F.sum("c").over(Window.orderBy("h", "t", "k").rowsBetween(Window.unboundedPreceding, 0))
+    taken = alike.select("k", F.least("c", F.lit(max_samples) - upto + F.col("c")).alias("c")).where("c > 0")
+    return _pick_ranked(taken, n)
 
 
 def unseeded_split_points(
@@ -163,24 +189,23 @@ def unseeded_split_points(
     """Split points from an unseeded Bernoulli sample, of which at most
     ``max_samples`` random keys are used; results differ between runs."""
     key = F.col(key) if isinstance(key, str) else key
-    sampled = df.select(key.alias("k")).sample(fraction=fraction).orderBy(F.rand()).limit(max_samples)
-    return _pick_ranked(sampled, n)
+    rows = df.select(key.alias("k"))
+    # No more are drawn than it takes to have enough in all but one of very many runs.
+    share = min(fraction, 2 * max_samples / max(rows.count(), 1))
+    sampled = rows.sample(fraction=share).orderBy(F.rand()).limit(max_samples)
+    return _pick_ranked(sampled.groupBy("k").agg(F.count("*").alias("c")), n)
 
 
 def _pick_ranked(sampled: DataFrame, n: int) -> list:
-    # The sample is bounded by max_samples rows, so one ordered window over
-    # it is cheap; the split ranks depend on the sample size m, which the
-    # same pass computes, so sampling runs once even when it is random.
+    """The split points of at most ``max_samples`` keys ``k`` that occur ``c``
+    times; their number is bounded, so one ordered window over them is cheap."""
     if n < 2:
         return []
-    ranked = sampled.select(
-        "k",
-        (F.row_number().over(Window.orderBy("k")) - 1).alias("r"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("m"),
-    )
-    pick = F.expr(f"exists(sequence(1, {n - 1}), i -> r = least(m - 1, (2 * i * m + {n}) div {2 * n}))")
-    rows = ranked.where(pick).select("k").distinct().orderBy("k").collect()
-    return [r["k"] for r in rows]
+    keys = sampled.groupBy("k").agg(F.sum("c").alias("c"))
+    ranked = keys.select("k", "c", F.sum("c").over(Window.orderBy("k")).alias("upto"), F.sum("c").over(Window.partitionBy()).alias("m"))
+    rank = f"least(m - 1, (2 * i * m + {n}) div {2 * n})"
+    pick = F.expr(f"exists(sequence(1, {n - 1}), i -> upto > {rank} AND upto - c <= {rank})")
+    return [r["k"] for r in ranked.where(pick).select("k").orderBy("k").collect()]
 
 
 def without_empty_first_range(df: DataFrame, key: Column | str, splits: list) -> list:
@@ -255,6 +280,7 @@ def spread(df: DataFrame, output: Column, tasks: int, order: Sequence[Column], p
     folder whose files, in name order, are in order.  End ``order`` with a
     unique column to have even a group of ties cut across tasks.
     """
+    tasks = min(tasks, MAX_TASKS)
     run = [F.asc("file"), *order]
     laid = df.withColumn("file", output.cast("int")).repartitionByRange(tasks, *run).sortWithinPartitions(*run)
     return with_positions(laid, positions) if positions else laid
@@ -287,8 +313,8 @@ def sort_total_order(
     n: int = 3,
     splits: Sequence | None = None,
     sample_id: Column | str | None = None,
-    fraction: float = 0.1,
-    max_samples: int = 10000,
+    fraction: float = 1.0,
+    max_samples: int | None = None,
     positions: str | None = "global",
     tasks_per_output: int = 1,
 ) -> DataFrame:
@@ -296,7 +322,8 @@ def sort_total_order(
 
     ``range_key`` (ascending, consistent with ``order``) decides the ranges:
     equal range keys share an output.  Without ``splits`` they are sampled
-    repeatably with ``sample_id`` (see :func:`sample_split_points`).  Adds
+    repeatably with ``sample_id`` (see :func:`sample_split_points`), by default
+    with more keys the more outputs there are.  Adds
     ``file``, which numbers the outputs from 0, and, unless ``positions`` is
     None, the global ``pos``.  With several tasks per output an output is a
     folder; see :func:`spread`.
@@ -304,7 +331,8 @@ def sort_total_order(
     if splits is None:
         if sample_id is None:
             raise ValueError("give either splits or sample_id")
-        splits = sample_split_points(df, range_key, sample_id, n, fraction, max_samples)
+        samples = max_samples or max(LEAST_SAMPLES, SAMPLES_PER_OUTPUT * n)
+        splits = sample_split_points(df, range_key, sample_id, n, fraction, samples)
         splits = without_empty_first_range(df, range_key, splits)
     elif len(splits) >= n:
         raise ValueError(f"{len(splits)} split points need more than {n} outputs")

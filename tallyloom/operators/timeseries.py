@@ -7,6 +7,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,3 +140,64 @@ def zscore_outliers(
     joined = join_small(df, stats, on=list(groups))
     z = (F.col(value) - F.col("mean_t")) / F.col("std_t")
     return joined.withColumn("z", z).where(F.abs(F.col(value) - F.col("mean_t")) > F.lit(threshold) * F.col("std_t"))
+
+
+def best_cuts(x: np.ndarray, penalty: float) -> list[int]:
+    """Starts of the runs that ``x`` is cut into so that the squared deviations
+    from the runs' means and ``penalty`` for each run add up to the least.
+
+    Of equally good ways it is the one with the fewest runs, then with the
+    earliest cuts.  Found from the end: the best way to cut what follows place i
+    is a run from i to some j and the best way from j on.
+    """
+    n = len(x)
+    sums, squares = (np.concatenate([[0.0], np.cumsum(v)]) for v in (x, x * x))
+    cost, runs, end = np.zeros(n + 1), np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
+    tolerance = 1e-9 * (1.0 + squares[-1])
+    for i in range(n - 1, -1, -1):
+        j = np.arange(i + 1, n + 1)
+        deviation = squares[j] - squares[i] - (sums[j] - sums[i]) ** 2 / (j - i)
+        total = np.maximum(deviation, 0.0) + penalty + cost[j]
+        good = j[total <= total.min() + tolerance]
+        end[i] = good[np.argmin(runs[good])]
+        cost[i], runs[i] = total[end[i] - i - 1], runs[end[i]] + 1
+    starts, at = [], 0
+    while at < n:
+        starts.append(at)
+        at = int(end[at])
+    return starts
+
+
+def level_runs(df: DataFrame, series: str, at: str, value: str, min_n: int = 24) -> DataFrame:
+    """``[series, run, first, last, n, level]``: the stretches of each series
+    between shifts of its level.
+
+    A shift has to be worth three times the noise, measured by the differences
+    of successive values, times the logarithm of their number.  Series of fewer
+    than ``min_n`` values are left out.  ``df`` should hold one row for each
+    series and period (a month, say), so that a series fits into one task.
+    """
+    kinds = dict(df.dtypes)
+    schema = f"`{series}` {kinds[series]}, run int, first {kinds[at]}, last {kinds[at]}, n bigint, level double"
+
+    def cut(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(at)
+        x = rows[value].to_numpy(float)
+        if len(x) < min_n:
+            return pd.DataFrame(columns=[series, "run", "first", "last", "n", "level"])
+        noise = float(np.mean(np.diff(x) ** 2)) / 2
+        starts = best_cuts(x, 3 * noise * math.log(len(x)))
+        ends = [*starts[1:], len(x)]
+        when = rows[at].to_numpy()
+        return pd.DataFrame(
+            {
+                series: rows[series].iloc[0],
+                "run": range(1, len(starts) + 1),
+                "first": when[starts],
+                "last": when[np.array(ends) - 1],
+                "n": np.array(ends) - np.array(starts),
+                "level": [x[i:j].mean() for i, j in zip(starts, ends, strict=True)],
+            }
+        )
+
+    return df.select(series, at, value).groupBy(series).applyInPandas(cut, schema)

@@ -5,9 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from tallyloom.functions.weather import is_bad
-from tallyloom.operators.layout import range_bucket, sample_split_points, spread, without_empty_first_range
+from tallyloom.operators.layout import SAMPLES_PER_OUTPUT, range_bucket, sample_split_points, spread, without_empty_first_range
 from tallyloom.plans import jobs
 from tallyloom.plans.persons import staff
 from tallyloom.plans.weather import EPOCH, VALID_SQL, ncdc, valid
@@ -38,6 +39,15 @@ def weather_archive_update(spark: SparkSession, base: str, n: int = 3) -> DataFr
     return scan_ordered_sequencefile(spark, f"{work}/archive").select("key", "value", "pos")
 
 
+def weather_archive_index(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
+    """Sort all valid readings into an archive of n files and return its index:
+    for each temperature the number of readings, where they start and in which
+    file they are."""
+    work = fresh_dir(spark, "weather_archive_index")
+    jobs.indexed_archive(ncdc(spark, base), f"{work}/archive", n, quarantine=f"{work}/bad")
+    return spark.read.parquet(f"{work}/archive/index")
+
+
 WEATHER_STATION_TIME_ORDER_SQL = f"""
 SELECT line_id, station_id, obs_ts, temperature,
        row_number() OVER (ORDER BY encode(station_id), obs_ts NULLS FIRST, line_id) AS pos
@@ -55,12 +65,11 @@ def weather_station_time_order(spark: SparkSession, base: str, n: int = 20, samp
     rows = valid(spark, base).select("line_id", "station_id", "obs_ts", "temperature")
     minute = F.timestamp_diff("MINUTE", F.lit(EPOCH).cast("timestamp_ntz"), F.col("obs_ts"))
     key = F.struct(F.col("station_id").alias("s"), minute.alias("t"))
-    share = min(1.0, 2 * samples / max(rows.count(), 1))
-    splits = without_empty_first_range(rows, key, sample_split_points(rows, key, "line_id", n, share, samples))
+    splits = without_empty_first_range(rows, key, sample_split_points(rows, key, "line_id", n, 1.0, max(samples, SAMPLES_PER_OUTPUT * n)))
     output = range_bucket(key, splits, rows.select(key.alias("k")).schema["k"].dataType)
     order = [F.asc("station_id"), F.asc_nulls_first("obs_ts"), F.asc("line_id")]
     spread(rows, output, max(n, tasks_for(rows)), order).write.partitionBy("file").parquet(f"{work}/out")
-    back = read_with_positions(spark, f"{work}/out", folders="file")
+    back = read_with_positions(spark, f"{work}/out", folders="file", schema=StructType(rows.schema.fields).add("file", IntegerType()))
     return back.select("line_id", "station_id", "obs_ts", "temperature", F.col("file").cast("int"), "pos")
 
 

@@ -27,6 +27,8 @@ REPORTS: dict[str, Report] = {
     "corpus_file_keywords": words.corpus_file_keywords,
     "word_bucket_route": words.word_bucket_route,
     "word_bucket_totals": words.word_bucket_totals,
+    "word_bucket_balance": words.word_bucket_balance,
+    "word_spelling_variants": words.word_spelling_variants,
     "word_count_routed": words.word_count_routed,
     "word_count_routed_strict": words.word_count_routed_strict,
     "word_count_ordered": words.word_count_ordered,
@@ -85,6 +87,8 @@ REPORTS: dict[str, Report] = {
     "weather_anomalies": weather.weather_anomalies,
     "station_seasonal_fit": weather.station_seasonal_fit,
     "station_profile_clusters": weather.station_profile_clusters,
+    "station_break_points": weather.station_break_points,
+    "weather_archive_index": archive.weather_archive_index,
     "weather_archive_update": archive.weather_archive_update,
     "weather_station_time_order": archive.weather_station_time_order,
     "seqfile_roundtrip": weather.seqfile_roundtrip,

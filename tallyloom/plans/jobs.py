@@ -18,21 +18,22 @@ inside its source.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.records import person_record
 from tallyloom.functions.weather import is_bad
 from tallyloom.operators.aggregate import dedup_by_sort_key, word_count
-from tallyloom.operators.joins import broadcast_if_small, materialize
+from tallyloom.operators.joins import broadcast_if_small, join_small, materialize
 from tallyloom.operators.layout import (
     dictionary_bucket,
+    place,
     sort_total_order,
     sort_within_hash_partitions,
     spread,
 )
 from tallyloom.session import default_tasks
-from tallyloom.sources.paths import check_destination, check_mode, exists
+from tallyloom.sources.paths import check_destination, check_mode, data_files, exists
 from tallyloom.sources.sequencefile import scan_sequencefile, sink_sequencefile
 from tallyloom.sources.staff import decode_staff
 from tallyloom.sources.text import scan_text_lines, split_kv_line, write_lines
@@ -74,9 +75,14 @@ def routed_word_count(
     tasks, each filling a contiguous run of its folder.  Returns the routed
     counts.
     """
-    spark = lines.sparkSession
-    _check_new(spark, dst, sources)
-    counts = materialize(word_count(lines, line))
+    _check_new(lines.sparkSession, dst, sources)
+    return route_counts(materialize(word_count(lines, line)), mapping, dst, default, tasks)
+
+
+def route_counts(counts: DataFrame, mapping: DataFrame, dst: str, default: int | None = None, tasks: int | None = None) -> DataFrame:
+    """Write stored word counts as :func:`routed_word_count` does."""
+    spark = counts.sparkSession
+    _check_new(spark, dst, ())
     if default is None:
         words = broadcast_if_small(mapping.select(F.col("word").alias("_w")))
         missing = counts.join(words, F.col("word") == F.col("_w"), "left_anti").select("word").first()
@@ -98,6 +104,8 @@ def read_routed_output(spark: SparkSession, dst: str) -> DataFrame:
     """Read a routed word count back: ``word, cnt, bucket`` where bucket is
     the output folder the line was found in."""
     lines = spark.read.format("text").option("lineSep", "\n").load(dst)
+    if "bucket" not in lines.columns:  # no word, so no folder
+        lines = lines.withColumn("bucket", F.lit(None))
     word, cnt = split_kv_line(F.col("value"))
     return lines.select(word.alias("word"), cnt.cast("bigint").alias("cnt"), F.col("bucket").cast("int"))
 
@@ -308,3 +316,47 @@ def update_archive(
     replaced = new.select(reading.alias("reading")).distinct()
     kept = scan_sequencefile(spark, archive).join(replaced, reading == F.col("reading"), "left_anti")
     return weather_sort(materialize(kept.unionByName(new)), archive, n=n, codec=codec, mode="overwrite")
+
+
+def indexed_archive(
+    lines: DataFrame,
+    dst: str,
+    n: int = 100,
+    quarantine: str | None = None,
+    codec: str = "zlib",
+    sources: tuple[str, ...] = (),
+    on_error: str = "fail",
+) -> DataFrame:
+    """Sort the valid readings of weather lines into at most n SequenceFiles
+    under ``dst/data`` and write an index of their temperatures to ``dst/index``.
+
+    The index (Parquet: key, n_records, first_pos, file) comes from the exact
+    number of readings at each temperature, of which there are at most 19,999.
+    So no file holds more than an n-th of all readings and one temperature
+    besides, whatever n.  Returns the index; see :func:`archived_readings`.
+    """
+    spark = lines.sparkSession
+    _check_new(spark, dst, sources)
+    if quarantine:
+        _check_new(spark, quarantine, sources)
+        quarantine_weather(lines).write.mode("error").parquet(quarantine)
+    pairs = weather_pairs(only_good(lines, ~is_bad(F.col("line")), F.col("line"), "drop" if quarantine else on_error))
+    keys = pairs.groupBy("key").agg(F.count("*").alias("n_records"))
+    before = F.sum("n_records").over(Window.orderBy("key")) - F.col("n_records")
+    keys = keys.select("key", "n_records", (before + 1).alias("first_pos"), F.sum("n_records").over(Window.partitionBy()).alias("m"))
+    share = F.floor((F.col("first_pos") - 1) * n / F.col("m"))
+    index = keys.select("key", "n_records", "first_pos", (F.dense_rank().over(Window.orderBy(share)) - 1).alias("file"))
+    index = materialize(index)
+    files = (index.agg(F.max("file")).first()[0] or 0) + 1
+    laid = place(join_small(pairs, index.select("key", "file"), "key"), F.col("file"), files, [F.asc("key"), F.asc("value")])
+    sink_sequencefile(laid, f"{dst}/data", codec=codec)
+    index.write.mode("error").parquet(f"{dst}/index")
+    return index
+
+
+def archived_readings(spark: SparkSession, archive: str, temperature: int) -> DataFrame:
+    """``key, value`` of the readings at one temperature; opens the one file that
+    has them."""
+    found = spark.read.parquet(f"{archive}/index").where(F.col("key") == temperature).first()
+    files = data_files(spark, f"{archive}/data")
+    return scan_sequencefile(spark, files[found["file"] if found else 0]).where(F.col("key") == temperature)

@@ -25,7 +25,7 @@ from tallyloom.operators.layout import (
     unseeded_split_points,
 )
 from tallyloom.operators.sketches import approx_quantiles, distinct_estimate
-from tallyloom.operators.timeseries import consecutive_gaps, seasonal_fit, zscore_outliers
+from tallyloom.operators.timeseries import consecutive_gaps, level_runs, seasonal_fit, zscore_outliers
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
 from tallyloom.session import fresh_dir, tasks_for
@@ -410,7 +410,7 @@ def weather_by_year_layout(spark: SparkSession, base: str) -> DataFrame:
     order = ["year", "key", "value"]
     dst = fresh_dir(spark, "weather_by_year")
     pairs.repartitionByRange(tasks_for(pairs), *order).sortWithinPartitions(*order).write.partitionBy("year").parquet(dst)
-    back = read_with_positions(spark, dst, by=["year"])
+    back = read_with_positions(spark, dst, by=["year"], schema=pairs.schema)
     return back.select(F.col("year").cast("int").alias("year"), "key", "value", "pos")
 
 
@@ -666,3 +666,17 @@ def seqfile_text_export(spark: SparkSession, base: str, n: int = 3) -> DataFrame
     jobs.job_weather_sort(spark, f"{work}/clean", f"{work}/sorted", n=n)
     export_sequencefile_text(spark, f"{work}/sorted", f"{work}/text")
     return scan_text_lines(spark, f"{work}/text", line_sep="\n")
+
+
+def station_break_points(spark: SparkSession, base: str, min_n: int = 24) -> DataFrame:
+    """Months at which a station's temperature level shifts, as after a move or
+    with a new instrument, and the level between shifts.
+
+    Levels are those of monthly means without the usual course of the year."""
+    means = valid_once(spark, base).groupBy("station_id", F.trunc("obs_ts", "month").alias("month")).agg(F.avg("temperature").alias("mean"))
+    same = Window.partitionBy("station_id", F.month("month"))
+    usual = means.select("station_id", "month", F.round(F.col("mean") - F.avg("mean").over(same), 6).alias("x"), F.count("*").over(same).alias("years"))
+    runs = level_runs(usual.where("years > 1"), "station_id", "month", "x", min_n)
+    return runs.select(
+        "station_id", "run", F.col("first").alias("first_month"), F.col("last").alias("last_month"), F.col("n").alias("n_months"), F.round("level", 4).alias("level")
+    )

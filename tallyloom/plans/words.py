@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import is_blank, token_count
 from tallyloom.operators.aggregate import detect_hot_keys, tokenize, word_count
+from tallyloom.operators.balance import balanced_buckets
+from tallyloom.operators.edits import intended_words
 from tallyloom.operators.joins import materialize
 from tallyloom.operators.layout import dictionary_bucket, sort_total_order, spread
 from tallyloom.operators.sketches import distinct_estimate, heavy_hitters
@@ -204,8 +206,8 @@ CORPUS_FILE_KEYWORDS_SQL = f"""
 WITH c AS (SELECT source_file, word, count(*) AS cnt FROM ({TOKENS_SQL}) GROUP BY ALL),
 f AS (SELECT word, count(*) AS n_files FROM c GROUP BY word),
 s AS (SELECT source_file, word, cnt, n_files,
-             round(cnt * ln((SELECT count(DISTINCT source_file) FROM c) / n_files), 6) AS score
-      FROM c JOIN f USING (word) WHERE n_files < (SELECT count(DISTINCT source_file) FROM c))
+             round(cnt * ln((SELECT count(DISTINCT source_file) FROM corpus_lines) / n_files), 6) AS score
+      FROM c JOIN f USING (word) WHERE n_files < (SELECT count(DISTINCT source_file) FROM corpus_lines))
 SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY score DESC, encode(word)) AS INT) AS rank,
        word, cnt, n_files, score
 FROM s QUALIFY rank <= 10
@@ -214,12 +216,13 @@ FROM s QUALIFY rank <= 10
 
 def corpus_file_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k words most typical of each file: frequent there, rare in others.
+    Files without a word count as others, too.
 
     Counts per file and word are stored once; how many files have a word then
     comes from those counts, and only k rows per file and task are ranked.
     """
     counts = materialize(word_count_per_file(spark, base))
-    total = counts.agg(F.count_distinct("source_file")).first()[0]
+    total = corpus(spark, base).agg(F.count_distinct("source_file")).first()[0]
     files = counts.groupBy("word").agg(F.count("*").alias("n_files")).where(F.col("n_files") < total)
     score = F.round(F.col("cnt") * F.ln(F.lit(total) / F.col("n_files")), 6)
     scored = counts.join(files, "word").withColumn("score", score)
@@ -365,3 +368,37 @@ def hot_word_share(spark: SparkSession, base: str) -> DataFrame:
         (F.col("cnt") / F.lit(max(total, 1))).alias("share"),
         (F.sum("cnt").over(window) / F.lit(max(total, 1))).alias("cum_share"),
     )
+
+
+def word_bucket_balance(spark: SparkSession, base: str, n: int = 4) -> DataFrame:
+    """Build a routing dictionary for all words that fills n outputs evenly,
+    store it as a table, and write the word count by it.
+
+    The routing is strict, so it also shows that no word is missing.
+    """
+    work = fresh_dir(spark, "word_bucket_balance")
+    counts = materialize(word_count_query(spark, base))
+    balanced_buckets(counts, n).select("word", "bucket").write.mode("error").parquet(f"{work}/dictionary")
+    dictionary = spark.read.schema("word STRING, bucket INT").parquet(f"{work}/dictionary")
+    jobs.route_counts(counts, dictionary, f"{work}/counts")
+    return jobs.read_routed_output(spark, f"{work}/counts")
+
+
+WORD_SPELLING_VARIANTS_SQL = f"""
+WITH c AS (SELECT word, cnt FROM ({WORD_COUNT_SQL}) WHERE word <> ''),
+-- What a deletion leaves: words one edit apart have a part in common.
+p AS (SELECT DISTINCT word, cnt, unnest(list_append(list_transform(range(1, length(word) + 1),
+             lambda i: left(word, i - 1) || substr(word, i + 1)), word)) AS part FROM c)
+SELECT w.word, w.cnt, v.word AS intended, v.cnt AS intended_cnt
+FROM p w JOIN p v ON w.part = v.part AND v.cnt >= 10 * w.cnt AND abs(length(w.word) - length(v.word)) <= 1
+WHERE list_bool_or(list_transform(range(0, least(length(w.word), length(v.word)) + 1), lambda i:
+      left(w.word, i) = left(v.word, i) AND substr(w.word, i + 1 + CAST(length(w.word) >= length(v.word) AS INT))
+                                          = substr(v.word, i + 1 + CAST(length(v.word) >= length(w.word) AS INT))))
+QUALIFY row_number() OVER (PARTITION BY w.word ORDER BY v.cnt DESC, encode(v.word)) = 1
+"""
+
+
+def word_spelling_variants(spark: SparkSession, base: str, ratio: int = 10) -> DataFrame:
+    """For each rare spelling the far more frequent word it probably stands for."""
+    counts = materialize(word_count_query(spark, base).where("word != ''"))
+    return intended_words(counts, ratio)

@@ -28,6 +28,11 @@ RECOMMENDED_CONF = {
 }
 
 
+# Spark numbers part files with five digits; with more tasks than that, the order
+# of their names would no longer be that of their rows.
+MAX_TASKS = 99_999
+
+
 def build_session(master: str | None = None, app_name: str = "tallyloom", **conf: str) -> SparkSession:
     """Create or reuse a session with the recommended settings plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
@@ -75,7 +80,7 @@ def estimated_bytes(df: DataFrame) -> int:
 def tasks_for(df: DataFrame, task_bytes: int = 256 << 20) -> int:
     """Tasks to sort and write a scan with: one per core, and more where each
     would get over ``task_bytes``."""
-    return max(default_tasks(df.sparkSession), -(-estimated_bytes(df) // task_bytes))
+    return min(MAX_TASKS, max(default_tasks(df.sparkSession), -(-estimated_bytes(df) // task_bytes)))
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

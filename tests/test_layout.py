@@ -6,6 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom.operators import layout
 from tallyloom.operators.layout import (
     dictionary_bucket,
     exact_split_points,
@@ -249,3 +250,27 @@ def test_file_is_the_output_that_holds_the_row(spark, tmp_dir):
     part = F.regexp_extract(F.col("_metadata.file_name"), "part-([0-9]+)", 1).cast("int")
     rows = spark.read.parquet(f"{tmp_dir}/out").select("k", "file", part.alias("part")).collect()
     assert len(rows) == 100 and all(r.file == r.part for r in rows)
+
+
+def test_range_bucket_with_very_many_split_points(spark):
+    splits = list(range(0, 3000, 3))
+    rows = spark.range(-5, 3010).select("id", range_bucket(F.col("id"), splits).alias("b")).collect()
+    assert all(r.b == sum(s <= r.id for s in splits) for r in rows)
+
+
+def test_a_thousand_outputs_are_even(spark):
+    df = spark.range(100_000).select((F.col("id") * 7919 % 100_003).alias("k"), "id").repartition(4)
+    sizes = sort_total_order(df, [F.asc("k")], F.col("k"), n=1000, sample_id="id", positions=None).groupBy("file").count().collect()
+    assert len(sizes) > 950 and max(r["count"] for r in sizes) < 200
+
+
+def test_rows_that_reach_the_merging_task_do_not_grow_with_the_partitions(spark, monkeypatch):
+    seen = []
+    pick = layout._pick_ranked
+    monkeypatch.setattr(layout, "_pick_ranked", lambda sampled, n: (seen.append(sampled.count()), pick(sampled, n))[1])
+    for parts in (2, 64):
+        layout.sample_split_points(spark.range(0, 50_000, 1, parts), "id", "id", n=3, fraction=1.0, max_samples=100)
+    assert seen == [100, 100]
+    # A key that a third of the rows have counts as often as it occurs.
+    hot = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"))
+    assert layout.sample_split_points(hot, "k", "k", n=3, fraction=1.0, max_samples=20_000)[0] >= 7

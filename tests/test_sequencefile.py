@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources.paths import data_files
 from tallyloom.sources.sequencefile import (
+    changed_records,
     export_sequencefile_text,
+    scan_mixed_sequencefiles,
     scan_ordered_sequencefile,
     scan_sequencefile,
     sequencefile_header,
@@ -98,3 +100,36 @@ def test_positions_of_ordered_files(spark, tmp_dir):
     ordered = spark.createDataFrame(rows, "key int, value string").repartitionByRange(3, "key").sortWithinPartitions("key")
     sink_sequencefile(ordered, dst)
     assert sorted((r.pos, r.key) for r in scan_ordered_sequencefile(spark, dst).collect()) == [(i + 1, i) for i in range(50)]
+
+
+def test_small_numbers_stay_64_bit(spark, tmp_dir):
+    rows = [("a", 12), ("b", -1), ("", 2**40), ("é", -(2**63))]
+    for codec in ("zlib", "none"):
+        path = os.path.join(tmp_dir, codec)
+        sink_sequencefile(spark.createDataFrame(rows, "key string, value long").repartition(2), path, codec=codec)
+        back = scan_sequencefile(spark, path)
+        assert dict(back.dtypes) == {"key": "string", "value": "bigint"}
+        assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_odd_folder_names_and_files_of_several_types(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "a, b {c,d} [e]")
+    sink_sequencefile(spark.createDataFrame([(1, "x")], "key int, value string").coalesce(1), folder)
+    assert [tuple(r) for r in scan_sequencefile(spark, folder).collect()] == [(1, "x")]
+    other = os.path.join(tmp_dir, "other")
+    sink_sequencefile(spark.createDataFrame([("w", 5)], "key string, value long").coalesce(1), other)
+    (name,) = [f for f in os.listdir(other) if f.startswith("part")]
+    os.rename(os.path.join(other, name), os.path.join(folder, "words"))
+    with pytest.raises(ValueError, match="different types.*words"):
+        scan_sequencefile(spark, folder)
+    got = sorted(map(tuple, scan_mixed_sequencefiles(spark, folder).collect()))
+    assert got == [("int", "string", "1", "x"), ("string", "bigint", "w", "5")]
+
+
+def test_changed_records_count_copies(spark):
+    old = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, None)], "key int, value string")
+    new = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "key int, value string")
+    got = {tuple(r) for r in changed_records(old, new).collect()}
+    assert got == {(1, "a", 2, 1), (3, None, 1, 0), (3, "c", 0, 1)}
+    assert {(k, v, m, n) for k, v, n, m in map(tuple, changed_records(new, old).collect())} == got
+    assert changed_records(old, old).count() == 0

@@ -8,7 +8,8 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tallyloom.plans import archive, keys, persons, streams, weather, words
+from tallyloom.plans import archive, jobs, keys, persons, streams, weather, words
+from tallyloom.sources.tables import SCHEMAS
 
 TABLES = ["corpus_lines", "word_buckets", "key_values", "staff_lines", "ncdc_lines"]
 
@@ -23,6 +24,7 @@ CASES = [
     (words.corpus_file_stats, words.CORPUS_FILE_STATS_SQL),
     (words.corpus_repeated_lines, words.CORPUS_REPEATED_LINES_SQL),
     (words.corpus_file_keywords, words.CORPUS_FILE_KEYWORDS_SQL),
+    (words.word_spelling_variants, words.WORD_SPELLING_VARIANTS_SQL),
     (words.word_bucket_route, words.WORD_BUCKET_ROUTE_SQL),
     (words.word_bucket_totals, words.WORD_BUCKET_TOTALS_SQL),
     (words.word_count_routed, words.WORD_COUNT_ROUTED_SQL),
@@ -304,3 +306,45 @@ def test_station_time_order_cuts_hot_stations_evenly(spark, scale):
     sizes, groups, file_of = Counter(files), Counter((r.station_id, r.obs_ts) for r in rows), {}
     assert all(file_of.setdefault((r.station_id, r.obs_ts), r.file) == r.file for r in rows)
     assert max(sizes.values()) <= 1.5 * len(rows) / 20 + max(groups.values())
+
+
+def test_archive_index_finds_every_reading_in_one_file(spark, scale):
+    base, con = scale
+    rows = sorted(archive.weather_archive_index(spark, base, n=10).collect())
+    counts = con.sql(f"SELECT temperature, count(*) FROM ({weather.VALID_SQL}) GROUP BY 1 ORDER BY 1").fetchall()
+    assert [(r.key, r.n_records) for r in rows] == counts
+    sizes, before = Counter(), 0
+    for r in rows:
+        assert r.first_pos == before + 1
+        before += r.n_records
+        sizes[r.file] += r.n_records
+    assert [r.file for r in rows] == sorted(r.file for r in rows) and set(sizes) == set(range(len(sizes)))
+    assert max(sizes.values()) <= before / 10 + max(n for _, n in counts)
+
+
+def test_archived_readings_open_one_file(spark, scale, tmp_dir):
+    base, _ = scale
+    jobs.indexed_archive(weather.ncdc(spark, base), f"{tmp_dir}/archive", n=5, on_error="drop")
+    pairs = weather.valid(spark, base).where("temperature = 100")
+    got = jobs.archived_readings(spark, f"{tmp_dir}/archive", 100)
+    assert sorted(r.value for r in got.collect()) == sorted(r.line for r in pairs.select("line").collect())
+    with pytest.raises(FileExistsError):
+        jobs.indexed_archive(weather.ncdc(spark, base), f"{tmp_dir}/archive", on_error="drop")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [words.word_count_routed, words.word_bucket_balance, words.word_spelling_variants, words.corpus_file_keywords, weather.weather_by_year_layout]
+    + [archive.weather_station_time_order, archive.weather_archive_index, weather.station_break_points, weather.weather_total_sort],
+)
+def test_empty_tables_give_no_rows(spark, tmp_dir, query):
+    for name in ("ncdc_lines", "corpus_lines", "word_buckets"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{tmp_dir}/{name}.parquet")
+    assert query(spark, tmp_dir).count() == 0
+
+
+def test_a_file_without_words_counts_as_a_file(spark, tmp_dir):
+    rows = [(1, "a", 1, "x x y"), (2, "b", 1, "x z"), (3, "blank", 1, "   ")]
+    spark.createDataFrame(rows, SCHEMAS["corpus_lines"]).write.parquet(f"{tmp_dir}/corpus_lines.parquet")
+    got = {(r.source_file, r.word): r.score for r in words.corpus_file_keywords(spark, tmp_dir).collect()}
+    assert got == {("a", "x"): round(2 * math.log(3 / 2), 6), ("a", "y"): round(math.log(3), 6), ("b", "x"): round(math.log(3 / 2), 6), ("b", "z"): round(math.log(3), 6)}

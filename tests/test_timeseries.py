@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tallyloom.operators.timeseries import consecutive_gaps, seasonal_fit, zscore_outliers
+from tallyloom.operators.timeseries import best_cuts, consecutive_gaps, level_runs, seasonal_fit, zscore_outliers
 
 
 def test_gaps_match_brute_force(spark):
@@ -107,3 +107,24 @@ def test_seasonal_fit_of_one_or_two_days_of_the_year(spark):
     for day, mean in ((5, 0), (186, 50)):
         w = 2 * math.pi * (day - 1) / 365.25
         assert abs(got["two"].a + got["two"].b * math.cos(w) + got["two"].c * math.sin(w) - mean) < 1e-6
+
+
+def test_best_cuts_match_a_search_over_all_cuts():
+    rng = random.Random(3)
+    for _ in range(30):
+        x, penalty = np.array([float(rng.choice([0, 0, 1, 5])) for _ in range(rng.randint(1, 9))]), rng.choice([0.0, 0.5, 2.0])
+        ways = []
+        for mask in range(1 << (len(x) - 1)):
+            starts = [0] + [i for i in range(1, len(x)) if mask >> (i - 1) & 1]
+            runs = [x[i:j] for i, j in zip(starts, [*starts[1:], len(x)])]
+            ways.append((round(sum(((r - r.mean()) ** 2).sum() + penalty for r in runs), 6), len(starts), starts))
+        assert best_cuts(x, penalty) == min(ways)[2]
+
+
+def test_level_runs_find_planted_shifts(spark):
+    rng = random.Random(8)
+    month = lambda i: dt.date(1901 + i // 12, i % 12 + 1, 1)
+    rows = [("moved", month(i), (0.0 if i < 40 else 60.0) + rng.gauss(0, 5)) for i in range(100)]
+    rows += [("still", month(i), rng.gauss(0, 5)) for i in range(100)] + [("flat", month(i), 1.0) for i in range(30)] + [("short", month(i), 1.0) for i in range(23)]
+    got = sorted(tuple(r)[:5] for r in level_runs(spark.createDataFrame(rows, "s string, m date, x double"), "s", "m", "x").collect())
+    assert got == [("flat", 1, month(0), month(29), 30), ("moved", 1, month(0), month(39), 40), ("moved", 2, month(40), month(99), 60), ("still", 1, month(0), month(99), 100)]
