@@ -15,6 +15,8 @@ ALIKE = 0.75
 FIELD = 3
 # Earliest lines of a bucket that the others are compared with at first.
 HEADS = 8
+# Lines that are broadcast at most, 24 bytes each.
+BROADCAST_ROWS = 1_000_000
 
 
 def masked(line: Column) -> Column:
@@ -23,25 +25,39 @@ def masked(line: Column) -> Column:
     Lines of no more words than the leading ones keep their digits: a number
     alone says nothing about another number.
     """
-    line = F.trim(F.regexp_replace(line, "\r$", ""))
+    line = F.trim(F.rtrim(line, F.lit("\r")))
     return F.when(line.rlike("[0-9]") & line.rlike(f"^([^ ]* ){{{DEPTH}}}"), F.regexp_replace(line, "[^ ]*[0-9][^ ]*", "*")).otherwise(line)
 
 
+def masked_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, line) of each different line of each document that isn't
+    blank: the masked text and its hash."""
+    lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
+    lines = lines.select("doc_id", masked(F.col("text")).alias("text")).where(F.col("text").rlike(r"\S"))
+    return lines.select("doc_id", "text", F.xxhash64("text").alias("line"))
+
+
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, leaf, words) of each different line of each document.
+    """(doc_id, line, leaf) of each different line of each document.
 
-    ``line`` is the hash of the masked line, ``leaf`` that of its number of
-    words and leading words, ``words`` those of the words after them.  Lines
-    that are too short for a variable word have neither; blank ones are left
-    out.
+    ``leaf`` is the hash of the line's number of words and its leading words;
+    lines that are too short for a variable word have none.
     """
-    lines = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("text"))
-    lines = lines.select("doc_id", masked(F.col("text")).alias("text")).where(F.col("text").rlike(r"\S"))
-    lines = lines.select("doc_id", F.xxhash64("text").alias("line"), F.split("text", " ").alias("words"))
-    size, long_ = F.size("words"), _may_differ(F.size("words") - DEPTH) > 0
-    leaf = F.when(long_, F.xxhash64(size, F.slice("words", 1, DEPTH)))
-    words = F.when(long_, F.transform(F.slice("words", DEPTH + 1, size), lambda w: F.hash(w)))
-    return lines.select("doc_id", "line", leaf.alias("leaf"), words.alias("words"))
+    size = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1
+    leaf = F.when(_may_differ(size - DEPTH) > 0, F.xxhash64(size, F.substring_index("text", " ", DEPTH)))
+    return masked_lines(docs).select("doc_id", "line", leaf.alias("leaf"))
+
+
+def with_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``lines`` (line, leaf, first) with ``words``, the hashes of the words after
+    the leading ones, taken from the texts once more.
+
+    Few lines need them, so these go to the texts as long as there are few.
+    """
+    small = lines.count() <= BROADCAST_ROWS
+    found = masked_lines(docs).withColumnRenamed("doc_id", "first").join(F.broadcast(lines) if small else lines, ["line", "first"])
+    words = F.transform(F.slice(F.split("text", " "), DEPTH + 1, F.length("text")), lambda w: F.hash(w))
+    return found.select("line", "leaf", "first", words.alias("words")).dropDuplicates(["line"])
 
 
 def _may_differ(size: Column) -> Column:
@@ -98,13 +114,13 @@ def template_heads(lines: DataFrame) -> DataFrame:
         heads *= 4
 
 
-def recurring_lines(lines: DataFrame) -> DataFrame:
+def recurring_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """(line, first) of lines whose template stands in several documents, with
-    the smallest of their ids."""
-    each = lines.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    each = stored(each, "lines")
+    the smallest of their ids.  ``lines`` are the parsed lines of ``docs``."""
+    each = stored(lines.groupBy("line").agg(F.min("leaf").alias("leaf"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "lines")
     mixed = each.where("leaf is not null").groupBy("leaf").count().where("count > 1").select("leaf")
-    heads = template_heads(stored(each.join(stored(mixed, "mixed-leaves"), "leaf").select("line", "leaf", "words", "first"), "mixed-lines"))
+    mixed = stored(each.join(stored(mixed, "mixed-leaves"), "leaf").select("line", "leaf", "first"), "mixed-lines")
+    heads = template_heads(stored(with_words(docs, mixed), "mixed-lines"))
     whole = each.select("line", "first", "last").join(stored(heads, "templates"), "line", "left")
     return whole.select("line", F.coalesce("head_first", "first").alias("first"), "last").where("first != last").select("line", "first")
 
@@ -120,7 +136,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     stays null.  Repeated rows count as one document and are all treated alike.
     """
     lines = stored(parse_lines(docs), "parsed-lines")
-    again = lines.select("doc_id", "line").join(stored(recurring_lines(lines), "recurring-lines"), "line").where("doc_id != first")
+    again = lines.select("doc_id", "line").join(stored(recurring_lines(docs, lines), "recurring-lines"), "line").where("doc_id != first")
     drops = again.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_lines"))
     rows = docs.select(F.struct(*docs.columns).alias("row")).join(stored(drops, "line-drops"), F.col("row.doc_id") == F.col("_doc"), "left")
     whole = F.split("row.text", "\n")
