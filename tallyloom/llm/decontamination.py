@@ -41,40 +41,52 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def _stride(sizes: list[int]) -> int:
-    """The widest step at which every match still has a shingle in common.
+def least_hits(size: int, step: int) -> int:
+    """How many of an item's ``size`` shingles are met at least in a window with
+    a similarity of 0.8 if only each ``step``-th place of the text is looked at.
 
-    Windows with a similarity of 0.8 lack at most a ninth of an item's
-    shingles, so of n shingles taken at each s-th word one is shared if there
-    are more than n / 9 of them.
+    A window of m shingles has at most (5m - 4 size) / 9 that the item lacks.
     """
-    return max(s for s in range(1, 9) if s == 1 or all(9 * (n // s) > n for n in sizes))
+    return min(m // step - (5 * m - 4 * size) // 9 for m in range(-(-4 * size // 5), size + 1))
 
 
 def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, text_hash, start, length, shingles): the places of ``docs``
     that may hold an item, as windows of the item's length.
 
-    A window is placed wherever a document has a shingle of an item.  The
-    items' shingles are broadcast in parts of a fixed size.
+    Documents are searched for shingles of items at each n-th word, with the
+    widest step that no match can slip through.  Around the hits, a window is
+    placed at every start that has as many hits as a match must have, so the
+    parts of an item may stand in any order.  The items' shingles are broadcast
+    in parts of a fixed size.
     """
-    seeds = items.select("length", F.posexplode("shingles").alias("offset", "seed")).groupBy("seed", "offset", "length").count().drop("count")
-    seeds = stored(seeds, "item-shingles")
-    sizes = [r[0] - SHINGLE + 1 for r in items.select("length").distinct().collect()]
-    parts = -(-seeds.count() // BROADCAST_ROWS)
+    seeds = stored(items.select("length", F.explode("shingles").alias("seed")).distinct(), "item-shingles")
+    lengths = sorted(r[0] for r in items.select("length").distinct().collect())
+    sizes = [length - SHINGLE + 1 for length in lengths]
+    step = max(s for s in range(1, 9) if s == 1 or all(least_hits(n, s) > 0 for n in sizes))
+    enough = F.coalesce(*(F.when(F.col("length") == length, least_hits(n, step)) for length, n in zip(lengths, sizes)), F.lit(1))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
-    step = _stride(sizes)
     placed = texts.select("*", F.posexplode(shingles_of(F.col("words"), step)).alias("turn", "seed"))
+
+    # The starts of all windows over a hit lie in one or two cells of an item's length.
+    length, at, size = F.col("length"), F.col("turn") * step, F.col("length") - (SHINGLE - 1)
+    cells = F.sequence(F.floor(F.greatest(at - size + 1, F.lit(0)) / length).cast("int"), F.floor(at / length).cast("int"))
+    parts = max(1, -(-seeds.count() // BROADCAST_ROWS))
     found = None
     for part in range(parts):
         own = seeds.where(F.pmod("seed", F.lit(parts)) == part)
-        start = F.greatest(F.lit(0), F.least(F.col("turn") * step - F.col("offset"), F.size("words") - F.col("length")))
-        hits = placed.join(F.broadcast(own), "seed").select("doc_id", "text_hash", start.alias("start"), "length", F.slice("words", start + 1, F.col("length")).alias("window"))
+        hits = placed.join(F.broadcast(own), "seed").select("doc_id", "text_hash", "words", "length", at.alias("at"), F.explode(cells).alias("cell"))
+        last = F.greatest(F.size("words") - length, F.lit(0))
+        hits = hits.select("doc_id", "text_hash", "length", "cell", "at", last.alias("last"), F.slice("words", F.col("cell") * length + 1, 2 * length).alias("stretch"))
         found = hits if found is None else found.union(hits)
-    if found is None:
-        found = texts.where("false").select("doc_id", "text_hash", F.lit(0).alias("start"), F.lit(0).alias("length"), F.col("words").alias("window"))
-    windows = found.groupBy("doc_id", "text_hash", "start", "length").agg(F.first("window").alias("window"))
-    return windows.select("doc_id", "text_hash", "start", "length", shingles_of(F.col("window")).alias("shingles"))
+    first = F.col("cell") * length
+    stretches = found.where(first <= F.col("last")).groupBy("doc_id", "text_hash", "length", "cell", "last")
+    stretches = stretches.agg(F.first("stretch").alias("stretch"), F.collect_set("at").alias("hits"))
+    met = lambda start: F.size(F.filter("hits", lambda hit: (hit >= start) & (hit < start + size)))
+    starts = F.filter(F.sequence(first, F.least(first + length - 1, F.col("last"))), lambda start: met(start) >= enough)
+    stretches = stretches.select("doc_id", "text_hash", "length", first.alias("first"), shingles_of(F.col("stretch")).alias("all"), starts.alias("starts"))
+    windows = stretches.select("doc_id", "text_hash", "length", "first", "all", F.explode("starts").alias("start"))
+    return windows.select("doc_id", "text_hash", "start", "length", F.slice("all", F.col("start") - F.col("first") + 1, size).alias("shingles"))
 
 
 def close_fingerprints(windows: DataFrame, items: DataFrame, radius: int = RADIUS) -> DataFrame:

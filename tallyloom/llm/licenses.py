@@ -68,9 +68,14 @@ class Notice:
 
     def find(self, text: bytes) -> Iterator[tuple[int, int, int]]:
         """(start, end, errors) of the places where the notice stands."""
-        for low, high in self.windows(text):
-            for match in self.pattern.finditer(text, low, min(high, len(text))):
+        ranges = [(low, min(high, len(text))) for low, high in self.windows(text)]
+        while ranges:
+            low, high = ranges.pop()
+            match = self.pattern.search(text, low, high)
+            if match:
                 yield match.start(), match.end(), sum(match.fuzzy_counts)
+                # This is the best place; others may be before and after it, and share a blank with it.
+                ranges += [(low, match.start() + 1), (match.end() - 1, high)]
 
 
 def scan(text: bytes, phrases: list[tuple[bytes, str]], notices: list[Notice]) -> tuple:
