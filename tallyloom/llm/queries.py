@@ -25,8 +25,8 @@ def tokenizer_file() -> str:
 
 
 def license_notices(spark: SparkSession, base: str) -> DataFrame:
-    """Licences named in each document."""
-    return licenses.scan_licenses(table(spark, base, "documents")).drop("notices")
+    """Licences named in each document, and where their notices stand."""
+    return licenses.scan_licenses(table(spark, base, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -48,13 +48,26 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(F.regexp_replace(host, r"^(www|m)\.|:(80|443)$", ""), path))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """A link's target as a whole URL, seen from the page at ``url``."""
+    host, path = host_and_path(url)
+    folder = F.regexp_replace(path, "[^/]*$", "")
+    local = F.when(target.startswith("/"), target).when(target.rlike("^([?#]|$)"), path).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), target))
+    up = lambda done: F.when(F.size(done) > 1, F.slice(done, 1, F.size(done) - 1)).otherwise(done)
+    walk = lambda done, step: F.when(step == "..", up(done)).when(step == ".", done).otherwise(F.array_append(done, step))
+    local = F.array_join(F.aggregate(F.split(local, "/"), F.array().cast("array<string>"), walk), "/")
+    whole = F.when(target.startswith("//"), F.concat(F.lit("http:"), target)).when(host != "", F.concat(F.lit("http://"), host, local))
+    return F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target).otherwise(whole)
+
+
 def declared_links(pages: DataFrame) -> DataFrame:
     """(address, other): canonical links and redirects that pages declare."""
     tag = lambda words: F.when(F.contains(_small(F.col("html")), F.lit(words[0])), F.regexp_extract("html", f"(?i)<{words[1]}[^>]*>", 0))
     tags = F.array(tag(("canonical", r"link\b[^>]*\bcanonical\b")), tag(("http-equiv", r"meta\b[^>]*\bhttp-equiv=.?refresh\b")))
-    links = pages.select(address(F.col("url")).alias("address"), F.explode(tags).alias("tag")).where("tag != ''")
-    target = address(F.regexp_extract("tag", r"(?i)(?:href=[\"']?|url=)\s*([^\"'\s>]+)", 1))
-    return links.select("address", target.alias("other"))
+    links = pages.select("url", F.explode(tags).alias("tag")).where("tag != ''")
+    target = F.regexp_extract("tag", r"(?i)(?:href=[\"']?|url=)\s*([^\"'\s>]+)", 1)
+    links = links.select("url", target.alias("target")).where("target != ''")
+    return links.select(address(F.col("url")).alias("address"), address(resolved(F.col("target"), F.col("url"))).alias("other"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = None) -> DataFrame:

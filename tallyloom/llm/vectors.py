@@ -15,6 +15,8 @@ from tallyloom.llm.storage import stored
 # Vectors of one cell that one task compares with as many others.
 CELL = 16_384
 MOST_PIVOTS = 1024
+# Vectors whose rows have no id are numbered from here on, beyond all ids.
+NAMELESS = 1 << 62
 # Single-precision cosines this close to the limit are computed again.
 MARGIN = 1e-5
 
@@ -122,7 +124,8 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
     that links reach, and ``kept`` marks the row that has it.  Vectors that
     are null, zero, or hold a null or a non-finite number link with nothing;
     neither do vectors of different dimensions.  Equal vectors are compared
-    once.  Rows with a null id count as links but name no component.
+    once.  Rows with a null id count as links but name no component; one that
+    only such rows make up has none.  Ids have to be below 2**62.
     """
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
@@ -136,12 +139,12 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
 
     rows = stored(rows.mapInArrow(pack, "vec_id long, vector binary"), "vectors")
     same = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("weight"))
-    points = stored(same.withColumn("node", F.coalesce("first", F.xxhash64("vector"))), "points")
+    points = stored(same.withColumn("node", F.coalesce("first", NAMELESS + F.pmod(F.xxhash64("vector"), F.lit(NAMELESS)))), "points")
     pivots = choose_pivots(points, max(1, min(MOST_PIVOTS, points.count() // CELL)))
     found = stored(links_within_cells(cell_rows(points, pivots, float(np.sqrt(2 - 2 * least))), least), "links")
     groups = connected_components(found.where("node != root").select("node", "root")).withColumnRenamed("component", "root")
     total = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = points.join(total, "node", "left").join(groups, "node", "left").select("vector", F.coalesce("links", F.lit(0)).alias("links"), "weight", F.coalesce("root", "node").alias("component_id"))
     out = rows.join(stored(named, "named-vectors"), "vector", "left")
-    component = F.coalesce("component_id", "vec_id")
+    component = F.when(F.col("component_id").isNull(), F.col("vec_id")).when(F.col("component_id") < NAMELESS, F.col("component_id"))
     return out.select("vec_id", F.coalesce(F.col("links") + F.col("weight") - 1, F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))

@@ -44,6 +44,15 @@ def test_similar_vectors_match_all_pairs(spark, monkeypatch, cell):
     assert vectors.similar_vectors(df.where("false")).count() == 0
 
 
+def test_vectors_without_ids_name_no_component(spark):
+    rows = [(i if i % 4 == 1 else None, [1.0, i / 1000]) for i in range(20)] + [(None, [-1.0, 0.0]), (None, [-1.0, 0.1]), (None, None), (50, None)]
+    found = vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    big, pair, alone = ([r for r in found if r.n_links == n] for n in (19, 1, 0))
+    assert len(big) == 20 and {r.component_id for r in big} == {1} and sum(r.kept for r in big) == 1
+    assert [tuple(r) for r in pair] == [(None, 1, None, True)] * 2
+    assert sorted(map(tuple, alone), key=repr) == [(50, 0, 50, True), (None, 0, None, True)]
+
+
 RULES = [urls.Rule("org", "/", "allow"), urls.Rule("bad.org", "/x", "block"), urls.Rule("com", "/ads/", "block")]
 
 
@@ -68,3 +77,17 @@ def test_rules_hosts_and_aliases(spark):
     moved = spark.createDataFrame([("http://x.net/1", "http://y/"), ("http://y", "http://a.com/ads/9")], "old string, new string")
     more = spark.createDataFrame([(1, "http://x.net/1", None), (2, "http://a.com/ads/9", None)], "page_id long, url string, html string")
     assert {r.verdict for r in urls.judge_urls(more, RULES, moved).collect()} == {"block"}
+
+
+def test_relative_links_are_seen_from_their_page(spark):
+    page = "https://A.net/x/y/page.html?q#f"
+    targets = {
+        "/ads/1": "a.net/ads/1", "//b.com/ads/": "b.com/ads", "z": "a.net/x/y/z", "./z/./w": "a.net/x/y/z/w", "../z": "a.net/x/z", "../../../z": "a.net/z", "?p=2": "a.net/x/y/page",
+        "#top": "a.net/x/y/page", "http://c.org/1": "c.org/1", "mailto:me": None,
+    }
+    rows = spark.createDataFrame([(t, page) for t in targets], "target string, url string")
+    got = {r[0]: r[1] for r in rows.select("target", urls.address(urls.resolved(rows.target, rows.url))).collect()}
+    assert got == targets
+    html = '<link href="/ads/1" rel="canonical">'
+    pages = spark.createDataFrame([(1, "http://a.com/p", html), (2, "http://a.com/ads/1", ""), (3, "no scheme", html)], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in urls.judge_urls(pages, RULES).collect()} == {1: "block", 2: "block", 3: "allow"}
