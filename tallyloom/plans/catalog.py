@@ -25,6 +25,7 @@ REPORTS: dict[str, Report] = {
     "corpus_file_stats": words.corpus_file_stats,
     "corpus_repeated_lines": words.corpus_repeated_lines,
     "corpus_file_keywords": words.corpus_file_keywords,
+    "corpus_repeated_passages": words.corpus_repeated_passages,
     "word_bucket_route": words.word_bucket_route,
     "word_bucket_totals": words.word_bucket_totals,
     "word_bucket_balance": words.word_bucket_balance,

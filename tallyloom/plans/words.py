@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import is_blank, token_count
-from tallyloom.operators.aggregate import detect_hot_keys, tokenize, word_count
+from tallyloom.operators.aggregate import dedup_copies, detect_hot_keys, tokenize, word_count
 from tallyloom.operators.balance import balanced_buckets
 from tallyloom.operators.edits import intended_words
 from tallyloom.operators.joins import materialize
 from tallyloom.operators.layout import dictionary_bucket, sort_total_order, spread
+from tallyloom.operators.passages import shared_passages
 from tallyloom.operators.sketches import distinct_estimate, heavy_hitters
 from tallyloom.operators.topk import top_k
 from tallyloom.plans import jobs
@@ -230,6 +231,13 @@ def corpus_file_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFra
     return best.select("source_file", "rank", "word", "cnt", "n_files", "score")
 
 
+def corpus_repeated_passages(spark: SparkSession, base: str, min_words: int = 8) -> DataFrame:
+    """Passages that a file shares with another one, such as quotations and
+    reprints, at their full length and over line ends."""
+    lines = dedup_copies(corpus(spark, base), "line_id", None).withColumnRenamed("source_file", "file")
+    return shared_passages(lines, min_words).withColumnRenamed("file", "source_file")
+
+
 ROUTED_SQL = f"""
 SELECT c.word, c.cnt, coalesce(b.bucket, {DEFAULT_BUCKET}) AS bucket
 FROM ({WORD_COUNT_SQL}) c LEFT JOIN word_buckets b ON c.word = b.word
