@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from tallyloom.llm.storage import stored
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
-# Words whose ids a task remembers.
-REMEMBERED = 1_000_000
+# Bytes that a task remembers words and their ids in, and what each takes besides.
+REMEMBERED = 256 << 20
+OVERHEAD = 200
+# Counts of pieces, one for each length and task, that are broadcast at most.
+BROADCAST_ROWS = 1_000_000
 
 
 class WordEncoder:
@@ -44,6 +47,7 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
@@ -51,9 +55,12 @@ class WordEncoder:
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
-            if len(self.known) > REMEMBERED:
+            if self.size > REMEMBERED:
                 self.known.clear()
-            self._learn({w for w in words if w not in self.known})
+                self.size = 0
+            new = {w for w in words if w not in self.known}
+            self._learn(new)
+            self.size += sum(len(w) + len(self.known[w]) + OVERHEAD for w in new)
             return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
@@ -144,20 +151,24 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int = 4096
     """(pattern, times) that together hold exactly the given pieces.
 
     The linear program works on lengths rounded up to one of ``sizes`` steps.
-    Each of its patterns is then filled with pieces of those sizes, longest
+    Each of its patterns, those of the longest pieces first, is then filled with pieces of those sizes, longest
     first, all but the last; the room that this leaves goes to the longest that
-    fits, whatever its size.  What is left over is packed by best fit alone.
+    fits, whatever its size.  A pattern is used as long as that leaves no room at
+    all.  What is left over is packed by best fit alone.
     """
     left, plan = counts.astype(np.int64).copy(), []
     size = -(-lengths * sizes // capacity) - 1
 
-    def fill(pattern: np.ndarray, most: int) -> int:
-        """Add the longest pieces that fit, then repeat the sequence."""
+    def fill(pattern: np.ndarray, most: int, spare: int = capacity) -> int:
+        """Add the longest pieces that fit, then repeat the sequence, unless it
+        has more than ``spare`` room left."""
         room = capacity - int(pattern @ lengths)
         while len(fits := np.flatnonzero((left > pattern) & (lengths <= room))):
             at = fits[-1]
             pattern[at] += min(left[at] - pattern[at], room // lengths[at])
             room = capacity - int(pattern @ lengths)
+        if room > spare:
+            return 0
         used = pattern > 0
         times = int(min(most, (left[used] // pattern[used]).min()))
         left[used] -= pattern[used] * times
@@ -165,7 +176,7 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int = 4096
         return times
 
     demand = np.bincount(size, counts, minlength=sizes)
-    for outline, share in fractional_patterns(demand):
+    for outline, share in sorted(fractional_patterns(demand), key=lambda mix: tuple(-mix[0][::-1])):
         times = int(share)
         while times > 0:
             pattern = np.zeros(len(lengths), np.int64)
@@ -173,9 +184,10 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int = 4096
                 own = np.flatnonzero((size == step) & (left > pattern))
                 if len(own):
                     pattern[own[-1]] += 1
-            if not pattern.any():
+            done = fill(pattern, times, spare=0) if pattern.any() else 0
+            if not done:
                 break
-            times -= fill(pattern, times)
+            times -= done
     while left.any():
         fill(np.zeros(len(lengths), np.int64), int(left.max()))
     return plan
@@ -221,7 +233,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
     lengths, counts = (np.array([r[i] for r in total], np.int64) for i in (0, 1))
     slots = Slots(lengths, plan_sequences(lengths, counts, capacity))
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
-    ranked = pieces.join(each.select("length", "part", earlier.alias("earlier")), ["length", "part"])
+    before = each.select("length", "part", earlier.alias("earlier"))
+    ranked = pieces.join(before if each.count() <= BROADCAST_ROWS else before.hint("merge"), ["length", "part"])
     columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

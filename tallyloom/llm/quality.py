@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 # its own kind; capitals, digits, other bytes, line ends and blanks are one each.
 SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 KINDS = 64
+# Letters besides ASCII count by four of their bytes in a row as well, about two
+# neighbouring letters, hashed to so many terms.
+LETTERS = 1024
+NEIGHBOURS = KINDS * KINDS + LETTERS
 # Steps of the measure of how rich a text's vocabulary is for its length.
 RICHNESS = 12
 RICHNESS_WEIGHT = 0.7
-TERMS = KINDS * KINDS + RICHNESS
+TERMS = NEIGHBOURS + RICHNESS
 BLOCK = 512
 
 
@@ -38,18 +42,26 @@ _KIND = np.array([_kind(b) for b in range(256)], np.int64)
 
 
 def term_vector(text: bytes) -> np.ndarray:
-    """Square roots of the shares of each pair of neighbouring character kinds,
-    and one mark for the vocabulary's richness; all zero for an empty text."""
+    """Square roots of the shares of each pair of neighbouring character kinds and
+    of neighbouring letters besides ASCII, and one mark for the vocabulary's
+    richness; all zero for an empty text."""
     vector = np.zeros(TERMS, np.float32)
-    kinds = _KIND[np.frombuffer(text, np.uint8)]
+    raw = np.frombuffer(text, np.uint8)
+    kinds = _KIND[raw]
     words = text.lower().split()
     if len(kinds) > 1:
         pairs = np.bincount(kinds[:-1] * KINDS + kinds[1:], minlength=KINDS * KINDS)
         vector[: KINDS * KINDS] = np.sqrt(pairs / pairs.sum())
+        high = raw >= 128
+        rows = np.flatnonzero(high[:-3] & high[1:-2] & high[2:-1] & high[3:])
+        if len(rows):
+            four = sum(raw[rows + i].astype(np.uint32) << (8 * i) for i in range(4))
+            letters = np.bincount((four * np.uint32(2654435761)) >> 22, minlength=LETTERS)
+            vector[KINDS * KINDS : NEIGHBOURS] = np.sqrt(letters / pairs.sum())
     if words:
         # Distinct words grow more slowly than words, hence the power.
         rich = len(set(words)) / len(words) ** 0.85
-        vector[KINDS * KINDS + min(RICHNESS - 1, int(rich * 6))] = 1
+        vector[NEIGHBOURS + min(RICHNESS - 1, int(rich * 6))] = 1
     return vector
 
 
@@ -81,8 +93,8 @@ def _units(rows: np.ndarray) -> np.ndarray:
 
 
 def _weighted(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    pairs = _units(terms[:, : KINDS * KINDS] * weights)
-    return np.hstack([pairs, RICHNESS_WEIGHT * terms[:, KINDS * KINDS :]])
+    shares = _units(terms[:, :NEIGHBOURS] * weights)
+    return np.hstack([shares, RICHNESS_WEIGHT * terms[:, NEIGHBOURS:]])
 
 
 def fit_voters(docs: DataFrame, labels: DataFrame, sample: int = 3000, dimensions: int = 64, neighbours: int = 15) -> Voters:
@@ -106,7 +118,7 @@ def fit_voters(docs: DataFrame, labels: DataFrame, sample: int = 3000, dimension
     rows = known.mapInArrow(run, "doc_id long, quality int, terms binary").dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     labels_ = np.array(rows["quality"].to_pylist(), float)
     terms = np.frombuffer(b"".join(rows["terms"].to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)
-    weights = np.log(max(len(terms), 1) / (1 + (terms[:, : KINDS * KINDS] > 0).sum(0))).clip(0) + 0.1
+    weights = np.log(max(len(terms), 1) / (1 + (terms[:, :NEIGHBOURS] > 0).sum(0))).clip(0) + 0.1
     weighted = _weighted(terms, weights.astype(np.float32))
     axes = _leading_axes(weighted, dimensions)
     return Voters(weights.astype(np.float32), axes, _units(weighted @ axes), labels_, neighbours)
