@@ -51,6 +51,9 @@ def near_words(counts: DataFrame, least_length: int) -> DataFrame:
     common.  It also has the first or the last letters in common, which are part
     of the signature.  Words are joined on equal signatures and then compared.
     A pair that shares several signatures is taken at the first one alone.
+
+    The join is a merge join whatever size Spark expects: it doesn't count that
+    each word has many signatures, and would send them all through the driver.
     """
     half = least_length // 2
     rows = counts.select("word", "n", letter_parts(F.col("word")).alias("letters"), F.left("word", F.lit(half)).alias("start"))
@@ -62,7 +65,7 @@ def near_words(counts: DataFrame, least_length: int) -> DataFrame:
     first = F.coalesce(*(F.when(without(differ, cut) == 0, F.lit(2 * k)) for k, cut in enumerate(CUTS)))
     first = first + (F.col("a.start") != F.col("b.start")).cast("int")
     met = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.word") < F.col("b.word")) & (F.col("a.turn") == first)
-    pairs = a.join(b, met & (F.levenshtein("a.word", "b.word", 1) == 1))
+    pairs = a.join(b.hint("merge"), met & (F.levenshtein("a.word", "b.word", 1) == 1))
     both = [F.struct(F.col(f"{x}.word"), F.col(f"{x}.n"), F.col(f"{y}.word").alias("near"), F.col(f"{y}.n").alias("near_n")) for x, y in ("ab", "ba")]
     return pairs.select(F.inline(F.array(*both)))
 
@@ -70,11 +73,12 @@ def near_words(counts: DataFrame, least_length: int) -> DataFrame:
 def last_forms(forms: DataFrame) -> DataFrame:
     """(word, root): where each chain of (word, form) ends.
 
-    Every round doubles the stretch that a word has covered.
+    Every round doubles the stretch that a word has covered.  The links grow
+    with the vocabulary, so they are never broadcast.
     """
     links = stored(forms.select("word", F.col("form").alias("root")), "spelling-links")
     while True:
-        onward = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
+        onward = links.select(F.col("word").alias("root"), F.col("root").alias("next")).hint("merge")
         if links.join(onward, "root", "left_semi").isEmpty():
             return links
         links = stored(links.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "spelling-links")
@@ -98,5 +102,5 @@ def spelling_variants(words: DataFrame, least_length: int = 6, least_count: int
     form_n = F.when(-F.col("best.order") >= ratio * F.col("n"), -F.col("best.order"))
     forms = stored(near.select("word", "n_near", F.when(form_n.isNotNull(), F.col("best.near")).alias("form"), form_n.alias("form_n")), "spelling-forms")
     roots = last_forms(forms.where("form is not null"))
-    found = counts.join(forms, "word", "left").join(roots, "word", "left")
+    found = counts.join(forms.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
     return found.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n")

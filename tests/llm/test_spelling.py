@@ -4,8 +4,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyloom.llm.spelling import letter_runs, spelling_variants
+from tallyloom.llm.spelling import letter_runs, near_words, spelling_variants
 
 COLUMNS = "word string, other int"
 
@@ -51,6 +52,14 @@ def test_chains_lead_to_their_end(spark):
     assert got == {"aaaaaa": (None, "aaaaaa"), "aaaaab": ("aaaaaa", "aaaaaa"), "aaaabb": ("aaaaab", "aaaaaa"), "aaabbb": ("aaaabb", "aaaaaa"), "zzzzzz": (None, "zzzzzz")}
 
 
+def test_the_vocabulary_is_never_broadcast(spark):
+    counts = spark.createDataFrame([("aaaaaa", 100), ("aaaaab", 9)], "word string, n long")
+    words = counts.select("word", F.explode(F.sequence(F.lit(1), "n")))
+    for found in (near_words(counts, 6), spelling_variants(words)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_runs_of_letters_in_odd_documents(spark, make_docs, odd_docs):
     runs = letter_runs(make_docs([(1, "Écart ÀB-c÷d\nİx"), (2, None), (3, "")])).collect()
     # Only A-Z are lower-cased; the division sign lies among the letters.
